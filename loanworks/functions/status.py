@@ -9,33 +9,19 @@ compared with the rows, and join the result back.
 
 from __future__ import annotations
 
-import re
-import unicodedata
-
-import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loanworks.functions import fold
+from loanworks.functions.fold import fold_status_text
 from loanworks.policy import EMPLOYMENT_LABELS
 
-# White space, Unicode dash punctuation and the minus sign.
-_SEPARATORS = re.compile(
-    r"[\s\u002d\u058a\u05be\u1400\u1806\u2010-\u2015\u2212\u2e17\u2e1a\u2e3a\u2e3b"
-    r"\u2e40\u301c\u3030\u30a0\ufe31\ufe32\ufe58\ufe63\uff0d]+"
-)
-
-
-def fold_status_text(value: str | None) -> str | None:
-    if value is None:
-        return None
-    text = unicodedata.normalize("NFKC", value).strip().lower()
-    return _SEPARATORS.sub("-", text)
+cloudpickle.register_pickle_by_value(fold)
 
 
-@F.pandas_udf(T.StringType())
-def fold_status(values: pd.Series) -> pd.Series:
-    return values.map(fold_status_text, na_action="ignore")
+fold_status = F.pandas_udf(fold.fold_series, T.StringType())
 
 
 _LABEL_BY_FOLD = {fold_status_text(label): label for label in EMPLOYMENT_LABELS}

@@ -10,7 +10,7 @@ shuffled on both columns and so spreads the hot customer too.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanworks.functions import rules
@@ -35,11 +35,20 @@ def history_hot_customers(tables: LoanTables) -> DataFrame:
 
 
 def worst_history(tables: LoanTables) -> DataFrame:
-    """One row per customer with the worst (lowest) past-performance score of its loans."""
+    """One row per customer: the worst (lowest) past-performance score of its loans,
+    and ``history_rows``, the number of history rows (copies included).
+
+    ``history_rows`` is how often a per-past-loan join repeats the customer's
+    applications, so totals over that join can be computed from this table
+    without building the repeated rows.
+    """
     return (
         scored_history(tables)
         .groupBy("customer_id")
-        .agg(F.min("past_performance_score").cast("int").alias("worst_past_performance_score"))
+        .agg(
+            F.min("past_performance_score").cast("int").alias("worst_past_performance_score"),
+            F.count(F.lit(1)).alias("history_rows"),
+        )
     )
 
 
@@ -141,8 +150,6 @@ def top_history_customers(tables: LoanTables, top: int = 20) -> DataFrame:
         (F.col("past_loans") / total).alias("share_of_loans"),
     )
     # ``top`` rows at most: numbering them in one partition is bounded work.
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("past_loans").desc(), F.col("customer_id").asc())
     return ranked.select(
         F.row_number().over(w).cast("int").alias("rank"),

@@ -41,10 +41,13 @@ def write_partitioned_by_day(df: DataFrame, folder: str, day_column: str) -> str
     """Writes ``df`` partitioned by ``day_column``, replacing only the days present in ``df``.
 
     Dynamic partition overwrite is set on the write itself, so other days'
-    folders survive whatever the session default is.
+    folders survive whatever the session default is. The rebalance hint
+    gathers each day's rows into few files and lets adaptive execution split
+    a day that holds far more rows than the others.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", day_column)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day_column)
         .parquet(folder)
