@@ -123,7 +123,7 @@ def incremental_underwriting(
     spark: SparkSession,
     tables: LoanTables,
     folder: str,
-    days_per_job: int = 31,
+    days_per_job: int = 92,
     max_jobs: int | None = None,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:

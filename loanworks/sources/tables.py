@@ -9,6 +9,7 @@ runs, instead of a silent column of NULLs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,10 +74,17 @@ def table_path(root: str, table_name: str, fmt: str = "parquet") -> str:
 
 
 def load_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> LoanTables:
-    """Reads the five tables stored as ``<root>/<name>.<fmt>``."""
-    frames = {
-        name: read_table(spark, table_path(root, name, fmt), name, fmt) for name in TABLE_SCHEMAS
-    }
+    """Reads the five tables stored as ``<root>/<name>.<fmt>``.
+
+    Resolving a stored schema means listing files and reading a footer on the
+    driver; the five tables are resolved concurrently.
+    """
+    with ThreadPoolExecutor(max_workers=len(TABLE_SCHEMAS)) as pool:
+        futures = {
+            name: pool.submit(read_table, spark, table_path(root, name, fmt), name, fmt)
+            for name in TABLE_SCHEMAS
+        }
+        frames = {name: future.result() for name, future in futures.items()}
     return LoanTables(**frames)
 
 
