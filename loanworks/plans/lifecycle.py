@@ -20,7 +20,7 @@ from loanworks.functions.money import money_round
 from loanworks.functions.timeparts import utc_month
 from loanworks.operators import validation
 from loanworks.operators.versions import current_applications, latest_credit_pull
-from loanworks.plans.decisions import applicant_profile, decisions
+from loanworks.plans.decisions import decisions
 from loanworks.policy import APPROVED, WORST_HISTORY_POLICY
 from loanworks.sources.tables import LoanTables
 
@@ -108,32 +108,42 @@ def amendment_decision_changes(tables: LoanTables) -> DataFrame:
     )
 
 
+def profile_outcomes(tables: LoanTables) -> DataFrame:
+    """Applicant profile rows with their worst-history decision, if their customer has history.
+
+    One left join to the per-customer history reduction: ``history_rows`` is
+    NULL for customers without past loans, whose rows get no decision.
+    """
+    return decisions(tables, WORST_HISTORY_POLICY.with_(keep_first_time=True))
+
+
 def application_funnel(tables: LoanTables) -> DataFrame:
     """Distinct applications per submission month at each stage of the run.
 
     Stages nest (every profiled application version is valid, and so on), so
     each (month, application) keeps the furthest stage it reached, and the
-    month counts are then conditional counts over those pairs. Decided and
-    approved use worst-history rows: an application has a per-loan decision
-    exactly when it has a worst-history one, with the same outcome.
+    month counts are conditional counts over those pairs. Raw and valid come
+    from one scan of the applications; profiled, decided and approved from one
+    profile joined to the per-customer history reduction. An application has
+    a per-loan decision exactly when its customer has history, with the same
+    outcome as its worst-history decision.
     """
     month = utc_month("submitted_at").alias("submitted_month")
-
-    def stage(df: DataFrame, level) -> DataFrame:
-        lvl = level if not isinstance(level, int) else F.lit(level)
-        return df.select(month, "application_id", lvl.alias("_level"))
-
-    d = decisions(tables, WORST_HISTORY_POLICY)
-    reached = reduce(
-        DataFrame.unionByName,
-        [
-            stage(tables.loan_application, 0),
-            stage(validation.valid_loan_applications(tables), 1),
-            stage(applicant_profile(tables), 2),
-            stage(d, F.when(F.col("decision") == APPROVED, F.lit(4)).otherwise(F.lit(3))),
-        ],
-    )
-    furthest = reached.groupBy("submitted_month", "application_id").agg(
+    valid = reduce(
+        lambda a, b: a & b,
+        [F.col(c).isNotNull() for c in ("application_id", "customer_id", "loan_amount", "loan_term_months")],
+    )
+    received = tables.loan_application.select(
+        month, "application_id", F.when(valid, F.lit(1)).otherwise(F.lit(0)).alias("_level")
+    )
+    has_history = F.col("history_rows").isNotNull()
+    level = (
+        F.when(has_history & (F.col("decision") == APPROVED), F.lit(4))
+        .when(has_history, F.lit(3))
+        .otherwise(F.lit(2))
+    )
+    profiled = profile_outcomes(tables).select(month, "application_id", level.alias("_level"))
+    furthest = received.unionByName(profiled).groupBy("submitted_month", "application_id").agg(
         F.max("_level").alias("_level")
     )
     lvl = F.col("_level")
@@ -147,38 +157,45 @@ def application_funnel(tables: LoanTables) -> DataFrame:
 
 
 def stage_row_reconciliation(tables: LoanTables) -> DataFrame:
-    """Row counts at each stage, from raw tables to approved rows."""
-
-    def count(stage: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(stage).alias("stage"), "row_count"
-        )
-
-    parts = [count(f"raw:{name}", df) for name, df in tables.items()]
-    parts += [
-        count("valid:loan_application", validation.valid_loan_applications(tables)),
-        count("valid:income_employment", validation.valid_income_employment(tables)),
-        count("valid:credit_history", validation.valid_credit_history(tables)),
-        count("valid:assets_liabilities", validation.valid_assets_liabilities(tables)),
-        count("profile", applicant_profile(tables)),
-    ]
-    weighted = weighted_decisions(tables).agg(
-        F.coalesce(F.sum("history_rows"), F.lit(0)).alias("_decisions"),
-        F.coalesce(
-            F.sum(F.when(F.col("decision") == APPROVED, F.col("history_rows"))), F.lit(0)
-        ).alias("_approved"),
+    """Row counts at each stage, from raw tables to approved rows.
+
+    Raw and valid counts of a table come from one scan; profile, decision and
+    approved counts from one profile joined to the per-customer history
+    reduction, where each row stands for ``history_rows`` per-loan rows.
+    """
+    frames = dict(tables.items())
+    parts = []
+    for name, df in frames.items():
+        fields = validation.REQUIRED_FIELDS.get(name)
+        counts = [F.count(F.lit(1)).alias("raw")]
+        if fields:
+            all_present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in fields])
+            counts.append(F.count_if(all_present).alias("valid"))
+        agg = df.agg(*counts)
+        entries = [F.struct(F.lit(f"raw:{name}").alias("stage"), F.col("raw").alias("row_count"))]
+        if fields:
+            entries.append(F.struct(F.lit(f"valid:{name}").alias("stage"), F.col("valid").alias("row_count")))
+        parts.append(agg.select(F.explode(F.array(*entries)).alias("s")).select("s.stage", "s.row_count"))
+    rows = F.coalesce(F.col("history_rows"), F.lit(0))
+    staged = profile_outcomes(tables).agg(
+        F.count(F.lit(1)).alias("profile"),
+        F.sum(rows).alias("decisions"),
+        F.sum(F.when(F.col("decision") == APPROVED, rows).otherwise(F.lit(0))).alias("approved"),
     )
     parts.append(
-        weighted.select(
+        staged.select(
             F.explode(
                 F.array(
-                    F.struct(F.lit("decisions").alias("stage"), F.col("_decisions").alias("row_count")),
-                    F.struct(F.lit("approved").alias("stage"), F.col("_approved").alias("row_count")),
+                    *[
+                        F.struct(F.lit(stage).alias("stage"), F.col(stage).alias("row_count"))
+                        for stage in ("profile", "decisions", "approved")
+                    ]
                 )
             ).alias("s")
-        ).select("s.stage", F.col("s.row_count").cast("bigint").alias("row_count"))
+        ).select("s.stage", "s.row_count")
     )
-    return reduce(DataFrame.unionByName, parts)
+    out = reduce(DataFrame.unionByName, parts)
+    return out.select("stage", F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"))
 
 
 def unmatched_applications(tables: LoanTables) -> DataFrame:

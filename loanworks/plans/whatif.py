@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from loanworks.functions import rules
 from loanworks.functions.money import money_exact, money_round
 from loanworks.plans.decisions import decisions
-from loanworks.plans.reports import outcome_by_application
 from loanworks.policy import LOW_RISK, WORST_HISTORY_POLICY
 from loanworks.sources.tables import LoanTables
 
@@ -139,11 +138,3 @@ def policy_decision_diff(tables: LoanTables, lo: float = 300.0, hi: float = 850.
         rules.outcome_label("_scaled").alias("scaled_outcome"),
     )
 
-
-__all__ = [
-    "dti_limit_for_target_rate",
-    "outcome_by_application",
-    "policy_decision_diff",
-    "policy_threshold_sweep",
-    "smallest_passing_step",
-]
