@@ -4,9 +4,9 @@ A hash join sends every row of a key to one task. When one key holds a tenth
 or a third of a large table (a house account in the history table, or the
 common employment status in the applications), that task does a tenth or a
 third of the work alone. Here the hot keys are found first, from a cheap count
-of the skewed side. Their rows on the skewed side are spread over ``buckets``
-salt values, and their rows on the other side are copied once per salt value.
-Cold keys keep salt 0 and join as usual.
+of the skewed side. Each hot key's rows on the skewed side are spread over a
+number of salt values that grows with its row count, and its rows on the other
+side are copied once per salt value. Cold keys keep salt 0 and join as usual.
 
 The hot-key set is bounded by construction: a key is hot only if it holds more
 than ``fraction`` of the counted rows, so there are at most ``1 / fraction``
@@ -22,27 +22,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_FRACTION = 1.0 / 2000.0
-DEFAULT_BUCKETS = 64
+# Below this many rows a key is never hot: one task handles it quickly anyway.
+MIN_HOT_ROWS = 10_000
+# A hot key is split into about one bucket per this many rows, between 2 and MAX_BUCKETS.
+ROWS_PER_BUCKET = 200_000
+MAX_BUCKETS = 4096
 _HOT = "_hot_key"
+_BUCKETS = "_buckets"
 _SALT = "_salt"
 _PRESENT = "_present"
 
 
-def hot_keys(counted: DataFrame, key: str, fraction: float = DEFAULT_FRACTION) -> DataFrame:
-    """Keys of ``counted`` holding more than ``fraction`` of its non-NULL-key rows.
+def hot_keys(
+    counted: DataFrame, key: str, fraction: float = DEFAULT_FRACTION, min_rows: int | None = None
+) -> DataFrame:
+    """Keys of ``counted`` holding more than ``fraction`` of its non-NULL-key rows
+    and more than ``min_rows`` rows, with their row count ``_n``.
 
     At most ``1 / fraction`` keys qualify, so the result has a proven size bound.
     The total is a scalar subquery, not a join.
     """
     if not 0.0 < fraction < 1.0:
         raise ValueError("fraction must lie strictly between 0 and 1")
+    min_rows = MIN_HOT_ROWS if min_rows is None else min_rows
     counts = counted.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n")).scalar()
-    return counts.where(F.col("_n") > total * F.lit(fraction)).select(key)
+    hot = (F.col("_n") > total * F.lit(fraction)) & (F.col("_n") > F.lit(min_rows))
+    return counts.where(hot).select(key, "_n")
+
+
+def _bucket_count(rows_per_bucket: int, max_buckets: int) -> Column:
+    """Salt buckets for a hot key: about one per ``rows_per_bucket`` of its rows."""
+    wanted = F.ceil(F.col("_n") / F.lit(rows_per_bucket))
+    return F.least(F.greatest(wanted, F.lit(2)), F.lit(max_buckets)).cast("int")
 
 
-def _flag_hot(df: DataFrame, hot: DataFrame, key: str) -> DataFrame:
-    flags = hot.select(F.col(key), F.lit(True).alias(_HOT))
+def _flag_hot(df: DataFrame, flags: DataFrame, key: str) -> DataFrame:
     return df.join(F.broadcast(flags), on=key, how="left")
 
 
@@ -53,8 +68,10 @@ def skew_join(
     how: str = "inner",
     hot: DataFrame | None = None,
     salt_columns: Sequence[str] | None = None,
-    buckets: int = DEFAULT_BUCKETS,
     fraction: float = DEFAULT_FRACTION,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+    max_buckets: int = MAX_BUCKETS,
+    min_rows: int | None = None,
 ) -> DataFrame:
     """Joins ``small`` to ``skewed`` on ``key``, splitting the hot keys of ``skewed``.
 
@@ -67,27 +84,30 @@ def skew_join(
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
     if hot is None:
-        hot = hot_keys(skewed, key, fraction)
+        hot = hot_keys(skewed, key, fraction, min_rows)
     salt_cols = list(salt_columns) if salt_columns else [c for c in skewed.columns]
+    flags = hot.select(
+        F.col(key), F.lit(True).alias(_HOT), _bucket_count(rows_per_bucket, max_buckets).alias(_BUCKETS)
+    )
     is_hot: Column = F.coalesce(F.col(_HOT), F.lit(False))
 
     skewed_salted = (
-        _flag_hot(skewed, hot, key)
+        _flag_hot(skewed, flags, key)
         .withColumn(
             _SALT,
-            F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(buckets)))
+            F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.col(_BUCKETS)))
             .otherwise(F.lit(0))
             .cast("int"),
         )
-        .drop(_HOT)
+        .drop(_HOT, _BUCKETS)
         .withColumn(_PRESENT, F.lit(True))
     )
-    small_salted = _flag_hot(small, hot, key).withColumn(
+    small_salted = _flag_hot(small, flags, key).withColumn(
         _SALT,
         F.explode(
-            F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+            F.when(is_hot, F.sequence(F.lit(0), F.col(_BUCKETS) - 1)).otherwise(F.array(F.lit(0)))
         ),
-    )
+    ).drop(_BUCKETS)
     joined = small_salted.join(skewed_salted, on=[key, _SALT], how=how)
     if how == "left":
         # A hot row was copied to every bucket; keep only the copies that met a

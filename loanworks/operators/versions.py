@@ -3,17 +3,17 @@
 Picking the latest version is an aggregate (``max_by`` over the version
 timestamp), not a window: Spark combines it map-side, so a key with many
 versions never gathers its rows in one task. Sequences (the previous pull,
-the previous application) need an ordered window per customer; bureau pulls
-and applications per customer are few, and the window operator spills when a
-group is large.
+the previous application) use ``with_sequence``, which splits the rows of a
+customer holding an outsized share into time chunks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanworks.functions.timeparts import hours_between
+from loanworks.operators.sequence import with_sequence
 from loanworks.sources.tables import LoanTables
 
 APPLICATION_FIELDS = ("customer_id", "loan_amount", "loan_term_months", "submitted_at", "received_at")
@@ -62,14 +62,22 @@ def distinct_pulls(tables: LoanTables) -> DataFrame:
 
 
 def credit_history_versions(tables: LoanTables) -> DataFrame:
-    """Each pull with the period during which it was the customer's current record."""
-    w = Window.partitionBy("customer_id").orderBy("reported_at")
-    pulls = distinct_pulls(tables).withColumn("valid_to", F.lead("reported_at").over(w))
+    """Each pull with the period during which it was the customer's current record.
+
+    The next pull is the previous one in descending time order.
+    """
+    pulls = with_sequence(
+        distinct_pulls(tables),
+        "customer_id",
+        -F.unix_micros("reported_at"),
+        "reported_at",
+        previous=["reported_at"],
+    )
     return pulls.select(
         "customer_id",
         F.col("reported_at").alias("valid_from"),
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
+        F.col("prev_reported_at").alias("valid_to"),
+        F.col("prev_reported_at").isNull().alias("is_current"),
         "credit_score",
         "total_existing_debt",
         "bankruptcies",
@@ -79,24 +87,21 @@ def credit_history_versions(tables: LoanTables) -> DataFrame:
 
 def credit_pull_changes(tables: LoanTables) -> DataFrame:
     """Each pull paired with the customer's previous pull, with score and debt changes."""
-    w = Window.partitionBy("customer_id").orderBy("reported_at")
-    pulls = distinct_pulls(tables).select(
+    pulls = with_sequence(
+        distinct_pulls(tables),
         "customer_id",
+        F.unix_micros("reported_at"),
         "reported_at",
-        "credit_score",
-        "total_existing_debt",
-        F.lag("reported_at").over(w).alias("previous_reported_at"),
-        F.lag("credit_score").over(w).alias("previous_score"),
-        F.lag("total_existing_debt").over(w).alias("previous_debt"),
+        previous=["reported_at", "credit_score", "total_existing_debt"],
     )
-    return pulls.where(F.col("previous_reported_at").isNotNull()).select(
+    return pulls.where(F.col("prev_reported_at").isNotNull()).select(
         "customer_id",
-        "previous_reported_at",
+        F.col("prev_reported_at").alias("previous_reported_at"),
         "reported_at",
-        "previous_score",
+        F.col("prev_credit_score").alias("previous_score"),
         "credit_score",
-        (F.col("credit_score") - F.col("previous_score")).alias("score_change"),
-        (F.col("total_existing_debt") - F.col("previous_debt")).alias("debt_change"),
+        (F.col("credit_score") - F.col("prev_credit_score")).alias("score_change"),
+        (F.col("total_existing_debt") - F.col("prev_total_existing_debt")).alias("debt_change"),
     )
 
 
@@ -120,15 +125,21 @@ def distinct_applications(tables: LoanTables) -> DataFrame:
 
 def application_gaps(tables: LoanTables) -> DataFrame:
     """Each application with the customer's previous application and the hours since it."""
-    w = Window.partitionBy("customer_id").orderBy("submitted_at", "application_id")
-    apps = distinct_applications(tables)
+    apps = with_sequence(
+        distinct_applications(tables),
+        "customer_id",
+        F.unix_micros("submitted_at"),
+        "application_id",
+        previous=["application_id", "submitted_at"],
+        number="sequence_number",
+    )
     return apps.select(
         "application_id",
         "customer_id",
         "submitted_at",
-        F.row_number().over(w).cast("int").alias("sequence_number"),
-        F.lag("application_id").over(w).alias("previous_application_id"),
-        hours_between(F.lag("submitted_at").over(w), F.col("submitted_at")).alias("gap_hours"),
+        "sequence_number",
+        F.col("prev_application_id").alias("previous_application_id"),
+        hours_between(F.col("prev_submitted_at"), F.col("submitted_at")).alias("gap_hours"),
     )
 
 

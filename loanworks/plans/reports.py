@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanworks.functions import rules
 from loanworks.functions.money import money_sum
 from loanworks.functions.timeparts import utc_date, utc_month
 from loanworks.operators.history import customer_repayment_profile
@@ -187,9 +186,3 @@ def delinquency_by_credit_band(tables: LoanTables) -> DataFrame:
     )
     return out.withColumn("delinquency_rate", F.col("delinquent_customers") / F.col("customers"))
 
-
-def outcome_by_application(d: DataFrame) -> DataFrame:
-    """Per application: APPROVED if any row is, else REVIEW_REQUIRED if any row is, else REJECTED."""
-    return d.groupBy("application_id").agg(
-        rules.outcome_label(F.max(rules.outcome_rank("decision"))).alias("outcome")
-    )

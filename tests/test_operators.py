@@ -29,15 +29,15 @@ def skewed_frames(spark):
 
 def test_hot_keys_are_bounded_by_the_fraction(spark):
     _, right = skewed_frames(spark)
-    hot = {r[0] for r in hot_keys(right, "k", fraction=0.1).collect()}
-    assert hot == {1}
+    hot = {r[0]: r[1] for r in hot_keys(right, "k", fraction=0.1, min_rows=10).collect()}
+    assert hot == {1: 500}
     assert hot_keys(right, "k", fraction=0.001).count() <= 1000
 
 
 def test_skew_join_equals_plain_join(spark):
     left, right = skewed_frames(spark)
     for how in ("inner", "left"):
-        salted = skew_join(left, right, "k", how=how, fraction=0.1, buckets=8)
+        salted = skew_join(left, right, "k", how=how, fraction=0.1, rows_per_bucket=60, min_rows=10)
         plain = left.join(right, "k", how)
         assert sorted(salted.columns) == sorted(plain.columns)
         assert multiset(salted.select(*plain.columns).collect()) == multiset(plain.collect())
@@ -143,3 +143,20 @@ def test_review_sample_is_repeatable_and_sized(spark, small_dir):
         picked = [key for key in first if key[0] == decision]
         assert len(picked) == min(100, m)
         assert all(first[key] == 1 for key in picked)
+
+
+def test_sequence_splits_hot_keys_and_matches_a_window(spark):
+    from loanworks.operators.sequence import with_sequence
+
+    # Key 1 holds most rows (with repeated order values); others are small.
+    rows = [(1, i // 3, i) for i in range(3000)] + [(k, i, i) for k in range(2, 40) for i in range(5)]
+    df = spark.createDataFrame(rows, "k int, t long, id int")
+    got = with_sequence(
+        df, "k", F.col("t"), "id", previous=["id", "t"], number="n", fraction=0.1, chunks=8, min_rows=10
+    ).select("k", "id", "n", "prev_id", "prev_t")
+    w = Window.partitionBy("k").orderBy("t", "id")
+    want = df.select(
+        "k", "id", F.row_number().over(w).alias("n"),
+        F.lag("id").over(w).alias("prev_id"), F.lag("t").over(w).alias("prev_t"),
+    )
+    assert multiset(got.collect()) == multiset(want.collect())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from comparison import multiset
@@ -111,3 +112,26 @@ def test_missing_asset_score_column_fails_clearly(spark, tmp_path, small_dir):
     )
     with pytest.raises(MissingColumnError, match="asset_risk_score"):
         load_tables(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("job_name,sql_name", [
+    ("loan_decisions", "LOAN_DECISIONS_SQL"),
+    ("credit_history_assessment", "CREDIT_HISTORY_ASSESSMENT_SQL"),
+    ("application_gaps", "APPLICATION_GAPS_SQL"),
+    ("credit_pull_changes", "CREDIT_PULL_CHANGES_SQL"),
+])
+def test_salted_and_chunked_paths_match_the_reference(spark, data_dir, monkeypatch, job_name, sql_name):
+    from comparison import assert_same_rows, duck_for
+    from loanworks import jobs
+    from loanworks.operators import reference_sql, skew
+    from loanworks.plans import decisions_sql
+
+    # Every key above 50 rows counts as hot, so the house account and the busiest
+    # customers take the split paths even at this small scale.
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 50)
+    folder = f"{data_dir}/sf0.01"
+    sql = getattr(decisions_sql, sql_name, None) or getattr(reference_sql, sql_name)
+    got = getattr(jobs, job_name)(spark, folder)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan or "_seq_chunk" in plan
+    assert_same_rows(got.collect(), duck_for(folder).execute(sql).fetchall())
