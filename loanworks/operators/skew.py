@@ -20,6 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 DEFAULT_FRACTION = 1.0 / 2000.0
 # Below this many rows a key is never hot: one task handles it quickly anyway.
@@ -45,8 +46,13 @@ def hot_keys(
     if not 0.0 < fraction < 1.0:
         raise ValueError("fraction must lie strictly between 0 and 1")
     min_rows = MIN_HOT_ROWS if min_rows is None else min_rows
-    counts = counted.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).scalar()
+    keyed = counted.select(key).where(F.col(key).isNotNull())
+    if keyed.isStreaming:
+        # A stream has no total to compare with; its micro-batches are bounded
+        # by the source's per-trigger limit, so no key is treated as hot.
+        return keyed.sparkSession.createDataFrame([], keyed.schema.add("_n", LongType()))
+    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = keyed.agg(F.count(F.lit(1))).scalar()
     hot = (F.col("_n") > total * F.lit(fraction)) & (F.col("_n") > F.lit(min_rows))
     return counts.where(hot).select(key, "_n")
 

@@ -46,23 +46,52 @@ PROFILE_COLUMNS = (
 )
 
 
-def applicant_profile(tables: LoanTables) -> DataFrame:
-    """Validated applications joined to validated income, assets and bureau rows.
+def application_rows(tables: LoanTables) -> DataFrame:
+    """Validated applications joined to validated income and asset rows on application_id.
 
-    Inner joins: an application missing any side is absent, and every matching
-    combination (copies, amended versions, restated income, second pulls) is a
-    row of its own. NULL keys match nothing.
+    The second join reuses the partitioning of the first, so the three
+    inputs are each shuffled once.
     """
     apps = validation.valid_loan_applications(tables)
     income = validation.valid_income_employment(tables).where(F.col("application_id").isNotNull())
     assets = validation.valid_assets_liabilities(tables)
-    credit = validation.valid_credit_history(tables).drop("reported_at")
-    joined = (
-        apps.join(income, "application_id")
-        .join(assets, "application_id")
-        .join(credit, "customer_id")
+    return apps.join(income, "application_id").join(assets, "application_id")
+
+
+def applicant_hot_customers(tables: LoanTables) -> DataFrame:
+    """Customers holding an outsized share of applications (a bounded set)."""
+    return hot_keys(tables.loan_application.select("customer_id"), "customer_id")
+
+
+def attach_customer_rows(rows: DataFrame, customer_rows: DataFrame, tables: LoanTables) -> DataFrame:
+    """Joins application-level rows to per-customer rows on customer_id.
+
+    A customer who applies very often would put all of its applications in
+    one task, so customers hot in the application table are salted.
+    """
+    return skew_join(
+        customer_rows,
+        rows,
+        "customer_id",
+        hot=applicant_hot_customers(tables),
+        salt_columns=["application_id", "received_at"],
     )
-    return joined.select(*PROFILE_COLUMNS)
+
+
+def applicant_profile(tables: LoanTables, customer_rows: DataFrame | None = None) -> DataFrame:
+    """Validated applications joined to validated income, assets and bureau rows.
+
+    Inner joins: an application missing any side is absent, and every matching
+    combination (copies, amended versions, restated income, second pulls) is a
+    row of its own. NULL keys match nothing. ``customer_rows`` replaces the
+    bureau rows with a per-customer table that carries them (and, for example,
+    repayment history), so that both meet the applications in one join.
+    """
+    credit = validation.valid_credit_history(tables).drop("reported_at")
+    customers = credit if customer_rows is None else customer_rows
+    joined = attach_customer_rows(application_rows(tables), customers, tables)
+    extra = [c for c in joined.columns if c not in PROFILE_COLUMNS]
+    return joined.select(*PROFILE_COLUMNS, *extra)
 
 
 def income_employment_scores(tables: LoanTables, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -128,26 +157,7 @@ def decide(scored: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     )
 
 
-def attach_history(scored: DataFrame, tables: LoanTables, policy: Policy) -> DataFrame:
-    """Attaches repayment history to scored profile rows as the policy says."""
-    how = "left" if policy.keep_first_time else "inner"
-    if policy.history == "worst":
-        worst = worst_history(tables)
-        out = scored.join(worst, "customer_id", how)
-        perf = "worst_past_performance_score"
-    else:
-        history = scored_history(tables).select(
-            "customer_id", "history_id", "days_past_due_max", "past_performance_score"
-        )
-        out = skew_join(
-            scored,
-            history,
-            "customer_id",
-            how=how,
-            hot=history_hot_customers(tables),
-            salt_columns=["history_id"],
-        )
-        perf = "past_performance_score"
+def _history_columns(out: DataFrame, perf: str, policy: Policy) -> DataFrame:
     return out.withColumn(
         "credit_risk_level", rules.credit_risk_level("credit_score", perf, policy)
     ).withColumn(
@@ -156,14 +166,46 @@ def attach_history(scored: DataFrame, tables: LoanTables, policy: Policy) -> Dat
     )
 
 
+def attach_history(scored: DataFrame, tables: LoanTables, policy: Policy) -> DataFrame:
+    """Attaches repayment history to scored profile rows as the policy says."""
+    how = "left" if policy.keep_first_time else "inner"
+    if policy.history == "worst":
+        out = scored.join(worst_history(tables), "customer_id", how)
+        return _history_columns(out, "worst_past_performance_score", policy)
+    history = scored_history(tables).select(
+        "customer_id", "history_id", "days_past_due_max", "past_performance_score"
+    )
+    out = skew_join(
+        scored,
+        history,
+        "customer_id",
+        how=how,
+        hot=history_hot_customers(tables),
+        salt_columns=["history_id"],
+    )
+    return _history_columns(out, "past_performance_score", policy)
+
+
 def decisions(
     tables: LoanTables, policy: Policy = DEFAULT_POLICY, profile: DataFrame | None = None
 ) -> DataFrame:
     """Every decision row with all derived columns, under ``policy``.
 
-    ``profile`` replaces the applicant profile, for runs over prepared inputs.
+    With worst-history reduction, the reduced history (one row per customer)
+    is joined to the bureau rows first, and that per-customer table meets the
+    applications in a single join. ``profile`` replaces the applicant profile
+    (it must then not carry history), for runs over prepared inputs.
     """
-    base = applicant_profile(tables) if profile is None else profile
+    if profile is not None:
+        return attach_history(decide(score_profile(profile, policy), policy), tables, policy)
+    if policy.history == "worst":
+        how = "left" if policy.keep_first_time else "inner"
+        credit = validation.valid_credit_history(tables).drop("reported_at")
+        customers = credit.join(worst_history(tables), "customer_id", how)
+        base = applicant_profile(tables, customers)
+        scored = decide(score_profile(base, policy), policy)
+        return _history_columns(scored, "worst_past_performance_score", policy)
+    base = applicant_profile(tables)
     return attach_history(decide(score_profile(base, policy), policy), tables, policy)
 
 
