@@ -1,16 +1,16 @@
 """From validated tables to scored, decided and priced applications.
 
-The plan joins each table once: applications to income and to assets on
+The plan joins each table once. Applications join income and assets on
 ``application_id`` (co-partitioned, so the second join reuses the first
-join's partitioning), then to the bureau on ``customer_id``, and attaches
-repayment history last. Scores, decision, rate and amount are column
-expressions on the joined row; Catalyst collapses them into one projection.
-
-History is attached in one of two ways. Per past loan (the established
-behaviour) an application repeats once per loan of its customer; that join is
-a skew join because one house account holds a large share of all loans. With
-``history="worst"`` the history is first reduced to one row per customer, a
-map-side combined aggregate, and the join is one-to-one.
+join's partitioning). The per-customer rows (the bureau pull, and the
+per-customer history reduction when history is reduced to the worst loan)
+then meet them in one join on ``customer_id``, salted for customers who
+apply very often. Scores, decision, rate and amount are column expressions on
+the joined row; Catalyst collapses them into one projection.
+
+Per past loan (the established behaviour) an application repeats once per
+loan of its customer; that join comes last and is salted because one house
+account holds a large share of all loans.
 """
 
 from __future__ import annotations
