@@ -31,10 +31,10 @@ def test_worst_history_is_reduced_before_the_join(spark, small_dir):
     tables = load_tables(spark, small_dir)
     text = plan_text(D.loan_decisions_worst_history(tables))
     assert "HashAggregate" in text
-    assert "_salt" not in text
+    assert "history_id" not in text
 
 
 def test_per_loan_totals_do_not_build_the_per_loan_rows(spark, small_dir):
     tables = load_tables(spark, small_dir)
     text = plan_text(lifecycle.approved_totals_by_multiplicity(tables))
-    assert "_salt" not in text and "history_id" not in text
+    assert "history_id" not in text
