@@ -217,6 +217,10 @@ def employment_status_values(spark: SparkSession, root: str) -> DataFrame:
     return quality.employment_status_values(load_tables(spark, root))
 
 
+def hot_key_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.hot_key_report(load_tables(spark, root))
+
+
 def stage_row_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return lifecycle.stage_row_reconciliation(load_tables(spark, root))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanworks.functions.status import fold_status, near_label_expr
+from loanworks.operators.skew import DEFAULT_FRACTION, hot_keys
 from loanworks.policy import FULL_TIME, SELF_EMPLOYED
 from loanworks.schemas import NATURAL_KEYS, TABLE_SCHEMAS
 from loanworks.sources.tables import LoanTables
@@ -115,3 +116,42 @@ def employment_status_values(tables: LoanTables) -> DataFrame:
         F.when(status.isin(FULL_TIME, SELF_EMPLOYED), status).alias("rule_label"),
         near_label_expr(fold_status(status)).alias("near_label"),
     )
+
+
+# Key columns whose hot values decide how the joins are split.
+SKEW_KEYS = (
+    ("loan_application", "customer_id"),
+    ("loan_history", "customer_id"),
+    ("credit_history", "customer_id"),
+    ("income_employment", "application_id"),
+    ("assets_liabilities", "application_id"),
+    ("income_employment", "employment_status"),
+)
+
+
+def hot_key_report(
+    tables: LoanTables, fraction: float = DEFAULT_FRACTION, min_rows: int | None = None
+) -> DataFrame:
+    """Keys holding an outsized share of a table's rows: the keys the joins salt.
+
+    One row per (table, key column, hot value) with its row count and share of
+    the table's rows with a non-NULL key. A value is hot when it holds more than
+    ``fraction`` of those rows and more than the minimum row count, so each
+    table and column lists at most ``1 / fraction`` values.
+    """
+    frames = dict(tables.items())
+    parts = []
+    for table, column in SKEW_KEYS:
+        df = frames[table].select(column)
+        total = df.where(F.col(column).isNotNull()).agg(F.count(F.lit(1))).scalar()
+        hot = hot_keys(df, column, fraction, min_rows)
+        parts.append(
+            hot.select(
+                F.lit(table).alias("table_name"),
+                F.lit(column).alias("key_column"),
+                F.col(column).cast("string").alias("key_value"),
+                F.col("_n").alias("rows"),
+                (F.col("_n") / total).alias("share_of_rows"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)

@@ -160,3 +160,23 @@ def test_sequence_splits_hot_keys_and_matches_a_window(spark):
         F.lag("id").over(w).alias("prev_id"), F.lag("t").over(w).alias("prev_t"),
     )
     assert multiset(got.collect()) == multiset(want.collect())
+
+
+def test_hot_key_report_matches_a_pandas_count(spark, data_dir):
+    from loanworks.operators import skew
+    from loanworks.operators.quality import SKEW_KEYS, hot_key_report
+
+    folder = f"{data_dir}/sf0.01"
+    got = hot_key_report(load_tables(spark, folder), fraction=0.01, min_rows=100).collect()
+    want = []
+    for table, column in SKEW_KEYS:
+        values = pd.read_parquet(f"{folder}/{table}.parquet")[column].dropna()
+        if values.dtype.kind == "f":
+            values = values.astype("int64")
+        counts = values.value_counts()
+        total = len(values)
+        for value, n in counts.items():
+            if n > 0.01 * total and n > 100:
+                want.append((table, column, str(value), int(n), n / total))
+    assert multiset(got) == multiset(want)
+    assert skew.MIN_HOT_ROWS == 10_000
