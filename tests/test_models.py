@@ -56,3 +56,29 @@ def test_calibrated_weights_are_non_negative_and_sum_to_one(spark, data_dir):
         assert all(w >= 0 for w in weights)
         assert math.isclose(sum(weights), 1.0, rel_tol=1e-9)
     assert [r["current_weight"] for r in out] == [0.35, 0.25, 0.20, 0.20]
+
+
+def test_calibration_puts_weight_on_the_factor_that_predicts_repayment(spark):
+    # Made-up applicants whose repayment depends only on the asset factor.
+    rng = random.Random(5)
+    t0 = dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc)
+    apps, income, credit, assets, history = [], [], [], [], []
+    for i in range(1, 3001):
+        asset = rng.choice(range(0, 101, 5))
+        apps.append((i, i, 10000.0, 36, t0, t0))
+        income.append((i, rng.uniform(20000, 150000), rng.choice(["Full-time", "Self-employed", "Part-time"]),
+                       float(rng.randint(0, 10))))
+        credit.append((i, rng.randint(300, 850), 1000.0, 0, 0, t0))
+        assets.append((i, 1000.0, 5000.0, asset))
+        delinquent = rng.random() < (0.9 if asset < 40 else 0.05)
+        history.append((i, i, 90 if delinquent else 0, t0))
+    frames = {
+        "loan_application": apps, "income_employment": income, "credit_history": credit,
+        "assets_liabilities": assets, "loan_history": history,
+    }
+    tables = LoanTables(**{n: spark.createDataFrame(rows, TABLE_SCHEMAS[n]) for n, rows in frames.items()})
+    out = {r["factor"]: r for r in models.risk_weight_calibration(spark, tables).collect()}
+    fitted = {f: out[f]["fitted_weight"] for f in models.RISK_FACTORS}
+    assert max(fitted, key=fitted.get) == "assets"
+    assert fitted["assets"] > 0.5
+    assert out["assets"]["holdout_auc"] > 0.8
