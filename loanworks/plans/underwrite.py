@@ -76,17 +76,22 @@ def run_underwriting(
     env: str | None = "local",
     export_folder: str | None = None,
     policy: Policy = DEFAULT_POLICY,
+    show_preview: bool = True,
 ) -> RunReport:
     """Decides, writes approved loans at the environment's path, exports and reports.
 
     The approved rows are computed once, by the write. The export, totals and
-    preview read the written table.
+    preview read the written table; the preview is printed unless
+    ``show_preview`` is false.
     """
     path = sinks.write_approved_by_environment(approved_loans(tables, policy), root, env)
     written = sinks.read_back(spark, path)
     exported = sinks.export_copy(written, export_folder) if export_folder else None
     totals = approved_totals(written).first()
-    preview = approved_preview(written).collect()
+    preview_rows = approved_preview(written)
+    preview = preview_rows.collect()
+    if show_preview:
+        preview_rows.show(PREVIEW_ROWS, truncate=False)
     return RunReport(
         table_path=path,
         export_path=exported,
