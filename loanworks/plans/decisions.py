@@ -8,7 +8,7 @@ then meet them in one join on ``customer_id``, salted for customers who
 apply very often. Scores, decision, rate and amount are column expressions on
 the joined row; Catalyst collapses them into one projection.
 
-Per past loan (the established behaviour) an application repeats once per
+Per past loan (the default policy) an application repeats once per
 loan of its customer; that join comes last and is salted because one house
 account holds a large share of all loans.
 """

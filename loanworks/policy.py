@@ -1,6 +1,6 @@
 """Underwriting policy: thresholds, weights, rates and how history is attached.
 
-The defaults reproduce the established rules. Three switches change how the
+The defaults are the standard rules. Three switches change how the
 pipeline treats repayment history and the bureau score scale:
 
 * ``history``: ``"each"`` keeps one decision row per past loan of the customer;
