@@ -31,7 +31,7 @@ def _c(x: Column | str) -> Column:
 
 def expense_to_income(monthly_expenses: Column | str, annual_income: Column | str) -> Column:
     """Monthly expenses over monthly income; NULL for zero income."""
-    return F.try_divide(_c(monthly_expenses), F.try_divide(_c(annual_income), F.lit(12.0)))
+    return F.try_divide(_c(monthly_expenses), _c(annual_income) / F.lit(12.0))
 
 
 def past_performance_score(days_past_due_max: Column | str) -> Column:
