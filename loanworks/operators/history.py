@@ -34,6 +34,11 @@ def history_hot_customers(tables: LoanTables) -> DataFrame:
     return hot_keys(tables.loan_history.select("customer_id"), "customer_id")
 
 
+def bureau_hot_customers(tables: LoanTables) -> DataFrame:
+    """Customers holding an outsized share of bureau rows (bounded set, see ``skew``)."""
+    return hot_keys(tables.credit_history.select("customer_id"), "customer_id")
+
+
 def worst_history(tables: LoanTables) -> DataFrame:
     """One row per customer: the worst (lowest) past-performance score of its loans,
     and ``history_rows``, the number of history rows (copies included).
@@ -68,6 +73,7 @@ def credit_history_assessment(tables: LoanTables, policy: Policy = DEFAULT_POLIC
         "customer_id",
         hot=history_hot_customers(tables),
         salt_columns=["history_id"],
+        small_hot=bureau_hot_customers(tables),
     )
     return paired.select(
         "customer_id",

@@ -6,7 +6,9 @@ common employment status in the applications), that task does a tenth or a
 third of the work alone. Here the hot keys are found first, from a cheap count
 of the skewed side. Each hot key's rows on the skewed side are spread over a
 number of salt values that grows with its row count, and its rows on the other
-side are copied once per salt value. Cold keys keep salt 0 and join as usual.
+side are copied once per salt value. When the other side can be hot too, both
+sides are split and each key's rows meet on a grid of cells. Cold keys keep
+salt 0 and join as usual.
 
 The hot-key set is bounded by construction: a key is hot only if it holds more
 than ``fraction`` of the counted rows, so there are at most ``1 / fraction``
@@ -30,6 +32,8 @@ ROWS_PER_BUCKET = 200_000
 MAX_BUCKETS = 4096
 _HOT = "_hot_key"
 _BUCKETS = "_buckets"
+_SMALL_BUCKETS = "_small_buckets"
+_SMALL_SALT = "_small_salt"
 _SALT = "_salt"
 _PRESENT = "_present"
 
@@ -63,8 +67,10 @@ def _bucket_count(rows_per_bucket: int, max_buckets: int) -> Column:
     return F.least(F.greatest(wanted, F.lit(2)), F.lit(max_buckets)).cast("int")
 
 
-def _flag_hot(df: DataFrame, flags: DataFrame, key: str) -> DataFrame:
-    return df.join(F.broadcast(flags), on=key, how="left")
+def _grid(hot: DataFrame | None, key: str, name: str, rows_per_bucket: int, max_buckets: int) -> DataFrame | None:
+    if hot is None:
+        return None
+    return hot.select(F.col(key), _bucket_count(rows_per_bucket, max_buckets).alias(name))
 
 
 def skew_join(
@@ -78,45 +84,68 @@ def skew_join(
     rows_per_bucket: int = ROWS_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
     min_rows: int | None = None,
+    small_hot: DataFrame | None = None,
+    small_salt_columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Joins ``small`` to ``skewed`` on ``key``, splitting the hot keys of ``skewed``.
+    """Joins ``small`` to ``skewed`` on ``key``, splitting hot keys on either side.
 
     ``how`` is ``"inner"`` or ``"left"`` (keeping every ``small`` row). ``hot``
-    defaults to the hot keys of ``skewed`` itself; pass a cheaper source when
-    ``skewed`` is expensive to count. ``salt_columns`` choose the salt of a
-    skewed row (default: all its columns), so the split is deterministic.
+    are the hot keys of ``skewed`` with their row counts ``_n`` (as
+    ``hot_keys`` returns them); by default they are counted on ``skewed``
+    itself, but a cheaper source will do provided every hot key occurs in
+    ``skewed``. ``small_hot`` are keys hot on the ``small`` side, when that
+    side can be hot too (by default none are).
+
+    Each key gets a grid of a x b cells: a buckets for its ``small`` rows and
+    b for its ``skewed`` rows, about one per ``rows_per_bucket`` rows of that
+    side (1 when the key is not hot there). A ``small`` row goes to bucket
+    hash(row) mod a and is copied to all b cells of that bucket; a ``skewed``
+    row likewise. Each pair of rows meets in exactly one cell. Cold keys have a
+    single cell and join as usual. ``salt_columns`` and ``small_salt_columns``
+    choose the columns hashed (default: all), so the split is deterministic.
     The result has the columns of a plain ``small.join(skewed, key, how)``.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
     if hot is None:
         hot = hot_keys(skewed, key, fraction, min_rows)
-    salt_cols = list(salt_columns) if salt_columns else [c for c in skewed.columns]
-    flags = hot.select(
-        F.col(key), F.lit(True).alias(_HOT), _bucket_count(rows_per_bucket, max_buckets).alias(_BUCKETS)
+    skewed_grid = _grid(hot, key, _BUCKETS, rows_per_bucket, max_buckets).withColumn(
+        _SMALL_BUCKETS, F.lit(1)
     )
-    is_hot: Column = F.coalesce(F.col(_HOT), F.lit(False))
+    if small_hot is not None:
+        small_grid = _grid(small_hot, key, _SMALL_BUCKETS, rows_per_bucket, max_buckets)
+        both = skewed_grid.unionByName(small_grid.withColumn(_BUCKETS, F.lit(1)))
+        skewed_grid = both.groupBy(key).agg(
+            F.max(_BUCKETS).alias(_BUCKETS), F.max(_SMALL_BUCKETS).alias(_SMALL_BUCKETS)
+        )
+    grid = F.broadcast(skewed_grid)
+    b = F.coalesce(F.col(_BUCKETS), F.lit(1))
+    a = F.coalesce(F.col(_SMALL_BUCKETS), F.lit(1))
+
+    def bucket(cols: Sequence[str], count: Column) -> Column:
+        hashed = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), count)
+        return F.when(count > 1, hashed).otherwise(F.lit(0)).cast("int")
 
+    skewed_cols = list(salt_columns) if salt_columns else list(skewed.columns)
+    small_cols = list(small_salt_columns) if small_salt_columns else list(small.columns)
     skewed_salted = (
-        _flag_hot(skewed, flags, key)
-        .withColumn(
-            _SALT,
-            F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.col(_BUCKETS)))
-            .otherwise(F.lit(0))
-            .cast("int"),
-        )
-        .drop(_HOT, _BUCKETS)
+        skewed.join(grid, key, "left")
+        .withColumn(_SALT, bucket(skewed_cols, b))
+        .withColumn(_SMALL_SALT, F.explode(F.sequence(F.lit(0), a - 1)))
+        .drop(_BUCKETS, _SMALL_BUCKETS)
         .withColumn(_PRESENT, F.lit(True))
     )
-    small_salted = _flag_hot(small, flags, key).withColumn(
-        _SALT,
-        F.explode(
-            F.when(is_hot, F.sequence(F.lit(0), F.col(_BUCKETS) - 1)).otherwise(F.array(F.lit(0)))
-        ),
-    ).drop(_BUCKETS)
-    joined = small_salted.join(skewed_salted, on=[key, _SALT], how=how)
+    small_salted = (
+        small.join(grid, key, "left")
+        .withColumn(_SMALL_SALT, bucket(small_cols, a))
+        .withColumn(_SALT, F.explode(F.sequence(F.lit(0), b - 1)))
+        .withColumn(_HOT, b > 1)
+        .drop(_BUCKETS, _SMALL_BUCKETS)
+    )
+    joined = small_salted.join(skewed_salted, on=[key, _SMALL_SALT, _SALT], how=how)
     if how == "left":
-        # A hot row was copied to every bucket; keep only the copies that met a
-        # partner. Hot keys occur on the skewed side, so at least one copy does.
-        joined = joined.where(~(F.coalesce(F.col(_HOT), F.lit(False)) & F.col(_PRESENT).isNull()))
-    return joined.drop(_SALT, _HOT, _PRESENT)
+        # A small row copied to several skewed buckets keeps only the copies that
+        # met a partner. Such keys are hot on the skewed side and so occur there,
+        # which means at least one copy did.
+        joined = joined.where(~(F.col(_HOT) & F.col(_PRESENT).isNull()))
+    return joined.drop(_SALT, _SMALL_SALT, _HOT, _PRESENT)

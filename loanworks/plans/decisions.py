@@ -21,7 +21,12 @@ from pyspark.sql import functions as F
 from loanworks.functions import rules
 from loanworks.functions.status import status_labels
 from loanworks.operators import validation
-from loanworks.operators.history import history_hot_customers, scored_history, worst_history
+from loanworks.operators.history import (
+    bureau_hot_customers,
+    history_hot_customers,
+    scored_history,
+    worst_history,
+)
 from loanworks.operators.skew import hot_keys, skew_join
 from loanworks.policy import DEFAULT_POLICY, WORST_HISTORY_POLICY, Policy
 from loanworks.sources.tables import LoanTables
@@ -67,7 +72,8 @@ def attach_customer_rows(rows: DataFrame, customer_rows: DataFrame, tables: Loan
     """Joins application-level rows to per-customer rows on customer_id.
 
     A customer who applies very often would put all of its applications in
-    one task, so customers hot in the application table are salted.
+    one task, so customers hot in the application table are salted, and so
+    are customers with an outsized share of bureau rows.
     """
     return skew_join(
         customer_rows,
@@ -75,6 +81,7 @@ def attach_customer_rows(rows: DataFrame, customer_rows: DataFrame, tables: Loan
         "customer_id",
         hot=applicant_hot_customers(tables),
         salt_columns=["application_id", "received_at"],
+        small_hot=bureau_hot_customers(tables),
     )
 
 
@@ -182,6 +189,8 @@ def attach_history(scored: DataFrame, tables: LoanTables, policy: Policy) -> Dat
         how=how,
         hot=history_hot_customers(tables),
         salt_columns=["history_id"],
+        small_hot=applicant_hot_customers(tables),
+        small_salt_columns=["application_id", "received_at"],
     )
     return _history_columns(out, "past_performance_score", policy)
 

@@ -180,3 +180,32 @@ def test_hot_key_report_matches_a_pandas_count(spark, data_dir):
                 want.append((table, column, str(value), int(n), n / total))
     assert multiset(got) == multiset(want)
     assert skew.MIN_HOT_ROWS == 10_000
+
+
+def test_skew_join_with_both_sides_hot_equals_plain_join(spark):
+    from loanworks.operators.skew import hot_keys, skew_join
+
+    left = spark.createDataFrame(
+        [(1, i) for i in range(300)] + [(2, 0), (3, 0), (None, 0)], "k int, w int"
+    )
+    right = spark.createDataFrame(
+        [(1, i) for i in range(200)] + [(2, 1), (2, 2), (4, 4), (None, 7)], "k int, v int"
+    )
+    for how in ("inner", "left"):
+        salted = skew_join(
+            left, right, "k", how=how,
+            hot=hot_keys(right, "k", fraction=0.1, min_rows=10),
+            small_hot=hot_keys(left, "k", fraction=0.1, min_rows=10),
+            rows_per_bucket=40,
+        )
+        plain = left.join(right, "k", how)
+        assert multiset(salted.select(*plain.columns).collect()) == multiset(plain.collect())
+    # A key hot only on the small side with no partner keeps its rows in a left join.
+    lonely = spark.createDataFrame([(9, i) for i in range(100)], "k int, w int")
+    kept = skew_join(
+        lonely, right, "k", how="left",
+        hot=hot_keys(right, "k", fraction=0.1, min_rows=10),
+        small_hot=hot_keys(lonely, "k", fraction=0.1, min_rows=10),
+        rows_per_bucket=10,
+    )
+    assert kept.count() == 100
