@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
 # Settings for large runs: adaptive execution re-plans joins, coalesces small
@@ -31,18 +32,31 @@ def apply_recommended_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; Spark Connect sessions have none."""
+    try:
+        return spark.sparkContext
+    except PySparkNotImplementedError:
+        return None
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint directory, set to a new local folder only when unset."""
-    current = spark.sparkContext.getCheckpointDir()
+    sc = _context(spark)
+    current = sc.getCheckpointDir() if sc is not None else None
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir() or configured
+        if sc is not None:
+            sc.setCheckpointDir(configured)
+        return configured
     local = tempfile.mkdtemp(prefix="loanworks-checkpoints-")
-    spark.sparkContext.setCheckpointDir(local)
-    return spark.sparkContext.getCheckpointDir() or local
+    if sc is not None:
+        sc.setCheckpointDir(local)
+    else:
+        spark.conf.set("spark.checkpoint.dir", local)
+    return local
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
