@@ -297,6 +297,10 @@ def dti_limit_for_target_rate(spark: SparkSession, root: str) -> DataFrame:
     return whatif.dti_limit_for_target_rate(load_tables(spark, root))
 
 
+def policy_switch_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return whatif.policy_switch_matrix(load_tables(spark, root))
+
+
 def policy_decision_diff(spark: SparkSession, root: str) -> DataFrame:
     return whatif.policy_decision_diff(load_tables(spark, root))
 

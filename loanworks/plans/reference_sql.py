@@ -325,3 +325,32 @@ SELECT CAST(submitted_at AT TIME ZONE 'UTC' AS DATE) AS submitted_date,
        count(DISTINCT application_id)::BIGINT AS applications
 FROM loan_application GROUP BY 1
 """
+
+
+def _outcome_when(condition: str, decision: str) -> str:
+    return f"""CASE WHEN bool_or({condition} AND {decision} = 'APPROVED') THEN 'APPROVED'
+         WHEN bool_or({condition} AND {decision} = 'REVIEW_REQUIRED') THEN 'REVIEW_REQUIRED'
+         WHEN bool_or({condition}) THEN 'REJECTED' ELSE 'NONE' END"""
+
+
+POLICY_SWITCH_MATRIX_SQL = DECISION_CTES + f""",
+with_history AS (
+  SELECT p.*, w.worst_past_performance_score IS NOT NULL AS has_history,
+    CASE WHEN p.credit_score IS NULL THEN NULL
+         ELSE least(greatest((p.credit_score - 300) / (850 - 300) * 100, 0.0::DOUBLE), 100.0::DOUBLE)
+    END * 0.35::DOUBLE + p.income_risk_score * 0.25::DOUBLE + p.employment_risk_score * 0.20::DOUBLE
+      + p.asset_risk_score * 0.20::DOUBLE AS scaled_risk
+  FROM priced p LEFT JOIN worst w ON p.customer_id = w.customer_id),
+both_policies AS (
+  SELECT *,
+    CASE WHEN scaled_risk >= 80 AND dti_ratio <= 0.40::DOUBLE THEN 'APPROVED'
+         WHEN scaled_risk >= 60 AND scaled_risk < 80 AND dti_ratio <= 0.35::DOUBLE THEN 'REVIEW_REQUIRED'
+         ELSE 'REJECTED' END AS scaled_decision
+  FROM with_history)
+SELECT application_id,
+       {_outcome_when('has_history', 'decision')} AS worst_history,
+       {_outcome_when('TRUE', 'decision')} AS with_first_time,
+       {_outcome_when('has_history', 'scaled_decision')} AS scaled_credit,
+       {_outcome_when('TRUE', 'scaled_decision')} AS scaled_with_first_time
+FROM both_policies GROUP BY application_id
+"""

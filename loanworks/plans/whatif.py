@@ -138,3 +138,40 @@ def policy_decision_diff(tables: LoanTables, lo: float = 300.0, hi: float = 850.
         rules.outcome_label("_scaled").alias("scaled_outcome"),
     )
 
+
+
+SWITCH_COLUMNS = ("worst_history", "with_first_time", "scaled_credit", "scaled_with_first_time")
+
+
+def policy_switch_matrix(tables: LoanTables, lo: float = 300.0, hi: float = 850.0) -> DataFrame:
+    """Each profiled application's outcome under the four combinations of two policy switches.
+
+    All combinations use worst-history reduction. ``with_first_time`` also
+    decides applicants without past loans, and ``scaled_credit`` rescales the
+    bureau score to 0-100 before weighting. Every combination decides a subset
+    of the rows of one frame (the applicant profile left-joined to the reduced
+    history), so all four outcomes come from one aggregate per application.
+    An outcome is APPROVED if any row is, else REVIEW_REQUIRED if any row is,
+    else REJECTED, and NONE when the combination gives the application no row.
+    """
+    policy = WORST_HISTORY_POLICY.with_(keep_first_time=True)
+    d = decisions(tables, policy)
+    scaled_score = rules.weighted_risk_score(
+        rules.scaled_credit_score("credit_score", lo, hi),
+        "income_risk_score",
+        "employment_risk_score",
+        "asset_risk_score",
+        policy,
+    )
+    scaled_decision = rules.loan_decision(rules.risk_category(scaled_score, policy), "dti_ratio", policy)
+    has_history = F.col("worst_past_performance_score").isNotNull()
+    current, scaled = rules.outcome_rank("decision"), rules.outcome_rank(scaled_decision)
+    per_app = d.groupBy("application_id").agg(
+        F.max(F.when(has_history, current)).alias("worst_history"),
+        F.max(current).alias("with_first_time"),
+        F.max(F.when(has_history, scaled)).alias("scaled_credit"),
+        F.max(scaled).alias("scaled_with_first_time"),
+    )
+    return per_app.select(
+        "application_id", *[rules.outcome_label(c, "NONE").alias(c) for c in SWITCH_COLUMNS]
+    )

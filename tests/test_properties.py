@@ -135,3 +135,28 @@ def test_salted_and_chunked_paths_match_the_reference(spark, data_dir, monkeypat
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "_salt" in plan or "_seq_chunk" in plan
     assert_same_rows(got.collect(), duck_for(folder).execute(sql).fetchall())
+
+
+def test_policy_switch_matrix_matches_the_single_policy_queries(spark, odd_dir):
+    from loanworks.functions import rules
+    from loanworks.plans.whatif import SWITCH_COLUMNS, policy_switch_matrix
+    from loanworks.policy import WORST_HISTORY_POLICY
+
+    tables = load_tables(spark, odd_dir)
+    policies = {
+        "worst_history": WORST_HISTORY_POLICY,
+        "with_first_time": WORST_HISTORY_POLICY.with_(keep_first_time=True),
+        "scaled_credit": WORST_HISTORY_POLICY.with_(credit_scale=(300.0, 850.0)),
+        "scaled_with_first_time": WORST_HISTORY_POLICY.with_(keep_first_time=True, credit_scale=(300.0, 850.0)),
+    }
+    expected = tables.loan_application.select("application_id").distinct()
+    for name, policy in policies.items():
+        per_app = D.decisions(tables, policy).groupBy("application_id").agg(
+            F.max(rules.outcome_rank("decision")).alias(name)
+        )
+        expected = expected.join(per_app, "application_id", "left")
+    profiled = D.applicant_profile(tables).select("application_id").distinct()
+    expected = expected.join(profiled, "application_id").select(
+        "application_id", *[rules.outcome_label(c, "NONE").alias(c) for c in SWITCH_COLUMNS]
+    )
+    assert multiset(policy_switch_matrix(tables).collect()) == multiset(expected.collect())

@@ -63,6 +63,7 @@ CASES = [
     (jobs.policy_threshold_sweep, plans_sql.POLICY_THRESHOLD_SWEEP_SQL),
     (jobs.dti_limit_for_target_rate, plans_sql.DTI_LIMIT_FOR_TARGET_RATE_SQL),
     (jobs.policy_decision_diff, plans_sql.POLICY_DECISION_DIFF_SQL),
+    (jobs.policy_switch_matrix, plans_sql.POLICY_SWITCH_MATRIX_SQL),
     (jobs.clean_application_decisions, plans_sql.CLEAN_APPLICATION_DECISIONS_SQL),
     (jobs.amendment_decision_changes, plans_sql.AMENDMENT_DECISION_CHANGES_SQL),
     (jobs.application_funnel, plans_sql.APPLICATION_FUNNEL_SQL),
