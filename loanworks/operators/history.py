@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loanworks.functions import rules
 from loanworks.functions.timeparts import utc_month
-from loanworks.operators.skew import hot_keys, skew_join
+from loanworks.operators.skew import skew_join, table_hot_keys
 from loanworks.policy import DEFAULT_POLICY, Policy
 from loanworks.sources.tables import LoanTables
 
@@ -31,12 +31,12 @@ def scored_history(tables: LoanTables) -> DataFrame:
 
 def history_hot_customers(tables: LoanTables) -> DataFrame:
     """Customers holding an outsized share of past loans (bounded set, see ``skew``)."""
-    return hot_keys(tables.loan_history.select("customer_id"), "customer_id")
+    return table_hot_keys(tables, "loan_history", "customer_id")
 
 
 def bureau_hot_customers(tables: LoanTables) -> DataFrame:
     """Customers holding an outsized share of bureau rows (bounded set, see ``skew``)."""
-    return hot_keys(tables.credit_history.select("customer_id"), "customer_id")
+    return table_hot_keys(tables, "credit_history", "customer_id")
 
 
 def worst_history(tables: LoanTables) -> DataFrame:

@@ -149,3 +149,29 @@ def skew_join(
         # which means at least one copy did.
         joined = joined.where(~(F.col(_HOT) & F.col(_PRESENT).isNull()))
     return joined.drop(_SALT, _SMALL_SALT, _HOT, _PRESENT)
+
+
+def table_hot_keys(tables, table: str, column: str) -> DataFrame:
+    """Hot keys of one input table's column, precomputed on ``tables`` when available."""
+    frozen = tables.hot_sets.get((table, column))
+    if frozen is not None:
+        return frozen
+    return hot_keys(dict(tables.items())[table].select(column), column)
+
+
+def freeze_hot_keys(tables, keys: Sequence[tuple[str, str]]):
+    """Computes the hot keys of static tables once, as small local frames.
+
+    Each set has at most ``1 / DEFAULT_FRACTION`` rows, so bringing it to the
+    driver is bounded. Streaming tables are skipped. Long-running jobs, such as
+    streams joining static tables, then reuse the sets in every micro-batch
+    instead of counting the static tables again.
+    """
+    frozen = {}
+    for table, column in keys:
+        df = dict(tables.items())[table]
+        if df.isStreaming:
+            continue
+        hot = hot_keys(df.select(column), column)
+        frozen[(table, column)] = df.sparkSession.createDataFrame(hot.collect(), hot.schema)
+    return tables.with_hot_sets(frozen)

@@ -27,7 +27,7 @@ from loanworks.operators.history import (
     scored_history,
     worst_history,
 )
-from loanworks.operators.skew import hot_keys, skew_join
+from loanworks.operators.skew import skew_join, table_hot_keys
 from loanworks.policy import DEFAULT_POLICY, WORST_HISTORY_POLICY, Policy
 from loanworks.sources.tables import LoanTables
 
@@ -65,7 +65,7 @@ def application_rows(tables: LoanTables) -> DataFrame:
 
 def applicant_hot_customers(tables: LoanTables) -> DataFrame:
     """Customers holding an outsized share of applications (a bounded set)."""
-    return hot_keys(tables.loan_application.select("customer_id"), "customer_id")
+    return table_hot_keys(tables, "loan_application", "customer_id")
 
 
 def attach_customer_rows(rows: DataFrame, customer_rows: DataFrame, tables: LoanTables) -> DataFrame:
@@ -295,7 +295,7 @@ def with_status_label(profile: DataFrame, tables: LoanTables) -> DataFrame:
     statuses counted on the raw income table.
     """
     labels = status_labels(tables.income_employment)
-    hot = hot_keys(tables.income_employment.select("employment_status"), "employment_status")
+    hot = table_hot_keys(tables, "income_employment", "employment_status")
     joined = skew_join(
         labels,
         profile,

@@ -10,7 +10,7 @@ runs, instead of a silent column of NULLs.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +25,15 @@ class MissingColumnError(ValueError):
 
 @dataclass(frozen=True)
 class LoanTables:
+    """The five input tables, and optionally precomputed hot-key sets keyed by
+    (table name, column). A hot-key set is dropped when its table is replaced."""
+
     loan_application: DataFrame
     income_employment: DataFrame
     credit_history: DataFrame
     assets_liabilities: DataFrame
     loan_history: DataFrame
+    hot_sets: dict[tuple[str, str], DataFrame] = field(default_factory=dict)
 
     def items(self) -> list[tuple[str, DataFrame]]:
         return [(name, getattr(self, name)) for name in TABLE_SCHEMAS]
@@ -37,7 +41,11 @@ class LoanTables:
     def replace(self, **frames: DataFrame) -> "LoanTables":
         current = dict(self.items())
         current.update(frames)
-        return LoanTables(**current)
+        kept = {k: v for k, v in self.hot_sets.items() if k[0] not in frames}
+        return LoanTables(**current, hot_sets=kept)
+
+    def with_hot_sets(self, sets: dict[tuple[str, str], DataFrame]) -> "LoanTables":
+        return LoanTables(**dict(self.items()), hot_sets={**self.hot_sets, **sets})
 
 
 def conform(df: DataFrame, schema: T.StructType, table_name: str) -> DataFrame:

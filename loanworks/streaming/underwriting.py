@@ -7,7 +7,7 @@ repeating rows.
 
 * ``underwrite_arrivals`` decides each arriving row (stream-static joins) and
   appends the decisions to a Parquet sink, which is exactly-once with its
-  checkpoint.
+  checkpoint. The hot keys of the static tables are counted once at start.
 * ``daily_volume_queries`` count distinct versions and distinct applications
   per submission day. Each is a watermarked de-duplication followed by a
   per-day count in update mode, so state older than the watermark is dropped.
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanworks.functions.timeparts import utc_date, utc_day_start
+from loanworks.operators.skew import freeze_hot_keys
 from loanworks.plans.decisions import decisions
 from loanworks.plans.incremental import merge_keyed, upsert_approved_run
 from loanworks.policy import DEFAULT_POLICY
@@ -43,6 +44,9 @@ STREAM_DECISION_COLUMNS = (
     "approved_amount",
 )
 
+# Hot keys of the static tables, counted once when a stream starts.
+STATIC_HOT_KEYS = (("credit_history", "customer_id"), ("loan_history", "customer_id"))
+
 # Rows arrive at most 60 days after submission; the watermark on the UTC day
 # of submission trails by two more days, so no such row is ever late.
 LATENESS_WATERMARK = "62 days"
@@ -71,7 +75,8 @@ def underwrite_arrivals(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Decides each arriving application row under the default policy."""
-    decided = decisions(tables.replace(loan_application=arrivals), DEFAULT_POLICY)
+    static = freeze_hot_keys(tables, STATIC_HOT_KEYS)
+    decided = decisions(static.replace(loan_application=arrivals), DEFAULT_POLICY)
     writer = (
         decided.select(*STREAM_DECISION_COLUMNS)
         .writeStream.format("parquet")
@@ -133,9 +138,10 @@ def approved_upsert_query(
 ) -> StreamingQuery:
     """Keeps the approved-loans table keyed by application up to date from the stream."""
     spark = arrivals.sparkSession
+    static = freeze_hot_keys(tables, STATIC_HOT_KEYS)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        upsert_approved_run(spark, tables, batch, table, first=False)
+        upsert_approved_run(spark, static, batch, table, first=False)
 
     writer = arrivals.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _start(writer, available_now)

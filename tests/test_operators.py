@@ -209,3 +209,15 @@ def test_skew_join_with_both_sides_hot_equals_plain_join(spark):
         rows_per_bucket=10,
     )
     assert kept.count() == 100
+
+
+def test_frozen_hot_keys_are_reused_and_dropped_with_their_table(spark, small_dir):
+    from loanworks.operators.skew import freeze_hot_keys, table_hot_keys
+
+    tables = load_tables(spark, small_dir)
+    frozen = freeze_hot_keys(tables, [("loan_history", "customer_id")])
+    hot = table_hot_keys(frozen, "loan_history", "customer_id")
+    assert hot is frozen.hot_sets[("loan_history", "customer_id")]
+    assert "LocalTableScan" in hot._jdf.queryExecution().executedPlan().toString()
+    assert frozen.replace(loan_history=tables.loan_history).hot_sets == {}
+    assert ("loan_history", "customer_id") in frozen.replace(credit_history=tables.credit_history).hot_sets
