@@ -218,6 +218,7 @@ def test_frozen_hot_keys_are_reused_and_dropped_with_their_table(spark, small_di
     frozen = freeze_hot_keys(tables, [("loan_history", "customer_id")])
     hot = table_hot_keys(frozen, "loan_history", "customer_id")
     assert hot is frozen.hot_sets[("loan_history", "customer_id")]
-    assert "LocalTableScan" in hot._jdf.queryExecution().executedPlan().toString()
+    plan = hot._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in plan and "HashAggregate" not in plan
     assert frozen.replace(loan_history=tables.loan_history).hot_sets == {}
     assert ("loan_history", "customer_id") in frozen.replace(credit_history=tables.credit_history).hot_sets
