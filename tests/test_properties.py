@@ -160,3 +160,10 @@ def test_policy_switch_matrix_matches_the_single_policy_queries(spark, odd_dir):
         "application_id", *[rules.outcome_label(c, "NONE").alias(c) for c in SWITCH_COLUMNS]
     )
     assert multiset(policy_switch_matrix(tables).collect()) == multiset(expected.collect())
+
+
+def test_unknown_table_name_filters_nothing(spark, small_dir):
+    tables = load_tables(spark, small_dir)
+    history = tables.loan_history
+    assert validation.required_fields_filter(history, "loan_history").count() == history.count()
+    assert validation.required_fields_filter(history, "no_such_table").count() == history.count()
