@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanworks.llm.decontamination import contaminated_documents
 from loanworks.llm.jaccard_join import jaccard_components
 from loanworks.llm.line_dedup import remove_boilerplate
+from loanworks.llm.packing import pack
+from loanworks.llm.personal_data import BASE_KINDS as PERSONAL_KINDS
+from loanworks.llm.personal_data import personal_data
+from loanworks.llm.quality import fit_quality, judge_quality
+from loanworks.llm.secret_scan import BASE_KINDS as SECRET_KINDS
+from loanworks.llm.secret_scan import labelled_strings, secrets
+from loanworks.llm.spans import of_kinds, written
 from loanworks.llm.substring_dedup import remove_repeated_passages
 from loanworks.llm.url_filter import Rule, judge_urls, page_outcomes
 
@@ -49,3 +58,34 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page allowed or blocked by URL rules and host reputation."""
     pages = _table(spark, folder, "pages")
     return judge_urls(pages, page_outcomes(pages), URL_RULES)
+
+
+def _span_report(marked: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """How many spans of each kind a document has, with a digest of them and the full list."""
+    counts = [F.size(of_kinds([kind])).cast("long").alias(f"n_{kind}") for kind in kinds]
+    digest = F.sha2(written(of_kinds(kinds)).cast("binary"), 256).alias("base_sha256")
+    return marked.select("doc_id", *counts, digest, written(F.col("spans")).alias("spans"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds email addresses, IP addresses, card and phone numbers and other personal data."""
+    return _span_report(personal_data(_table(spark, folder, "documents")), PERSONAL_KINDS)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds passwords, tokens, keys and strings that look like them."""
+    docs = _table(spark, folder, "documents")
+    return _span_report(secrets(docs, labelled_strings(docs)), SECRET_KINDS)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Word and line statistics of each document, and whether it is worth keeping."""
+    docs = _table(spark, folder, "documents")
+    judged = judge_quality(docs, fit_quality(docs, _table(spark, folder, "labels")))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens, with the tokenizer file in TOKENIZER_DIR."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack(spark, _table(spark, folder, "documents"), tokenizer)
