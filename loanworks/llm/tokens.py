@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs one task per core
@@ -11,35 +12,50 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs o
 from tokenizers import Tokenizer
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-REMEMBERED = 400_000  # words whose ids a process keeps, about 100 MB
+REMEMBERED = 1_000_000  # words whose ids a process keeps, about 200 MB
+MARKS = ".,"
 SHORT = 40  # longer words are encoded each time
 
 
 class WordEncoder:
     """Encodes texts word by word, and remembers the ids of words it has met.
 
-    For tokenizers that drop white space and never join characters across it,
-    a text's ids are its words' ids one after the other, so each distinct word is
-    encoded once and not each time it occurs.
+    For tokenizers that drop white space, fold case, and never join letters with
+    other characters. A text's ids are then its words' ids one after the other, so
+    each distinct word is encoded once and not each time it occurs; and a word with
+    a capital or a full stop has the ids of the plain word, then those of the stop.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
 
+    @staticmethod
+    def _plain(word: str) -> tuple[str, str]:
+        """The word without its last mark and in lower case, if it is plain letters, and the mark."""
+        mark = word[-1] if word[-1] in MARKS else ""
+        base = word[:-1] if mark else word
+        if not base.isalpha():
+            return word, ""
+        return (base.lower() if base.isascii() else base), mark
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers, without special tokens."""
         split = [WORD.findall(text) for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
         known = self.known
-        new = list({word for words in split for word in words if word not in known})
+        new = {word for words in split for word in words if word not in known}
+        plain = {word: self._plain(word) for word in new}
+        bases = list({base for base, _ in plain.values() if base not in known} | (set(MARKS) - known.keys()))
         extra = {}
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
+        for at in range(0, len(bases), 10_000):
+            part = bases[at : at + 10_000]
             for word, found in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False), strict=True):
-                ids = b"".join(i.to_bytes(4, "little") for i in found.ids)
-                (known if len(word) <= SHORT else extra)[word] = ids
+                (known if len(word) <= SHORT else extra)[word] = array("I", found.ids).tobytes()
+        for word, (base, mark) in plain.items():
+            ids = known[base] if base in known else extra[base]
+            (known if len(word) <= SHORT else extra)[word] = ids + known[mark] if mark else ids
         if extra:
             return [b"".join([known[w] if w in known else extra[w] for w in words]) for words in split]
         return [b"".join([known[w] for w in words]) for words in split]
