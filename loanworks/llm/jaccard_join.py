@@ -13,7 +13,8 @@ How it works:
    partner, so two partners share at least l shingles among the first
    n - t + l of each. Every document picks its own l from {1, 2, 4, 8}: where
    its shingles are common, a longer prefix with more required matches leaves
-   fewer candidates to verify. A pair needs the smaller l of the two.
+   fewer candidates to verify. Once both sizes are known, a pair must have more
+   matches yet: what it still lacks has to fit in the rest of either set.
 3. Documents with very common shingles in their prefix are tied to the first
    document that has the same shingle, which takes one row each instead of one
    per pair.
@@ -37,8 +38,10 @@ from loanworks.llm.hashing import chunks, hash_words, mix, text_array, window_ha
 from loanworks.session import work_dir
 
 COMMON = 32  # documents that make a shingle very common
+FREQUENT = 4  # documents from which on a shingle's count is used
 MATCHES = (1, 2, 4, 8)
 FREQUENCIES = 1_000_000  # most frequent shingles whose counts steer the order; 16 MB to broadcast
+BUCKET_CHARS = 12_000_000  # text whose shingles are counted in one bucket, about 2 million
 BLOCK = 512  # documents compared in one task
 
 
@@ -74,13 +77,25 @@ def _profiles(width: int):
     return run
 
 
-def _local_counts(width: int, least: int = 3, hold: int = 4_000_000):
-    """Shingles met ``least`` times or more among some millions at a time, with their counts."""
+def shingle_keys(shingles: np.ndarray, buckets: int) -> np.ndarray:
+    """Short names for shingles in counts: the bucket and 32 more bits. A rare clash only misleads the order."""
+    return ((shingles >> 32) % buckets) << 32 | (shingles & 0xFFFFFFFF)
 
-    def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
-        shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
-        often = counts >= least
-        return pa.RecordBatch.from_arrays([pa.array(shingles[often]), pa.array(counts[often])], ["shingle", "n"])
+
+def _dealt_counts(width: int, buckets: int, hold: int = 4_000_000):
+    """Counts of some millions of shingles at a time, packed into a row for each bucket."""
+
+    def dealt(sets: list[np.ndarray]) -> pa.RecordBatch:
+        keys, counts = np.unique(shingle_keys(np.concatenate(sets), buckets), return_counts=True)
+        cuts = np.searchsorted(keys, np.arange(buckets + 1) << 32)
+        rows = [
+            (bucket, (keys[a:b] & 0xFFFFFFFF).astype(np.uint32).tobytes(), counts[a:b].astype(np.int32).tobytes())
+            for bucket, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))
+            if a < b
+        ]
+        columns = list(zip(*rows, strict=True)) or [()] * 3
+        kinds = (pa.int64(), pa.binary(), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["bucket", "keys", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -89,14 +104,26 @@ def _local_counts(width: int, least: int = 3, hold: int = 4_000_000):
                 held.append(shingles)
                 size += len(shingles)
                 if size >= hold:
-                    yield counted(held)
+                    yield dealt(held)
                     held, size = [], 0
         if held:
-            yield counted(held)
+            yield dealt(held)
 
     return run
 
 
+def _frequent(key: tuple, table: pa.Table) -> pa.Table:
+    """The shingles of a bucket that at least FREQUENT documents have."""
+    keys = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.uint32)
+    counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.int32)
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], counts[order]
+    heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    total = np.add.reduceat(counts, heads, dtype=np.int64)
+    often = total >= FREQUENT
+    return pa.table({"shingle": (key[0].as_py() << 32) | keys[heads[often]].astype(np.int64), "n": total[often]})
+
+
 def choose_prefix(counts: np.ndarray, needed: int) -> tuple[int, int]:
     """The cheapest (matches, prefix length) for a set whose shingles, in order, occur ``counts`` times.
 
@@ -110,8 +137,8 @@ def choose_prefix(counts: np.ndarray, needed: int) -> tuple[int, int]:
     return min(options, key=lambda o: o[1] + read[o[1] - 1] * (1 + n / o[0]))
 
 
-def _postings(width: int, threshold: float, shingles, counts):
-    """Rows (shingle, doc_id, matches, common) of every document's prefix."""
+def _postings(width: int, threshold: float, buckets: int, shingles, counts):
+    """Every document's prefix: rows with its shingles, the set's size and the part of it that is left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, often = shingles.value, counts.value
@@ -124,12 +151,13 @@ def _postings(width: int, threshold: float, shingles, counts):
                     continue
                 n = np.ones(len(found), dtype=np.int64)
                 if len(known):
-                    at = np.minimum(np.searchsorted(known, found), len(known) - 1)
-                    n = np.where(known[at] == found, often[at], 1)
+                    keys = shingle_keys(found, buckets)
+                    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+                    n = np.where(known[at] == keys, often[at], 1)
                 order = np.lexsort((found, np.where(n >= COMMON, n, 0)))
                 found, n = found[order], n[order]
-                matches, length = choose_prefix(n, max(1, ceil(threshold * len(found))))
-                out.append((found[:length], n[:length] >= COMMON, doc, matches))
+                length = choose_prefix(n, max(1, ceil(threshold * len(found))))[1]
+                out.append((found[:length], n[:length] >= COMMON, doc, len(found), len(found) - length))
                 size += length
                 if size > 500_000:
                     yield _posting_rows(out)
@@ -146,36 +174,43 @@ def _posting_rows(rows: list[tuple]) -> pa.RecordBatch:
         np.concatenate([r[0] for r in rows]),
         np.repeat(np.array([r[2] for r in rows], dtype=np.int64), lengths),
         np.repeat(np.array([r[3] for r in rows], dtype=np.int32), lengths),
+        np.repeat(np.array([r[4] for r in rows], dtype=np.int32), lengths),
         np.concatenate([r[1] for r in rows]),
     ]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shingle", "doc_id", "matches", "common"])
-
-
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of documents with a shingle in common, from rows sorted by shingle."""
-    rest = None
-    for batch in batches:
-        now = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("shingle", "doc_id", "matches")]
-        new = len(now[0])
-        if rest is not None:
-            now = [np.concatenate(x) for x in zip(rest, now, strict=True)]
-        shingle, doc, matches = now
-        held = len(shingle) - new
-        apart = 1
-        while apart < len(shingle):
-            # Pairs whose later row is new; those within the rows held over were given before.
-            later = np.arange(max(apart, held), len(shingle))
-            later = later[shingle[later] == shingle[later - apart]]
-            if not len(later):
-                break
-            a, b = doc[later - apart], doc[later]
-            both = np.minimum(matches[later - apart], matches[later])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b)), pa.array(both)], ["a", "b", "matches"]
-            )
-            apart += 1
-        keep = np.searchsorted(shingle, shingle[-1]) if new else 0
-        rest = [x[keep:] for x in (shingle, doc, matches)]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shingle", "doc_id", "size", "rest", "common"])
+
+
+def _pairs(threshold: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pairs of documents with a shingle in common, from rows sorted by shingle, and the matches they need."""
+        names = ("shingle", "doc_id", "size", "rest")
+        rest = None
+        for batch in batches:
+            now = [batch.column(c).to_numpy(zero_copy_only=False) for c in names]
+            held = 0
+            if rest is not None:
+                held = len(rest[0])
+                now = [np.concatenate(x) for x in zip(rest, now, strict=True)]
+            shingle, doc, size, left = now
+            apart = 1
+            while apart < len(shingle):
+                # Pairs whose later row is new; those within the rows held over were given before.
+                later = np.arange(max(apart, held), len(shingle))
+                later = later[shingle[later] == shingle[later - apart]]
+                if not len(later):
+                    break
+                first = later - apart
+                apart += 1
+                small, large = np.minimum(size[first], size[later]), np.maximum(size[first], size[later])
+                near = (small >= threshold * large) & (doc[first] != doc[later])
+                first, later, both = first[near], later[near], (small + large)[near]
+                needed = np.ceil(threshold * both / (1 + threshold) - 1e-9).astype(np.int32) - np.maximum(left[first], left[later])
+                columns = (np.maximum(doc[first], doc[later]), np.minimum(doc[first], doc[later]), needed)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "needed"])
+            keep = int(np.searchsorted(shingle, shingle[-1])) if len(shingle) else 0
+            rest = [x[keep:] for x in now]
+
+    return run
 
 
 def linked_in_block(sets: list[np.ndarray], threshold: float) -> np.ndarray:
@@ -235,21 +270,22 @@ def jaccard_components(spark: SparkSession, docs: DataFrame, threshold: float =
     copies = profiles.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "low", "high").agg(F.min("doc_id").alias("first_id"))
 
     texts = given.where("doc_id is not null")
+    buckets = int((texts.agg(F.sum(F.length("text"))).first()[0] or 0) // BUCKET_CHARS) + 1
     counts = (
-        texts.select("text").mapInArrow(_local_counts(width), "shingle long, n long")
-        .groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(FREQUENCIES).toArrow()
+        texts.select("text").mapInArrow(_dealt_counts(width, buckets), "bucket long, keys binary, counts binary")
+        .groupBy("bucket").applyInArrow(_frequent, "shingle long, n long").orderBy(F.desc("n"), "shingle").limit(FREQUENCIES).toArrow()
     ).sort_by("shingle")
     known = spark.sparkContext.broadcast(counts.column("shingle").to_numpy())
     often = spark.sparkContext.broadcast(counts.column("n").to_numpy())
 
     texts.mapInArrow(
-        _postings(width, threshold, known, often), "shingle long, doc_id long, matches int, common boolean"
+        _postings(width, threshold, buckets, known, often), "shingle long, doc_id long, size int, rest int, common boolean"
     ).write.partitionBy("common").parquet(f"{base}/postings")
-    postings = spark.read.schema("shingle long, doc_id long, matches int, common boolean").parquet(f"{base}/postings")
-    rare = postings.where("not common").repartition("shingle").sortWithinPartitions("shingle").select("shingle", "doc_id", "matches")
+    postings = spark.read.schema("shingle long, doc_id long, size int, rest int, common boolean").parquet(f"{base}/postings")
+    rare = postings.where("not common").repartition("shingle").sortWithinPartitions("shingle").select("shingle", "doc_id", "size", "rest")
     candidates = (
-        rare.mapInArrow(_pairs, "a long, b long, matches int").where("a != b")
-        .groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("matches").alias("matches")).where("shared >= matches").select("a", "b")
+        rare.mapInArrow(_pairs(threshold), "a long, b long, needed int")
+        .groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("needed").alias("needed")).where("shared >= needed").select("a", "b")
     )
     common = postings.where("common").select("shingle", F.col("doc_id").alias("a"))
     first = common.groupBy("shingle").agg(F.min("a").alias("b"))
