@@ -278,16 +278,17 @@ def jaccard_components(spark: SparkSession, docs: DataFrame, threshold: float =
     known = spark.sparkContext.broadcast(counts.column("shingle").to_numpy())
     often = spark.sparkContext.broadcast(counts.column("n").to_numpy())
 
-    texts.mapInArrow(
+    # Prefixes are made twice, because keeping the rare shingles would take more disk than it saves time.
+    postings = texts.mapInArrow(
         _postings(width, threshold, buckets, known, often), "shingle long, doc_id long, size int, rest int, common boolean"
-    ).write.partitionBy("common").parquet(f"{base}/postings")
-    postings = spark.read.schema("shingle long, doc_id long, size int, rest int, common boolean").parquet(f"{base}/postings")
-    rare = postings.where("not common").repartition("shingle").sortWithinPartitions("shingle").select("shingle", "doc_id", "size", "rest")
+    )
+    postings.where("common").select("shingle", F.col("doc_id").alias("a")).write.parquet(f"{base}/common")
+    common = spark.read.schema("shingle long, a long").parquet(f"{base}/common")
+    rare = postings.where("not common").select("shingle", "doc_id", "size", "rest").repartition("shingle").sortWithinPartitions("shingle")
     candidates = (
         rare.mapInArrow(_pairs(threshold), "a long, b long, needed int")
         .groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("needed").alias("needed")).where("shared >= needed").select("a", "b")
     )
-    common = postings.where("common").select("shingle", F.col("doc_id").alias("a"))
     first = common.groupBy("shingle").agg(F.min("a").alias("b"))
     groups = connected_components(spark, candidates.union(common.join(first, "shingle").select("a", "b")))
 

@@ -1,8 +1,9 @@
 """Quality rules on word and line statistics, with an isolation forest for what fixed rules miss.
 
-Every tree of the forest splits a sample of good documents at random. A
-document with unusual statistics is alone after few splits, so short paths mark
-anomalies. How short is too short is read off labelled documents.
+Every tree of the forest splits a sample of good documents at random places in
+the range that all statistics have. A document with unusual statistics is alone
+after few splits, so short paths mark anomalies. How short is too short is read
+off labelled documents.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ SYMBOLS = b"#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_digits", "n_marks", "n_lines")
 SAMPLE = 5_000  # labelled documents that the forest and its threshold are fitted on
 MAX_LOST = 0.002  # share of good labelled documents that the threshold may reject
-TREES, TREE_ROWS = 100, 256
+TREES, TREE_ROWS, DEPTH = 100, 256, 12
 
 
 class Forest(NamedTuple):
@@ -103,25 +104,30 @@ def _usual_length(n: int) -> float:
     return 2 * (np.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n if n > 2 else float(n == 2)
 
 
-def grow(rows: np.ndarray, seed: int = 0) -> Forest:
-    """Grow a forest on ``rows``; its threshold accepts everything."""
+def grow(rows: np.ndarray, low: np.ndarray, high: np.ndarray, seed: int = 0) -> Forest:
+    """Grow a forest on ``rows``, with splits between ``low`` and ``high``; its threshold accepts everything.
+
+    The range has to go beyond ``rows``: a statistic that all of them share
+    would otherwise never be split, and a row that differs there would not stand out.
+    """
     rng = np.random.default_rng(seed)
     trees = []
     for _ in range(TREES):
         nodes = [[-1, 0.0, 0, 0.0]]
-        todo = [(0, rows[rng.choice(len(rows), min(TREE_ROWS, len(rows)), replace=False)], 0)]
+        todo = [(0, rows[rng.choice(len(rows), min(TREE_ROWS, len(rows)), replace=False)], low, high, 0)]
         while todo:
-            at, part, depth = todo.pop()
-            low, high = part.min(axis=0), part.max(axis=0)
-            free = np.flatnonzero(high > low)
-            if depth >= 10 or not len(free):
+            at, part, least, most, depth = todo.pop()
+            free = np.flatnonzero(most > least)
+            if depth >= DEPTH or len(part) < 2 or not len(free):
                 nodes[at][3] = depth + _usual_length(len(part))
                 continue
             f = int(rng.choice(free))
-            cut = rng.uniform(low[f], high[f])
+            cut = rng.uniform(least[f], most[f])
             nodes[at][:3] = [f, cut, len(nodes)]
             below = part[:, f] <= cut
-            todo += [(len(nodes), part[below], depth + 1), (len(nodes) + 1, part[~below], depth + 1)]
+            upto, above = most.copy(), least.copy()
+            upto[f] = above[f] = cut
+            todo += [(len(nodes), part[below], least, upto, depth + 1), (len(nodes) + 1, part[~below], above, most, depth + 1)]
             nodes += [[-1, 0.0, 0, 0.0], [-1, 0.0, 0, 0.0]]
         trees.append(np.array(nodes))
     size = max(map(len, trees))
@@ -135,7 +141,7 @@ def path_lengths(forest: Forest, rows: np.ndarray) -> np.ndarray:
     every = np.arange(len(rows))
     for feature, cut, child, length in zip(*forest[:4], strict=True):
         at = np.zeros(len(rows), dtype=int)
-        for _ in range(11):
+        for _ in range(DEPTH):
             f = feature[at]
             inner = f >= 0
             if not inner.any():
@@ -155,7 +161,7 @@ def fit(counts: np.ndarray, quality: np.ndarray) -> Forest | None:
     rows, good = features(counts[use]), quality[use] == 1
     if not good.any():
         return None
-    forest = grow(rows[good])
+    forest = grow(rows[good], rows.min(axis=0), rows.max(axis=0))
     lengths = path_lengths(forest, rows)
     kept, bad = np.sort(lengths[good]), np.sort(lengths[~good])
     options = kept[: int(MAX_LOST * len(kept)) + 1]

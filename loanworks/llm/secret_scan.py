@@ -28,7 +28,7 @@ INDEX = np.full(128, len(ALPHABET), dtype=np.int64)
 INDEX[[ord(c) for c in ALPHABET]] = np.arange(len(ALPHABET))
 
 SAMPLE = 5_000  # labelled strings of each kind that the models are trained on
-MIN_RATIO = 1.0  # log-likelihood ratio per character, in nats
+MIN_RATIO = 0.0  # log-likelihood ratio per character from which a string counts as random
 
 
 def _codes(value: str) -> np.ndarray:

@@ -56,7 +56,7 @@ def document_token_counts(spark: SparkSession, blocks: DataFrame, end_id: int, d
     searched = spark.read.schema(BLOCKS).parquet(path)
 
     stretch = F.floor(F.col("block") / STRETCH).alias("stretch")
-    sums = searched.select("file", stretch, "block", "n_tokens", F.size("ends").alias("n"), F.element_at("ends", -1).alias("last"))
+    sums = searched.select("file", stretch, "block", "n_tokens", F.size("ends").alias("n"), F.try_element_at("ends", F.lit(-1)).alias("last"))
     # Place of the last end id, counted from the start of the stretch or file; null where there is none.
     inner = Window.partitionBy("file", "stretch").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.withColumn("tokens_before", F.coalesce(F.sum("n_tokens").over(inner), F.lit(0)))
