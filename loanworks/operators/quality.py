@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanworks.functions.status import fold_status, near_label_expr
-from loanworks.operators.skew import DEFAULT_FRACTION, hot_keys
+from loanworks.operators.skew import hot_keys
 from loanworks.policy import FULL_TIME, SELF_EMPLOYED
 from loanworks.schemas import NATURAL_KEYS, TABLE_SCHEMAS
 from loanworks.sources.tables import LoanTables
@@ -130,7 +130,7 @@ SKEW_KEYS = (
 
 
 def hot_key_report(
-    tables: LoanTables, fraction: float = DEFAULT_FRACTION, min_rows: int | None = None
+    tables: LoanTables, fraction: float = 0.01, min_rows: int = 0
 ) -> DataFrame:
     """Keys holding an outsized share of a table's rows: the keys the joins salt.
 

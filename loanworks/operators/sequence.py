@@ -3,7 +3,8 @@
 A window partitioned by the key gathers all of a key's rows in one task. Here
 only cold keys are handled that way. A key is hot when it holds more than a
 fixed share of the rows, so at most ``1 / fraction`` keys are hot. A hot
-key's rows are cut into ``chunks`` ranges of the order column, at approximate
+key's rows are cut into ranges of the order column, one for about every
+``ROWS_PER_BUCKET`` rows of the largest key, at approximate
 quantiles computed per hot key (a bounded table, broadcast). Each
 (key, chunk) is numbered by its own window. A per-chunk summary (row count
 and last row, again bounded) then supplies each chunk's offset and the row
@@ -18,9 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanworks.operators.skew import DEFAULT_FRACTION, hot_keys
+from loanworks.operators.skew import DEFAULT_FRACTION, ROWS_PER_BUCKET, hot_keys
 
-DEFAULT_CHUNKS = 64
 _ORD, _CHUNK, _RN, _BOUNDS = "_seq_ord", "_seq_chunk", "_seq_rn", "_seq_bounds"
 
 
@@ -32,8 +32,8 @@ def with_sequence(
     previous: Sequence[str] = (),
     number: str | None = None,
     fraction: float = DEFAULT_FRACTION,
-    chunks: int = DEFAULT_CHUNKS,
-    min_rows: int | None = None,
+    chunks: int | None = None,
+    min_rows: int = 0,
 ) -> DataFrame:
     """Adds ``prev_<c>`` for each ``c`` in ``previous`` and, if given, the 1-based ``number``.
 
@@ -42,7 +42,11 @@ def with_sequence(
     the result to be repeatable. Rows with a NULL key are numbered together.
     """
     d = df.withColumn(_ORD, order)
-    hot = hot_keys(d.select(key), key, fraction, min_rows).select(key)
+    counted = hot_keys(d.select(key), key, fraction, min_rows)
+    if chunks is None:
+        largest = counted.agg(F.max("_n")).first()[0] or 0
+        chunks = max(2, -(-largest // ROWS_PER_BUCKET))
+    hot = counted.select(key)
     probs = [i / chunks for i in range(1, chunks)]
     bounds = (
         d.join(F.broadcast(hot), key)

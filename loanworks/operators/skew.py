@@ -25,11 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 DEFAULT_FRACTION = 1.0 / 2000.0
-# Below this many rows a key is never hot: one task handles it quickly anyway.
-MIN_HOT_ROWS = 10_000
-# A hot key is split into about one bucket per this many rows, between 2 and MAX_BUCKETS.
+# A hot key is split into about one bucket per this many rows; a key with fewer stays whole.
 ROWS_PER_BUCKET = 200_000
-MAX_BUCKETS = 4096
 _HOT = "_hot_key"
 _BUCKETS = "_buckets"
 _SMALL_BUCKETS = "_small_buckets"
@@ -39,38 +36,36 @@ _PRESENT = "_present"
 
 
 def hot_keys(
-    counted: DataFrame, key: str, fraction: float = DEFAULT_FRACTION, min_rows: int | None = None
+    counted: DataFrame, key: str, fraction: float = DEFAULT_FRACTION, min_rows: int = 0
 ) -> DataFrame:
     """Keys of ``counted`` holding more than ``fraction`` of its non-NULL-key rows
     and more than ``min_rows`` rows, with their row count ``_n``.
 
     At most ``1 / fraction`` keys qualify, so the result has a proven size bound.
-    The total is a scalar subquery, not a join.
+    The total is a scalar subquery over the same counts, so the table is counted once.
     """
     if not 0.0 < fraction < 1.0:
         raise ValueError("fraction must lie strictly between 0 and 1")
-    min_rows = MIN_HOT_ROWS if min_rows is None else min_rows
     keyed = counted.select(key).where(F.col(key).isNotNull())
     if keyed.isStreaming:
         # A stream has no total to compare with; its micro-batches are bounded
         # by the source's per-trigger limit, so no key is treated as hot.
         return keyed.sparkSession.createDataFrame([], keyed.schema.add("_n", LongType()))
     counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = keyed.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("_n")).scalar()
     hot = (F.col("_n") > total * F.lit(fraction)) & (F.col("_n") > F.lit(min_rows))
     return counts.where(hot).select(key, "_n")
 
 
-def _bucket_count(rows_per_bucket: int, max_buckets: int) -> Column:
+def _bucket_count(rows_per_bucket: int) -> Column:
     """Salt buckets for a hot key: about one per ``rows_per_bucket`` of its rows."""
-    wanted = F.ceil(F.col("_n") / F.lit(rows_per_bucket))
-    return F.least(F.greatest(wanted, F.lit(2)), F.lit(max_buckets)).cast("int")
+    return F.greatest(F.ceil(F.col("_n") / F.lit(rows_per_bucket)), F.lit(1)).cast("int")
 
 
-def _grid(hot: DataFrame | None, key: str, name: str, rows_per_bucket: int, max_buckets: int) -> DataFrame | None:
+def _grid(hot: DataFrame | None, key: str, name: str, rows_per_bucket: int) -> DataFrame | None:
     if hot is None:
         return None
-    return hot.select(F.col(key), _bucket_count(rows_per_bucket, max_buckets).alias(name))
+    return hot.select(F.col(key), _bucket_count(rows_per_bucket).alias(name))
 
 
 def skew_join(
@@ -81,9 +76,8 @@ def skew_join(
     hot: DataFrame | None = None,
     salt_columns: Sequence[str] | None = None,
     fraction: float = DEFAULT_FRACTION,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
-    min_rows: int | None = None,
+    rows_per_bucket: int | None = None,
+    min_rows: int = 0,
     small_hot: DataFrame | None = None,
     small_salt_columns: Sequence[str] | None = None,
 ) -> DataFrame:
@@ -107,13 +101,14 @@ def skew_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
+    rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
     if hot is None:
         hot = hot_keys(skewed, key, fraction, min_rows)
-    skewed_grid = _grid(hot, key, _BUCKETS, rows_per_bucket, max_buckets).withColumn(
+    skewed_grid = _grid(hot, key, _BUCKETS, rows_per_bucket).withColumn(
         _SMALL_BUCKETS, F.lit(1)
     )
     if small_hot is not None:
-        small_grid = _grid(small_hot, key, _SMALL_BUCKETS, rows_per_bucket, max_buckets)
+        small_grid = _grid(small_hot, key, _SMALL_BUCKETS, rows_per_bucket)
         both = skewed_grid.unionByName(small_grid.withColumn(_BUCKETS, F.lit(1)))
         skewed_grid = both.groupBy(key).agg(
             F.max(_BUCKETS).alias(_BUCKETS), F.max(_SMALL_BUCKETS).alias(_SMALL_BUCKETS)

@@ -163,11 +163,10 @@ def test_sequence_splits_hot_keys_and_matches_a_window(spark):
 
 
 def test_hot_key_report_matches_a_pandas_count(spark, data_dir):
-    from loanworks.operators import skew
     from loanworks.operators.quality import SKEW_KEYS, hot_key_report
 
     folder = f"{data_dir}/sf0.01"
-    got = hot_key_report(load_tables(spark, folder), fraction=0.01, min_rows=100).collect()
+    got = hot_key_report(load_tables(spark, folder)).collect()
     want = []
     for table, column in SKEW_KEYS:
         values = pd.read_parquet(f"{folder}/{table}.parquet")[column].dropna()
@@ -176,10 +175,10 @@ def test_hot_key_report_matches_a_pandas_count(spark, data_dir):
         counts = values.value_counts()
         total = len(values)
         for value, n in counts.items():
-            if n > 0.01 * total and n > 100:
+            if n > 0.01 * total:
                 want.append((table, column, str(value), int(n), n / total))
     assert multiset(got) == multiset(want)
-    assert skew.MIN_HOT_ROWS == 10_000
+    assert any(row["table_name"] == "loan_history" and row["share_of_rows"] > 0.05 for row in got)
 
 
 def test_skew_join_with_both_sides_hot_equals_plain_join(spark):

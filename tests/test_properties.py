@@ -126,9 +126,9 @@ def test_salted_and_chunked_paths_match_the_reference(spark, data_dir, monkeypat
     from loanworks.operators import reference_sql, skew
     from loanworks.plans import decisions_sql
 
-    # Every key above 50 rows counts as hot, so the house account and the busiest
+    # Hot keys are split into buckets of 50 rows, so the house account and the busiest
     # customers take the split paths even at this small scale.
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 50)
+    monkeypatch.setattr(skew, "ROWS_PER_BUCKET", 50)
     folder = f"{data_dir}/sf0.01"
     sql = getattr(decisions_sql, sql_name, None) or getattr(reference_sql, sql_name)
     got = getattr(jobs, job_name)(spark, folder)
