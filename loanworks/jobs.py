@@ -2,12 +2,14 @@
 
 A job reads the tables with their declared schemas and returns a lazy
 DataFrame, except where writing is the job (sinks, incremental runs), in
-which case it writes under a fresh folder inside the session's checkpoint
-directory and returns what it reads back.
+which case it returns what it reads back. It writes to the caller's folder, or
+else to a fresh one inside the session's checkpoint directory.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanworks.operators import history, quality, validation, versions
@@ -124,18 +126,22 @@ def approved_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approved_preview(spark: SparkSession, root: str) -> DataFrame:
-    return underwrite.approved_preview(underwrite.approved_loans(load_tables(spark, root)))
+    return underwrite.first_approved(load_tables(spark, root))
 
 
-def write_approved_by_environment(spark: SparkSession, root: str, env: str = "dev") -> DataFrame:
-    out = work_dir(spark, "environments")
+def write_approved_by_environment(
+    spark: SparkSession, root: str, env: str = "dev", out: str | None = None
+) -> DataFrame:
+    """Writes the approved loans under ``out`` for ``env``; returns the written rows."""
+    out = out or work_dir(spark, "environments")
     approved = underwrite.approved_loans(load_tables(spark, root))
     path = sinks.write_approved_by_environment(approved, out, env)
     return sinks.read_back(spark, path).select(*APPROVED_COLUMNS)
 
 
-def export_approved_copy(spark: SparkSession, root: str) -> DataFrame:
-    folder = work_dir(spark, "export")
+def export_approved_copy(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Replaces the content of ``folder`` with the approved loans; returns the written rows."""
+    folder = folder or work_dir(spark, "export")
     approved = underwrite.approved_loans(load_tables(spark, root))
     sinks.export_copy(approved, folder)
     return sinks.read_back(spark, folder).select(*APPROVED_COLUMNS)
@@ -345,9 +351,12 @@ def upsert_approved_loans(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def incremental_underwriting(spark: SparkSession, root: str) -> DataFrame:
+def incremental_underwriting(
+    spark: SparkSession, root: str, folder: str | None = None, through: dt.date | None = None
+) -> DataFrame:
+    """Daily batches up to ``through``; a later call with the same ``folder`` goes on from there."""
     return incremental.incremental_underwriting(
-        spark, load_tables(spark, root), work_dir(spark, "incremental")
+        spark, load_tables(spark, root), folder or work_dir(spark, "incremental"), through=through
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanworks.functions import rules
-from loanworks.functions.money import money_round
+from loanworks.functions.money import money_exact, money_round
 from loanworks.functions.timeparts import utc_month
 from loanworks.operators import validation
 from loanworks.operators.versions import current_applications, latest_credit_pull
@@ -36,7 +36,7 @@ def approved_totals_by_multiplicity(tables: LoanTables) -> DataFrame:
     Equal to counting and summing the default-policy approved rows.
     """
     d = weighted_decisions(tables).where(F.col("decision") == APPROVED)
-    exact = F.col("approved_amount").try_cast("decimal(30,6)") * F.col("history_rows")
+    exact = money_exact("approved_amount") * F.col("history_rows")
     return d.agg(
         F.coalesce(F.sum("history_rows"), F.lit(0)).cast("bigint").alias("approved_count"),
         money_round(F.sum(exact)).alias("approved_total_amount"),

@@ -48,6 +48,18 @@ def approved_preview(approved: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame
     return approved.orderBy(*[F.col(c).asc() for c in APPROVED_COLUMNS]).limit(rows)
 
 
+def first_approved(tables: LoanTables, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """The preview of ``approved_loans(tables)``, without building its rows.
+
+    An approved worst-history row stands for ``history_rows`` identical rows, so
+    the first ``rows`` of these, repeated, hold the preview.
+    """
+    d = decisions(tables, WORST_HISTORY_POLICY).where(F.col("decision") == APPROVED)
+    first = approved_preview(d.select(*APPROVED_COLUMNS, "history_rows"), rows)
+    copies = F.sequence(F.lit(1).cast("bigint"), F.least("history_rows", F.lit(rows)).cast("bigint"))
+    return approved_preview(first.withColumn("_copy", F.explode(copies)).select(*APPROVED_COLUMNS), rows)
+
+
 def approved_lending_totals(tables: LoanTables) -> DataFrame:
     """Approved rows, applications and money under worst-history decisions (no per-loan repeats)."""
     d = decisions(tables, WORST_HISTORY_POLICY).where(F.col("decision") == APPROVED)
@@ -88,10 +100,9 @@ def run_underwriting(
     written = sinks.read_back(spark, path)
     exported = sinks.export_copy(written, export_folder) if export_folder else None
     totals = approved_totals(written).first()
-    preview_rows = approved_preview(written)
-    preview = preview_rows.collect()
+    preview = approved_preview(written).collect()
     if show_preview:
-        preview_rows.show(PREVIEW_ROWS, truncate=False)
+        spark.createDataFrame(preview, written.schema).show(PREVIEW_ROWS, truncate=False)
     return RunReport(
         table_path=path,
         export_path=exported,

@@ -84,14 +84,8 @@ NATURAL_KEYS: dict[str, str] = {
 }
 
 # Columns of the approved-loans table, in output order.
-APPROVED_COLUMNS: tuple[str, ...] = (
-    "application_id",
-    "customer_id",
-    "loan_amount",
-    "approved_amount",
-    "interest_rate",
-    "risk_category",
-    "credit_score",
-    "annual_income",
-    "loan_term_months",
+APPROVED_SCHEMA = (
+    "application_id bigint, customer_id bigint, loan_amount double, approved_amount double, interest_rate double, "
+    "risk_category string, credit_score int, annual_income double, loan_term_months int"
 )
+APPROVED_COLUMNS: tuple[str, ...] = tuple(column.split()[0] for column in APPROVED_SCHEMA.split(", "))

@@ -12,7 +12,7 @@ repeating rows.
   per submission day. Each is a watermarked de-duplication followed by a
   per-day count in update mode, so state older than the watermark is dropped.
   The changed day counts of each micro-batch are merged into a small keyed
-  table, which makes a replayed micro-batch harmless.
+  table, where a replayed micro-batch is skipped.
 * ``approved_upsert_query`` decides each micro-batch with worst-history rules
   on the latest version per application in that batch, and merges the
   approvals into a table keyed by application.
@@ -27,9 +27,10 @@ from pyspark.sql.streaming import StreamingQuery
 from loanworks.functions.timeparts import utc_date, utc_day_start
 from loanworks.operators.skew import freeze_hot_keys
 from loanworks.plans.decisions import decisions
-from loanworks.plans.incremental import merge_keyed, upsert_approved_run
+from loanworks.plans.incremental import STATIC_HOT_KEYS, upsert_approved_run
 from loanworks.policy import DEFAULT_POLICY
 from loanworks.schemas import LOAN_APPLICATION
+from loanworks.sources.keyed import merge_run, read_keyed
 from loanworks.sources.tables import LoanTables
 
 STREAM_DECISION_COLUMNS = (
@@ -44,9 +45,6 @@ STREAM_DECISION_COLUMNS = (
     "approved_amount",
 )
 
-# Hot keys of the static tables, counted once when a stream starts.
-STATIC_HOT_KEYS = (("credit_history", "customer_id"), ("loan_history", "customer_id"))
-
 # Rows arrive at most 60 days after submission; the watermark on the UTC day
 # of submission trails by two more days, so no such row is ever late.
 LATENESS_WATERMARK = "62 days"
@@ -90,7 +88,7 @@ def underwrite_arrivals(
 def _merge_day_counts(spark: SparkSession, table: str, column: str):
     def merge(batch: DataFrame, epoch_id: int) -> None:
         updates = batch.select(utc_date("_day").alias("submitted_date"), F.col("_n").alias(column))
-        merge_keyed(spark, table, updates, updates, "submitted_date")
+        merge_run(spark, table, epoch_id, updates, "submitted_date")
 
     return merge
 
@@ -120,8 +118,10 @@ def daily_volume_queries(
 
 
 def read_daily_volumes(spark: SparkSession, output_root: str) -> DataFrame:
-    versions = spark.read.parquet(f"{output_root}/versions")
-    applications = spark.read.parquet(f"{output_root}/applications")
+    versions, applications = (
+        read_keyed(spark, f"{output_root}/{column}", "submitted_date", f"submitted_date date, {column} bigint")
+        for column in ("versions", "applications")
+    )
     return versions.join(applications, "submitted_date", "full").select(
         "submitted_date",
         F.coalesce("versions", F.lit(0)).cast("bigint").alias("versions"),
@@ -136,12 +136,20 @@ def approved_upsert_query(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keeps the approved-loans table keyed by application up to date from the stream."""
+    """Keeps the approved-loans table keyed by application up to date from the stream.
+
+    ``read_approved`` reads the table. It belongs to ``checkpoint``: a stream
+    that starts afresh needs a new table too.
+    """
     spark = arrivals.sparkSession
     static = freeze_hot_keys(tables, STATIC_HOT_KEYS)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        upsert_approved_run(spark, static, batch, table, first=False)
+        batch.persist()  # read for its decisions and for the applications it touches
+        try:
+            upsert_approved_run(spark, static, batch, table, run=epoch_id)
+        finally:
+            batch.unpersist()
 
     writer = arrivals.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _start(writer, available_now)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from comparison import assert_same_rows, duck_for, multiset
+from loanworks.functions.money import money_sum
 from loanworks.plans import decisions as D
 from loanworks.plans import incremental, underwrite
 from loanworks.plans.reference_sql import INCREMENTAL_UNDERWRITING_SQL
 from loanworks.schemas import APPROVED_COLUMNS
-from loanworks.sources import sinks
+from loanworks.sources import keyed, sinks
 from loanworks.sources.tables import load_tables
 
 
@@ -69,20 +73,92 @@ def test_day_partitions_replace_only_the_days_written(spark, tmp_path):
     assert got == [("2025-01-01", 1), ("2025-01-02", 3)]
 
 
-def test_upsert_keeps_one_row_per_latest_approved_application(spark, tmp_path, small_dir):
+def approved_by_latest_version(tables):
+    """The approved rows of every application's latest version, by application."""
+    latest = incremental.latest_version_decisions(tables, tables.loan_application, D.WORST_HISTORY_POLICY)
+    rows = latest.where(F.col("decision") == "APPROVED").select(*APPROVED_COLUMNS).collect()
+    found = {}
+    for row in rows:
+        found.setdefault(row["application_id"], set()).add(tuple(row))
+    return found
+
+
+def assert_one_approved_row_each(rows, tables):
+    want = approved_by_latest_version(tables)
+    assert sorted(r["application_id"] for r in rows) == sorted(want)
+    assert all(tuple(r) in want[r["application_id"]] for r in rows)
+
+
+def test_upsert_goes_on_after_a_stop_in_the_second_run(spark, tmp_path, small_dir, monkeypatch):
     tables = load_tables(spark, small_dir)
-    out = incremental.upsert_approved_loans(spark, tables, str(tmp_path / "keyed"))
-    rows = out.collect()
-    ids = [r["application_id"] for r in rows]
-    assert len(ids) == len(set(ids))
-    latest = incremental.latest_version_decisions(
-        tables, tables.loan_application, D.WORST_HISTORY_POLICY
-    )
-    approved_ids = {
-        r[0] for r in latest.where(F.col("decision") == "APPROVED").select("application_id").collect()
-    }
-    assert set(ids) == approved_ids
+    path = str(tmp_path / "keyed")
+    merge = incremental.merge_run
+
+    def stops(spark, table, run, *args, **kwargs):
+        if run == 2:
+            raise RuntimeError("stopped")
+        return merge(spark, table, run, *args, **kwargs)
+
+    monkeypatch.setattr(incremental, "merge_run", stops)
+    with pytest.raises(RuntimeError):
+        incremental.upsert_approved_loans(spark, tables, path)
+    assert incremental.read_approved(spark, path).count() > 0
+    monkeypatch.setattr(incremental, "merge_run", merge)
+    out = incremental.upsert_approved_loans(spark, tables, path)
     assert out.columns == list(APPROVED_COLUMNS)
+    assert_one_approved_row_each(out.collect(), tables)
+
+
+def test_keyed_table_replaces_deletes_and_keeps_rows(spark, tmp_path):
+    table, schema = str(tmp_path / "keyed"), "k int, v string"
+    assert keyed.read_keyed(spark, table, "k", schema).collect() == []
+
+    def rows(*values):
+        return spark.createDataFrame(list(values), schema)
+
+    def current(path=table):
+        return sorted(tuple(r) for r in keyed.read_keyed(spark, path, "k", schema).collect())
+
+    assert keyed.merge_run(spark, table, 0, rows((1, "a"), (2, "b"), (3, None)), "k")
+    assert keyed.merge_run(spark, table, 1, rows((1, "c")), "k", touched=rows((1, ""), (1, ""), (2, ""), (None, "")))
+    assert current() == [(1, "c"), (3, None)]
+    # A replayed run changes nothing, and entries that were never committed are not read.
+    assert not keyed.merge_run(spark, table, 1, rows((3, "again")), "k")
+    left = rows((3, "lost")).withColumns({"_live": F.lit(True), "_run": F.lit(2).cast("long")})
+    left.write.parquet(f"{table}/entries/_attempt=run-2-stopped")
+    assert current() == [(1, "c"), (3, None)]
+    compacted = str(tmp_path / "compacted")
+    keyed.compact_keyed(spark, table, compacted, "k", schema)
+    assert not keyed.merge_run(spark, compacted, 1, rows((9, "old")), "k")
+    assert keyed.merge_run(spark, compacted, 2, rows((2, "d")), "k")
+    assert current(compacted) == [(1, "c"), (2, "d"), (3, None)]
+
+
+def test_runs_without_decisions_give_no_rows(spark, tmp_path, small_dir):
+    tables = load_tables(spark, small_dir)
+    none = tables.replace(loan_history=tables.loan_history.where("false"))
+    daily = incremental.daily_partitioned_decisions(spark, none, str(tmp_path / "daily"))
+    batches = incremental.incremental_underwriting(spark, none, str(tmp_path / "batches"), days_per_job=1000)
+    assert daily.columns == list(incremental.DAILY_COLUMNS) and daily.collect() == []
+    assert batches.columns == list(incremental.INCREMENTAL_COLUMNS) and batches.collect() == []
+
+
+def test_a_day_that_is_still_filling_stays_pending(spark, tmp_path, small_dir):
+    tables = load_tables(spark, small_dir)
+    folder = str(tmp_path / "batches")
+    day = dt.date(2025, 3, 10)
+    noon = F.lit(dt.datetime(2025, 3, 10, 12, tzinfo=dt.timezone.utc))
+    early = tables.replace(loan_application=tables.loan_application.where(F.col("received_at") < noon))
+    incremental.incremental_underwriting(spark, early, folder, days_per_job=1000, through=day - dt.timedelta(1))
+    assert max(incremental.committed_batches(spark, folder)) < day
+    final = incremental.incremental_underwriting(spark, tables, folder, days_per_job=1000)
+    assert_same_rows(final.collect(), duck_for(small_dir).execute(INCREMENTAL_UNDERWRITING_SQL).fetchall())
+
+
+def test_a_total_fails_on_an_amount_that_is_no_number(spark):
+    amounts = spark.createDataFrame([(1.0,), (float("nan"),)], "amount double")
+    with pytest.raises(Exception, match="cannot total the amount NaN"):
+        amounts.agg(money_sum("amount")).collect()
 
 
 def test_incremental_run_resumes_without_loss_or_repeats(spark, tmp_path, small_dir):

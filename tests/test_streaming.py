@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from comparison import assert_same_rows, duck_for
@@ -46,17 +48,24 @@ def test_daily_volumes_match_whole_table_counts(spark, tmp_path, small_dir):
     assert_same_rows(got, duck_for(small_dir).execute(STREAMING_DAILY_VOLUMES_SQL).fetchall())
 
 
-def test_approved_upsert_stream_matches_batch_upsert_law(spark, tmp_path, small_dir):
+def test_approved_upsert_stream_resumes_after_a_stop_before_the_commit(spark, tmp_path, small_dir, monkeypatch):
     tables = load_tables(spark, small_dir)
     landing, table, cp = str(tmp_path / "in"), str(tmp_path / "table"), str(tmp_path / "cp")
     land(tables.loan_application, landing, [1, 2, 3, 4, 5])
-    arrivals = stream.application_arrivals(spark, landing)
-    stream.approved_upsert_query(arrivals, tables, table, cp).awaitTermination()
-    got = spark.read.parquet(table).select(*APPROVED_COLUMNS)
-    ids = [r[0] for r in got.select("application_id").collect()]
-    assert len(ids) == len(set(ids))
+    upsert = stream.upsert_approved_run
+
+    def stops(*args, run):
+        upsert(*args, run=run)
+        if run == 2:
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(stream, "upsert_approved_run", stops)
+    with pytest.raises(StreamingQueryException):
+        stream.approved_upsert_query(stream.application_arrivals(spark, landing), tables, table, cp).awaitTermination()
+    monkeypatch.setattr(stream, "upsert_approved_run", upsert)
+    stream.approved_upsert_query(stream.application_arrivals(spark, landing), tables, table, cp).awaitTermination()
+    got = incremental.read_approved(spark, table).collect()
     latest = incremental.latest_version_decisions(tables, tables.loan_application, WORST_HISTORY_POLICY)
-    approved = {
-        r[0] for r in latest.where(F.col("decision") == "APPROVED").select("application_id").distinct().collect()
-    }
-    assert set(ids) == approved
+    approved = latest.where(F.col("decision") == "APPROVED").select(*APPROVED_COLUMNS).distinct().collect()
+    assert sorted(r["application_id"] for r in got) == sorted({r["application_id"] for r in approved})
+    assert set(got) <= set(approved)
