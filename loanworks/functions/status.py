@@ -3,14 +3,13 @@
 Folding applies Unicode NFKC, trims white space (no-break spaces included),
 lowers the case and replaces each run of white space or dash characters with
 one '-'. Spark has no NFKC normalisation, so the fold is an Arrow-batched
-pandas UDF. Callers apply it to the distinct status values only, which are few
-compared with the rows, and join the result back.
+pandas UDF.
 """
 
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,13 +30,3 @@ def near_label_expr(folded: Column) -> Column:
     """The intended label whose folded form equals ``folded``, else NULL."""
     mapping = F.create_map(*[x for kv in _LABEL_BY_FOLD.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
     return F.element_at(mapping, folded)
-
-
-def status_labels(statuses: DataFrame, column: str = "employment_status") -> DataFrame:
-    """Distinct raw statuses with their folded form and near label.
-
-    The distinct step runs before the UDF, so Python sees each spelling once.
-    """
-    distinct = statuses.select(column).distinct().where(F.col(column).isNotNull())
-    folded = distinct.withColumn("_folded", fold_status(F.col(column)))
-    return folded.select(column, near_label_expr(F.col("_folded")).alias("near_label"))

@@ -85,19 +85,19 @@ def duplicate_key_report(tables: LoanTables) -> DataFrame:
 
 
 def orphan_detail_rows(tables: LoanTables) -> DataFrame:
-    """Income and asset rows whose application_id is NULL or names no application."""
+    """Income and asset rows whose application_id is NULL or names no application.
+
+    Rows are counted per id before the join, so many rows with one id, or with
+    none, reach it as one.
+    """
     known = tables.loan_application.select("application_id").where(
         F.col("application_id").isNotNull()
     ).distinct()
     parts = []
     for table in ("income_employment", "assets_liabilities"):
-        df = dict(tables.items())[table].select("application_id")
-        orphans = df.join(known, "application_id", "left_anti")
-        parts.append(
-            orphans.groupBy("application_id")
-            .agg(F.count(F.lit(1)).alias("row_count"))
-            .select(F.lit(table).alias("table_name"), "application_id", "row_count")
-        )
+        counts = dict(tables.items())[table].groupBy("application_id").agg(F.count(F.lit(1)).alias("row_count"))
+        orphans = counts.join(known, "application_id", "left_anti")
+        parts.append(orphans.select(F.lit(table).alias("table_name"), "application_id", "row_count"))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanworks.functions import rules
-from loanworks.functions.status import status_labels
+from loanworks.functions.status import fold_status, near_label_expr
 from loanworks.operators import validation
 from loanworks.operators.history import (
     bureau_hot_customers,
@@ -196,7 +196,10 @@ def attach_history(scored: DataFrame, tables: LoanTables, policy: Policy) -> Dat
 
 
 def decisions(
-    tables: LoanTables, policy: Policy = DEFAULT_POLICY, profile: DataFrame | None = None
+    tables: LoanTables,
+    policy: Policy = DEFAULT_POLICY,
+    profile: DataFrame | None = None,
+    status_column: str = "employment_status",
 ) -> DataFrame:
     """Every decision row with all derived columns, under ``policy``.
 
@@ -204,18 +207,19 @@ def decisions(
     is joined to the bureau rows first, and that per-customer table meets the
     applications in a single join. ``profile`` replaces the applicant profile
     (it must then not carry history), for runs over prepared inputs.
+    ``status_column`` is the column scored as the employment status.
     """
     if profile is not None:
-        return attach_history(decide(score_profile(profile, policy), policy), tables, policy)
+        return attach_history(decide(score_profile(profile, policy, status_column), policy), tables, policy)
     if policy.history == "worst":
         how = "left" if policy.keep_first_time else "inner"
         credit = validation.valid_credit_history(tables).drop("reported_at")
         customers = credit.join(worst_history(tables), "customer_id", how)
         base = applicant_profile(tables, customers)
-        scored = decide(score_profile(base, policy), policy)
+        scored = decide(score_profile(base, policy, status_column), policy)
         return _history_columns(scored, "worst_past_performance_score", policy)
     base = applicant_profile(tables)
-    return attach_history(decide(score_profile(base, policy), policy), tables, policy)
+    return attach_history(decide(score_profile(base, policy, status_column), policy), tables, policy)
 
 
 LOAN_DECISION_COLUMNS = (
@@ -287,33 +291,16 @@ def loan_decisions_scaled_credit(tables: LoanTables) -> DataFrame:
     )
 
 
-def with_status_label(profile: DataFrame, tables: LoanTables) -> DataFrame:
-    """Adds ``status_label``: the near label of the raw status, or the raw value.
+def loan_decisions_normalized_status(tables: LoanTables) -> DataFrame:
+    """Worst-history decisions scored on the near label of the status, or else the raw value.
 
-    The lookup holds one row per distinct spelling. Rows are skewed on status
-    (nearly all say 'Full-time'), so the lookup is a skew join with hot
-    statuses counted on the raw income table.
+    The status is folded on the income rows, before any join, so rows never
+    have to meet by status, where nearly all would share one value.
     """
-    labels = status_labels(tables.income_employment)
-    hot = table_hot_keys(tables, "income_employment", "employment_status")
-    joined = skew_join(
-        labels,
-        profile,
-        "employment_status",
-        how="inner",
-        hot=hot,
-        salt_columns=["application_id", "customer_id", "received_at"],
-    )
-    return joined.withColumn(
-        "status_label", F.coalesce(F.col("near_label"), F.col("employment_status"))
-    ).drop("near_label")
-
-
-def loan_decisions_normalized_status(tables: LoanTables) -> DataFrame:
-    profile = with_status_label(applicant_profile(tables), tables)
-    scored = score_profile(profile, WORST_HISTORY_POLICY, status_column="status_label")
-    decided = attach_history(decide(scored, WORST_HISTORY_POLICY), tables, WORST_HISTORY_POLICY)
-    return decided.select(
+    status = F.col("employment_status")
+    label = F.coalesce(near_label_expr(fold_status(status)), status)
+    labelled = tables.replace(income_employment=tables.income_employment.withColumn("status_label", label))
+    return decisions(labelled, WORST_HISTORY_POLICY, status_column="status_label").select(
         "application_id",
         "employment_status",
         "status_label",

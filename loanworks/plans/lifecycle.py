@@ -19,8 +19,9 @@ from loanworks.functions import rules
 from loanworks.functions.money import money_exact, money_round
 from loanworks.functions.timeparts import utc_month
 from loanworks.operators import validation
+from loanworks.operators.skew import hot_keys, skew_join
 from loanworks.operators.versions import current_applications, latest_credit_pull
-from loanworks.plans.decisions import decisions
+from loanworks.plans.decisions import applicant_hot_customers, decisions
 from loanworks.policy import APPROVED, WORST_HISTORY_POLICY
 from loanworks.sources.tables import LoanTables
 
@@ -58,6 +59,15 @@ def clean_application_decisions(tables: LoanTables) -> DataFrame:
         income_employment=tables.income_employment.distinct(),
         assets_liabilities=tables.assets_liabilities.distinct(),
     )
+    # Hot applicants are counted on the stored rows, which costs no version
+    # reduction. A customer has one latest pull, so none is hot there.
+    applicants = hot_keys(tables.loan_application, "customer_id")
+    cleaned = cleaned.with_hot_sets(
+        {
+            ("loan_application", "customer_id"): applicants,
+            ("credit_history", "customer_id"): applicants.where("false"),
+        }
+    )
     return decisions(cleaned, WORST_HISTORY_POLICY).select(
         "application_id",
         "customer_id",
@@ -75,12 +85,17 @@ def clean_application_decisions(tables: LoanTables) -> DataFrame:
 
 
 def amendment_decision_changes(tables: LoanTables) -> DataFrame:
-    """First and latest version of each amended application, decided and compared."""
+    """First and latest version of each amended application, decided and compared.
+
+    Only the applications with more than one version are decided.
+    """
     versions = tables.loan_application.groupBy("application_id", "received_at").agg(
         F.max("loan_amount").alias("loan_amount")
     )
+    amended = versions.groupBy("application_id").agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2")
+    rows = tables.loan_application.join(amended, "application_id", "left_semi")
     outcomes = (
-        decisions(tables, WORST_HISTORY_POLICY)
+        decisions(tables.replace(loan_application=rows), WORST_HISTORY_POLICY)
         .groupBy("application_id", "received_at")
         .agg(F.max(rules.outcome_rank("decision")).alias("_rank"))
     )
@@ -202,7 +217,8 @@ def unmatched_applications(tables: LoanTables) -> DataFrame:
     """Applications with no decision row, with the first reason that stops them.
 
     Every join here is against a distinct key set (one row per application or
-    customer), so no join multiplies rows.
+    customer), so no join multiplies rows. Customers with very many
+    applications are split.
     """
     all_apps = tables.loan_application.select("application_id").distinct()
     valid_versions = (
@@ -223,8 +239,8 @@ def unmatched_applications(tables: LoanTables) -> DataFrame:
     credit_customers = (
         validation.valid_credit_history(tables)
         .select("customer_id")
+        .where(F.col("customer_id").isNotNull())
         .distinct()
-        .withColumn("_credit", F.lit(True))
     )
     history_customers = (
         tables.loan_history.select("customer_id")
@@ -232,15 +248,20 @@ def unmatched_applications(tables: LoanTables) -> DataFrame:
         .distinct()
         .withColumn("_history", F.lit(True))
     )
-    flagged = valid_versions.join(credit_customers, "customer_id", "left").join(
-        history_customers, "customer_id", "left"
+    with_credit = skew_join(
+        credit_customers.join(history_customers, "customer_id", "left"),
+        valid_versions,
+        "customer_id",
+        hot=applicant_hot_customers(tables),
+        salt_columns=["application_id"],
     )
-    per_app = flagged.groupBy("application_id").agg(
-        F.max(F.coalesce(F.col("_credit"), F.lit(False))).alias("_credit"),
-        F.max(F.coalesce(F.col("_credit") & F.col("_history"), F.lit(False))).alias("_history"),
+    per_app = with_credit.groupBy("application_id").agg(
+        F.lit(True).alias("_credit"), F.max("_history").alias("_history")
     )
+    valid_ids = valid_versions.select("application_id").distinct().withColumn("_valid", F.lit(True))
     status = (
-        all_apps.join(per_app.withColumn("_valid", F.lit(True)), "application_id", "left")
+        all_apps.join(valid_ids, "application_id", "left")
+        .join(per_app, "application_id", "left")
         .join(income_ids, "application_id", "left")
         .join(asset_ids, "application_id", "left")
     )

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from loanworks.functions import rules
 from loanworks.operators.history import customer_repayment_profile
 from loanworks.operators.versions import latest_credit_pull
-from loanworks.plans.decisions import decisions
+from loanworks.operators.skew import skew_join
+from loanworks.plans.decisions import applicant_hot_customers, decisions
 from loanworks.policy import WORST_HISTORY_POLICY, Policy
 from loanworks.sources.tables import LoanTables
 
@@ -127,7 +128,14 @@ def calibration_set(tables: LoanTables, policy: Policy = WORST_HISTORY_POLICY) -
     """
     d = decisions(tables, policy)
     repayment = customer_repayment_profile(tables).select("customer_id", "delinquent_loans")
-    rows = d.join(repayment, "customer_id").select(
+    joined = skew_join(
+        repayment,
+        d,
+        "customer_id",
+        hot=applicant_hot_customers(tables),
+        salt_columns=["application_id", "received_at"],
+    )
+    rows = joined.select(
         "application_id",
         "customer_id",
         rules.scaled_credit_score("credit_score", 300.0, 850.0).alias("credit"),

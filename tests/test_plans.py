@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from comparison import multiset
+from loanworks.operators import skew
 from loanworks.plans import decisions as D
-from loanworks.plans import lifecycle, reports, underwrite
+from loanworks.plans import lifecycle, models, reports, underwrite
 from loanworks.sources.tables import load_tables
 
 
@@ -38,3 +42,15 @@ def test_per_loan_totals_do_not_build_the_per_loan_rows(spark, small_dir):
     tables = load_tables(spark, small_dir)
     text = plan_text(lifecycle.approved_totals_by_multiplicity(tables))
     assert "history_id" not in text
+
+
+def test_a_customer_with_a_third_of_the_applications_is_split_without_changing_results(spark, small_dir, monkeypatch):
+    tables = load_tables(spark, small_dir)
+    busy = tables.loan_history.join(tables.credit_history, "customer_id").agg(F.min("customer_id")).first()[0]
+    customer = F.when(F.col("application_id") % 3 == 0, F.lit(busy)).otherwise(F.col("customer_id"))
+    tables = tables.replace(loan_application=tables.loan_application.withColumn("customer_id", customer))
+    queries = (lifecycle.unmatched_applications, D.loan_decisions_normalized_status, models.calibration_set)
+    whole = [multiset(query(tables).collect()) for query in queries]
+    monkeypatch.setattr(skew, "ROWS_PER_BUCKET", 50)
+    split = [multiset(query(tables).collect()) for query in queries]
+    assert split == whole and all(whole)
