@@ -15,18 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from loanworks.operators import history, quality, validation, versions
 from loanworks.plans import (
     approx,
+    collateral,
     decisions,
     incremental,
     lifecycle,
     models,
     reports,
+    servicing,
     underwrite,
     whatif,
 )
 from loanworks.schemas import APPROVED_COLUMNS
 from loanworks.session import work_dir
 from loanworks.sources import sinks
-from loanworks.sources.tables import load_tables, table_sizes
+from loanworks.sources.tables import load_tables, read_table, table_path, table_sizes
 
 
 # Loading and validation -----------------------------------------------------
@@ -365,3 +367,32 @@ def daily_partitioned_decisions(spark: SparkSession, root: str) -> DataFrame:
         spark, load_tables(spark, root), work_dir(spark, "daily-decisions")
     )
 
+
+# Booked loans and their security --------------------------------------------
+
+def _ledger(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, table_path(root, "loan_ledger"), "loan_ledger")
+
+
+def _pledges(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, table_path(root, "collateral_pledge"), "collateral_pledge")
+
+
+def loan_repayment_status(spark: SparkSession, root: str) -> DataFrame:
+    return servicing.loan_repayment_status(_ledger(spark, root))
+
+
+def vintage_delinquency(spark: SparkSession, root: str) -> DataFrame:
+    return servicing.vintage_delinquency(load_tables(spark, root), _ledger(spark, root))
+
+
+def policy_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return servicing.policy_backtest(load_tables(spark, root), _ledger(spark, root))
+
+
+def loan_to_value_check(spark: SparkSession, root: str) -> DataFrame:
+    return collateral.loan_to_value_check(load_tables(spark, root), _pledges(spark, root))
+
+
+def connected_borrower_exposure(spark: SparkSession, root: str) -> DataFrame:
+    return collateral.connected_borrower_exposure(spark, load_tables(spark, root), _pledges(spark, root))

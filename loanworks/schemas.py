@@ -57,6 +57,26 @@ LOAN_HISTORY = T.StructType(
     ]
 )
 
+LOAN_LEDGER = T.StructType(
+    [
+        T.StructField("entry_id", T.LongType()),
+        T.StructField("application_id", T.LongType()),
+        T.StructField("entry_type", T.StringType()),
+        T.StructField("amount_cents", T.IntegerType()),
+        T.StructField("booked_at", T.TimestampType()),
+    ]
+)
+
+COLLATERAL_PLEDGE = T.StructType(
+    [
+        T.StructField("pledge_id", T.LongType()),
+        T.StructField("application_id", T.LongType()),
+        T.StructField("asset_id", T.LongType()),
+        T.StructField("appraised_value", T.DoubleType()),
+        T.StructField("appraised_at", T.TimestampType()),
+    ]
+)
+
 # Table name -> declared schema, in the order the job reads them.
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "loan_application": LOAN_APPLICATION,
@@ -66,6 +86,12 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "loan_history": LOAN_HISTORY,
 }
 
+# Tables about booked loans and their security, which underwriting itself does not read.
+SERVICING_SCHEMAS: dict[str, T.StructType] = {
+    "loan_ledger": LOAN_LEDGER,
+    "collateral_pledge": COLLATERAL_PLEDGE,
+}
+
 # Fields a row must carry to pass validation, per validated table.
 REQUIRED_FIELDS: dict[str, tuple[str, ...]] = {
     "loan_application": ("application_id", "customer_id", "loan_amount", "loan_term_months"),

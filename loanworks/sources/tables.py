@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanworks.schemas import TABLE_SCHEMAS
+from loanworks.schemas import SERVICING_SCHEMAS, TABLE_SCHEMAS
 
 
 class MissingColumnError(ValueError):
@@ -71,10 +71,11 @@ def read_table(
     spark: SparkSession, path: str, table_name: str, fmt: str = "parquet"
 ) -> DataFrame:
     """Reads one stored table and conforms it to its declared schema."""
-    if table_name not in TABLE_SCHEMAS:
-        raise KeyError(f"unknown table {table_name!r}; known: {', '.join(TABLE_SCHEMAS)}")
+    known = TABLE_SCHEMAS | SERVICING_SCHEMAS
+    if table_name not in known:
+        raise KeyError(f"unknown table {table_name!r}; known: {', '.join(known)}")
     raw = spark.read.format(fmt).load(path)
-    return conform(raw, TABLE_SCHEMAS[table_name], table_name)
+    return conform(raw, known[table_name], table_name)
 
 
 def table_path(root: str, table_name: str, fmt: str = "parquet") -> str:

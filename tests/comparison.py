@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("loan_application", "income_employment", "credit_history", "assets_liabilities", "loan_history")
+TABLES = ("loan_application", "income_employment", "credit_history", "assets_liabilities", "loan_history", "loan_ledger", "collateral_pledge")
 
 
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:

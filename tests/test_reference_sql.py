@@ -7,7 +7,7 @@ import pytest
 from comparison import assert_same_rows, duck_for
 from loanworks import jobs
 from loanworks.operators import reference_sql as ops_sql
-from loanworks.plans import decisions_sql
+from loanworks.plans import decisions_sql, servicing_sql
 from loanworks.plans import reference_sql as plans_sql
 
 CASES = [
@@ -71,6 +71,11 @@ CASES = [
     (jobs.unmatched_applications, plans_sql.UNMATCHED_APPLICATIONS_SQL),
     (jobs.daily_partitioned_decisions, plans_sql.DAILY_PARTITIONED_DECISIONS_SQL),
     (jobs.incremental_underwriting, plans_sql.INCREMENTAL_UNDERWRITING_SQL),
+    (jobs.loan_repayment_status, servicing_sql.LOAN_REPAYMENT_STATUS_SQL),
+    (jobs.vintage_delinquency, servicing_sql.VINTAGE_DELINQUENCY_SQL),
+    (jobs.policy_backtest, servicing_sql.POLICY_BACKTEST_SQL),
+    (jobs.loan_to_value_check, servicing_sql.LOAN_TO_VALUE_CHECK_SQL),
+    (jobs.connected_borrower_exposure, servicing_sql.CONNECTED_BORROWER_EXPOSURE_SQL),
 ]
 
 
