@@ -83,7 +83,7 @@ def find_personal_data(text: str) -> list[Span]:
             spans.append((kind, start, match.end()))
             ends[kind] = match.end()
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m.groups()):
+        if all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in m.groups()):
             spans.append(("ip", *m.span()))
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")

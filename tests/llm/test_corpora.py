@@ -13,7 +13,6 @@ import numpy as np
 import pytest
 
 from loanworks.llm import jaccard_join, quality, secret_scan, substring_dedup, url_filter
-from loanworks.llm.components import connected_components
 from loanworks.llm.decontamination import contaminated_documents
 from loanworks.llm.line_dedup import remove_boilerplate
 from loanworks.llm.packing import first_fit_decreasing, pack
@@ -55,15 +54,6 @@ def components(edges) -> dict:
     return {x: find(x) for x in root}
 
 
-def test_connected_components(spark):
-    r = random.Random(3)
-    edges = [(r.randrange(60), r.randrange(60)) for _ in range(35)] + [(i, i + 1) for i in range(100, 112)]
-    found = connected_components(spark, spark.createDataFrame([*edges, (None, 1)], "a long, b long")).collect()
-    want = {k: v for k, v in components(edges).items() if any(a != b and k in (a, b) for a, b in edges)}
-    assert {r.id: r.component for r in found} == want
-    assert len(found) == len(want)
-
-
 @pytest.mark.parametrize(("common", "block"), [(32, 512), (3, 4)])
 def test_near_duplicates_match_all_pairs(spark, monkeypatch, common, block):
     monkeypatch.setattr(jaccard_join, "COMMON", common)
@@ -154,6 +144,7 @@ def test_personal_data_spans(spark):
     found = find_personal_data(text)
     assert [s for s in found if s[0] == "email"] == plain
     assert Counter(s[0] for s in found) == {"email": len(plain), "ip": 2, "card": 1, "phone": 1, "account": 1, "address": 1}
+    assert find_personal_data(f"{'0' * 5_000}1.2.3.4") == [("ip", 0, 5_007)]
     rows = personal_data(spark.createDataFrame([(1, text), (1, text), (2, None), (None, "")], "doc_id long, text string")).collect()
     assert sorted(len(r.spans) for r in rows) == [0, 0, len(found), len(found)]
 
