@@ -17,6 +17,7 @@ from loanworks.plans import (
     approx,
     collateral,
     decisions,
+    default_model,
     incremental,
     lifecycle,
     models,
@@ -396,3 +397,9 @@ def loan_to_value_check(spark: SparkSession, root: str) -> DataFrame:
 
 def connected_borrower_exposure(spark: SparkSession, root: str) -> DataFrame:
     return collateral.connected_borrower_exposure(spark, load_tables(spark, root), _pledges(spark, root))
+
+
+def default_probability_model(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Saves the fitted model in ``folder``; returns the scored later loans."""
+    folder = folder or work_dir(spark, "default-model")
+    return default_model.default_probability_model(load_tables(spark, root), _ledger(spark, root), folder)

@@ -8,6 +8,8 @@ is repeatable and all rows of one customer fall on the same side.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -82,7 +84,7 @@ def delinquency_training_set(tables: LoanTables) -> DataFrame:
     ).fillna(0.0, subset=["score_thin_file", "score_error"])
 
 
-def _pipeline(features: tuple[str, ...], **lr_params) -> Pipeline:
+def logistic_pipeline(features: Sequence[str], **lr_params) -> Pipeline:
     assembler = VectorAssembler(inputCols=list(features), outputCol="_raw_features")
     scaler = StandardScaler(inputCol="_raw_features", outputCol="features", withMean=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, **lr_params)
@@ -97,7 +99,7 @@ def delinquency_risk_model(tables: LoanTables) -> DataFrame:
     delinquent (observed), delinquency_probability.
     """
     data = delinquency_training_set(tables).withColumn("holdout", holdout_flag("customer_id"))
-    model = _pipeline(DELINQUENCY_FEATURES).fit(data.where(~F.col("holdout")))
+    model = logistic_pipeline(DELINQUENCY_FEATURES).fit(data.where(~F.col("holdout")))
     scored = model.transform(data)
     return scored.select(
         "customer_id",

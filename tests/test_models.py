@@ -6,8 +6,10 @@ import datetime as dt
 import math
 import random
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from loanworks import jobs
 from loanworks.plans import models
 from loanworks.schemas import TABLE_SCHEMAS
 from loanworks.sources.tables import LoanTables, load_tables
@@ -82,3 +84,12 @@ def test_calibration_puts_weight_on_the_factor_that_predicts_repayment(spark):
     assert max(fitted, key=fitted.get) == "assets"
     assert fitted["assets"] > 0.5
     assert out["assets"]["holdout_auc"] > 0.8
+
+
+def test_default_chances_rank_later_loans(spark, data_dir, tmp_path):
+    scored = jobs.default_probability_model(spark, f"{data_dir}/sf0.01", str(tmp_path / "model")).collect()
+    assert len(scored) >= 200
+    assert all(0 <= r.default_probability <= 1 for r in scored)
+    bad, good = ([r.default_probability for r in scored if r.defaulted is outcome] for outcome in (True, False))
+    assert sum((b > g) + (b == g) / 2 for b in bad for g in good) / (len(bad) * len(good)) >= 0.6
+    assert PipelineModel.load(str(tmp_path / "model")).stages

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from loanworks.operators.components import connected_components
 from loanworks.plans.collateral import asset_values
@@ -47,3 +48,16 @@ def test_chains_of_links_form_one_component(spark):
     links = [(5, 4), (4, 3), (3, 2), (2, 1), (8, 9), (9, 9), (7, 7), (None, 1)]
     found = connected_components(spark, spark.createDataFrame(links, "a long, b long")).collect()
     assert sorted(map(tuple, found)) == [(1, 1), (2, 1), (3, 1), (4, 1), (5, 1), (8, 8), (9, 8)]
+
+
+def test_random_links_give_the_smallest_reachable_node(spark):
+    r = random.Random(3)
+    links = [(r.randrange(60), r.randrange(60)) for _ in range(35)] + [(i, i + 1) for i in range(100, 112)]
+    want = {x: x for a, b in links if a != b for x in (a, b)}
+    for _ in want:
+        for a, b in links:
+            if a != b:
+                want[a] = want[b] = min(want[a], want[b])
+    found = connected_components(spark, spark.createDataFrame(links, "a long, b long")).collect()
+    assert len(found) == len(want)
+    assert dict(map(tuple, found)) == want
