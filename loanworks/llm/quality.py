@@ -25,6 +25,7 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 SAMPLE = 5_000  # labelled documents that the forest and its threshold are fitted on
 MAX_LOST = 0.002  # share of good labelled documents that the threshold may reject
 TREES, TREE_ROWS, DEPTH = 100, 256, 12
+LEAST_SHARE = 1e-4  # shares far below this count as none
 
 
 class Forest(NamedTuple):
@@ -84,13 +85,15 @@ def text_counts(texts: pa.Array) -> np.ndarray:
 
 
 def features(counts: np.ndarray) -> np.ndarray:
-    """Shares and rates from COUNTS, which do not depend on a text's length."""
+    """Shares and rates from COUNTS, which do not depend on a text's length.
+
+    Shares are on a log scale: documents full of symbols would otherwise stretch
+    the range so far that a tree hardly ever splits between few symbols and none.
+    """
     words, chars, symbols, dup_lines, repeated, upper, digits, marks, lines = counts.T.astype(np.float64)
     n, c = np.maximum(words, 1), np.maximum(chars, 1)
-    return np.stack(
-        [chars / n, symbols / n, dup_lines / np.maximum(lines, 1), repeated / n, upper / c, digits / c, marks / n, np.log1p(n / np.maximum(lines, 1))],
-        axis=1,
-    )
+    shares = np.stack([symbols / n, dup_lines / np.maximum(lines, 1), repeated / n, upper / c, digits / c, marks / n], axis=1)
+    return np.column_stack([chars / n, np.log(shares + LEAST_SHARE), np.log1p(n / np.maximum(lines, 1))])
 
 
 def base_failed(counts: np.ndarray) -> np.ndarray:

@@ -177,6 +177,21 @@ def test_quality_forest_rejects_held_out_junk(spark):
     assert quality.fit_quality(docs, labels.where("false")) is None
 
 
+def test_quality_forest_rejects_mild_junk_next_to_extreme_junk():
+    # Counts are drawn at random: 1,000 good texts without symbols, then 60 with three to a word and 60 with two to five words.
+    r = np.random.default_rng(1)
+    words = r.integers(100, 1_000, 1_120)
+    chars, lines = (words * r.normal(5, 0.3, 1_120)).astype(int), 1 + words // r.integers(10, 60, 1_120)
+    repeated_lines, repeated_words, digits = (r.binomial(n, p * r.beta(0.3, 6, 1_120)) for n, p in ((lines, 1), (words, 0.9), (chars, 0.3)))
+    upper, marks = r.binomial(chars, r.uniform(0.003, 0.023, 1_120)), r.binomial(words, r.uniform(0.06, 0.24, 1_120))
+    symbols = (words * np.repeat([0, 3, 0.4], [1_000, 60, 60])).astype(int)
+    counts = np.stack([words, chars, symbols, repeated_lines, repeated_words, upper, digits, marks, lines], axis=1)
+    forest = quality.fit(counts[::2], np.repeat([1, 0], [500, 60]))
+    kept = quality.path_lengths(forest, quality.features(counts[1::2])) >= forest.threshold
+    assert kept[:500].mean() > 0.98
+    assert not kept[500:].any()
+
+
 def test_packing_is_complete_and_tight(spark):
     lengths = np.random.default_rng(1).integers(1, 101, 500)
     bins, offsets = first_fit_decreasing(lengths, 100)
