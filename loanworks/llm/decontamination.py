@@ -4,16 +4,18 @@ Texts become templates: a number, a capitalised word or a unit is replaced by
 a placeholder for its type. Windows of template words are hashed and joined
 with those of the benchmark. A re-parameterised item matches its template, and
 what fills its slots must then be consistent: one value of the item always
-stands for one value in the document.
+stands for one value in the document. Added or missing words shift what follows
+them, so the parts of an item that lie close together in a document count together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW = 8
 STRIDE = 4  # an item's windows at every place meet the document's at every fourth
+LONG_RUN = 13  # so many words of an item in a row are a leak, however long the item is
 LITERALS = 4  # ordinary words that a benchmark window needs to say anything
 BROADCAST_WINDOWS = 1_000_000  # 16 MB of hashes; more benchmark windows are joined by a shuffle
 UNITS = "mm cm m km mg g kg ml l s min h days weeks months years percent dollars euros miles feet inches pounds"
@@ -36,9 +38,49 @@ def _window_hash(words: Column, at: Column) -> Column:
     return F.xxhash64(F.slice(words, at + 1, WINDOW))
 
 
+def _values(words: Column, raw: Column) -> Column:
+    """Each original word, followed by up to two on either side that continue it, as in "Mary Ann"."""
+
+    def value(word: Column, i: Column) -> Column:
+        found = [F.get(raw, i)]
+        for step in (-1, 1):
+            once, twice = F.get(words, i + step) == word, F.get(words, i + 2 * step) == word
+            found += [F.when(once, F.get(raw, i + step)), F.when(once & twice, F.get(raw, i + 2 * step))]
+        return F.array_compact(F.array(*found))
+
+    return F.transform(words, value)
+
+
+def _consistent(slots: Column) -> Column:
+    """Whether each value of the item always stands for the same value, or for parts of the same longer one."""
+
+    def clash(a: Column, b: Column) -> Column:
+        same = F.array_contains(a["doc"], b["doc"][0]) & F.array_contains(b["doc"], a["doc"][0])
+        return (a["item"] == b["item"]) & ~same
+
+    return ~F.exists(slots, lambda a: F.exists(slots, lambda b: clash(a, b)))
+
+
+def _longest_run(places: Column) -> Column:
+    """Most words in a row that windows at these places cover."""
+    start = F.struct(F.lit(0).alias("first"), F.lit(-WINDOW - 1).alias("last"), F.lit(0).alias("most"))
+
+    def extend(run: Column, at: Column) -> Column:
+        first = F.when(at - run["last"] <= WINDOW, run["first"]).otherwise(at)
+        return F.struct(first.alias("first"), at.alias("last"), F.greatest(run["most"], at + WINDOW - first).alias("most"))
+
+    return F.aggregate(F.array_sort(places), start, extend, lambda run: run["most"])
+
+
+def _covered(places: Column) -> Column:
+    """How many words windows at these places cover."""
+    return F.size(F.array_distinct(F.flatten(F.transform(places, lambda at: F.sequence(at, at + WINDOW - 1)))))
+
+
 def _windows(docs: DataFrame, *keys: str) -> DataFrame:
     """Every window of each text with its place, its hash and its original words."""
     words = docs.select(*keys, raw_words(F.col("text")).alias("raw"), raw_words(template(F.col("text"))).alias("words"))
+    words = words.select(*keys, "words", _values(F.col("words"), F.col("raw")).alias("raw"))
     each = F.transform(
         F.sequence(F.lit(0), F.size("words") - WINDOW),
         lambda i: F.struct(
@@ -52,12 +94,14 @@ def _windows(docs: DataFrame, *keys: str) -> DataFrame:
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> DataFrame:
-    """Documents that hold at least ``share`` of a benchmark item's windows in one place.
+    """Documents that hold at least ``share`` of a benchmark item close together, or LONG_RUN of its words in a row.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``; other columns are ignored. Returns one row per document and item:
     ``doc_id``, ``item_id``, ``matched`` and ``windows``, the number of the
-    item's windows found and had.
+    item's windows found and had. The share is that of the windows or that of the
+    words in them: a word added to a short item breaks most of its windows. Parts of an item are close together if they are
+    shifted against each other by no more words than the item has.
 
     An item is found if a passage of ``WINDOW + STRIDE - 1`` words or more of it
     stands in the document. Items shorter than ``WINDOW`` words, null texts and
@@ -81,15 +125,24 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, share: float =
     matches = found.join(small(known), "hash").select("doc_id", "item_id", place.alias("place"), "at", "words", "raw", "doc_raw")
     slots = F.transform(
         F.filter(F.arrays_zip("words", "raw", "doc_raw"), lambda s: s["words"].startswith("<")),
-        lambda s: F.struct(s["raw"].alias("item"), s["doc_raw"].alias("doc")),
+        lambda s: F.struct(s["raw"][0].alias("item"), s["doc_raw"].alias("doc")),
+    )
+    aligned = matches.select("doc_id", "item_id", "place", "at", slots.alias("slots")).groupBy("doc_id", "item_id", "place").agg(
+        F.collect_set("at").alias("found"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")
     )
-    filled = matches.select("doc_id", "item_id", "place", "at", slots.alias("slots")).groupBy("doc_id", "item_id", "place").agg(
-        F.countDistinct("at").alias("matched"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")
+    aligned = aligned.where(_consistent(F.col("slots"))).select("doc_id", "item_id", "place", "found", _longest_run(F.col("found")).alias("run"))
+
+    totals = known.groupBy("item_id").agg(F.countDistinct("at").alias("windows"), (F.max("at") + WINDOW).alias("length"), _covered(F.collect_set("at")).alias("words"))
+    in_order = Window.partitionBy("doc_id", "item_id").orderBy("place")
+    apart = F.col("place") - F.lag("place").over(in_order) > F.col("length")
+    passages = aligned.join(small(totals), "item_id").withColumn("apart", F.coalesce(apart.cast("int"), F.lit(0)))
+    found = F.array_distinct(F.flatten(F.collect_list("found")))
+    passages = passages.withColumn("passage", F.sum("apart").over(in_order)).groupBy("doc_id", "item_id", "windows", "words", "passage").agg(
+        F.size(found).cast("long").alias("matched"), _covered(found).alias("covered"), F.max("run").alias("run")
     )
-    consistent = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: s["item"])))
-    totals = known.groupBy("item_id").agg(F.countDistinct("at").alias("windows"))
+    enough = (F.col("matched") >= share * F.col("windows")) | (F.col("covered") >= share * F.col("words"))
     return (
-        filled.where(consistent).groupBy("doc_id", "item_id").agg(F.max("matched").alias("matched"))
-        .join(small(totals), "item_id").where(F.col("matched") >= share * F.col("windows"))
+        passages.where(enough | (F.col("run") >= LONG_RUN))
+        .groupBy("doc_id", "item_id", "windows").agg(F.max("matched").alias("matched"))
         .select("doc_id", "item_id", "matched", "windows")
     )

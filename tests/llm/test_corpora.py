@@ -120,6 +120,28 @@ def test_benchmark_items_are_found_with_other_values(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 7), (2, 7)]
 
 
+def leaks(spark, docs: list[str], items: list[str]) -> list[tuple]:
+    """Places of documents and of the items found in them; words that no item has surround each document."""
+    around = " ".join(f"filler{i}" for i in range(25))
+    docs = [(i, f"{around} {text} {around}") for i, text in enumerate(docs)]
+    found = contaminated_documents(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    return sorted((r.doc_id, r.item_id) for r in found.collect())
+
+
+def test_benchmark_items_are_found_with_added_words_and_in_part(spark):
+    item = "when Anna walks for hours and then rests for a while how far does Anna walk in the end"
+    long = " ".join(f"w{i}" for i in range(80))
+    words = long.split()
+    docs = [
+        item.replace("Anna", "Mary Ann"),
+        item.replace("Anna", "Otto Meier", 1).replace("Anna", "Emil Meier"),
+        " ".join([*words[:40], "extra", *words[40:]]),
+        " ".join(words[30:55]),
+        " ".join(words[30:40]),
+    ]
+    assert leaks(spark, docs, [item, long]) == [(0, 0), (2, 1), (3, 1)]
+
+
 def test_url_verdicts(spark):
     rules = [url_filter.Rule("block", "example.com", "/en/"), url_filter.Rule("allow", "www.example.com", "/en/"), url_filter.Rule("allow", "com", "/")]
     urls = {
