@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW = 8
-STRIDE = 4  # an item's windows at every place meet the document's at every fourth
 LONG_RUN = 13  # so many words of an item in a row are a leak, however long the item is
 LITERALS = 4  # ordinary words that a benchmark window needs to say anything
 BROADCAST_WINDOWS = 1_000_000  # 16 MB of hashes; more benchmark windows are joined by a shuffle
@@ -23,8 +22,7 @@ UNITS = "mm cm m km mg g kg ml l s min h days weeks months years percent dollars
 
 def raw_words(text: Column) -> Column:
     """Words between spaces, tabs and line ends; none for a null text."""
-    spaced = F.translate(F.coalesce(text, F.lit("")), "\t\n\u000b\u000c\r", "     ")
-    return F.array_remove(F.split(spaced, " "), "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[ \t\n\x0b\f\r]+"), "")
 
 
 def template(text: Column) -> Column:
@@ -34,8 +32,10 @@ def template(text: Column) -> Column:
     return F.regexp_replace(text, rf"(?<!\S)(?:{UNITS.replace(' ', '|')})(?!\S)", "<unit>")
 
 
-def _window_hash(words: Column, at: Column) -> Column:
-    return F.xxhash64(F.slice(words, at + 1, WINDOW))
+def _hashes(words: Column, width: Column) -> Column:
+    """Hash of every ``width`` words in a row."""
+    each = F.transform(words, lambda _, i: F.xxhash64(F.slice(words, i + 1, width)))
+    return F.slice(each, 1, F.greatest(F.size(words) - width + 1, F.lit(0)))
 
 
 def _values(words: Column, raw: Column) -> Column:
@@ -77,20 +77,40 @@ def _covered(places: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(F.transform(places, lambda at: F.sequence(at, at + WINDOW - 1)))))
 
 
-def _windows(docs: DataFrame, *keys: str) -> DataFrame:
-    """Every window of each text with its place, its hash and its original words."""
-    words = docs.select(*keys, raw_words(F.col("text")).alias("raw"), raw_words(template(F.col("text"))).alias("words"))
-    words = words.select(*keys, "words", _values(F.col("words"), F.col("raw")).alias("raw"))
-    each = F.transform(
-        F.sequence(F.lit(0), F.size("words") - WINDOW),
-        lambda i: F.struct(
-            i.alias("at"),
-            _window_hash(F.col("words"), i).alias("hash"),
-            F.slice("words", i + 1, WINDOW).alias("words"),
-            F.slice("raw", i + 1, WINDOW).alias("raw"),
-        ),
-    )
-    return words.where(F.size("words") >= WINDOW).select(*keys, F.inline(each))
+def _texts(table: DataFrame, key: str) -> DataFrame:
+    """The words of each text as they are (``plain``) and as a template (``words``)."""
+    return table.select(key, raw_words(F.col("text")).alias("plain"), raw_words(template(F.col("text"))).alias("words"))
+
+
+def _windows(texts: DataFrame, key: str, kinds: list[tuple[Column, bool]]) -> DataFrame:
+    """Every window of each text with its place, its hash and its original words, for each width and for plain words or templates."""
+    texts = texts.select("*", _values(F.col("words"), F.col("plain")).alias("raw"))
+
+    def windows(width: Column, plain: bool) -> Column:
+        words = F.col("plain" if plain else "words")
+        return F.transform(
+            _hashes(words, width),
+            lambda hashed, i: F.struct(
+                i.alias("at"),
+                hashed.alias("hash"),
+                F.slice(words, i + 1, width).alias("words"),
+                F.slice("raw", i + 1, width).alias("raw"),
+                width.alias("width"),
+                F.lit(plain).alias("plain"),
+            ),
+        )
+
+    return texts.select(key, F.inline(F.concat(*(windows(*kind) for kind in kinds))))
+
+
+def _item_windows(items: DataFrame) -> DataFrame:
+    """Windows that tell an item: templates with enough ordinary words, or plain words if it has none of these."""
+    width = F.least(F.size("words"), F.lit(WINDOW))
+    windows = _windows(_texts(items, "item_id"), "item_id", [(width, False), (width, True)])
+    literals = F.size(F.filter("words", lambda w: ~w.startswith("<")))
+    windows = windows.withColumn("telling", ~F.col("plain") & (literals >= LITERALS))
+    windows = windows.withColumn("any_telling", F.max("telling").over(Window.partitionBy("item_id")))
+    return windows.where("telling or (plain and not any_telling)").drop("telling", "any_telling")
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> DataFrame:
@@ -103,24 +123,25 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, share: float =
     words in them: a word added to a short item breaks most of its windows. Parts of an item are close together if they are
     shifted against each other by no more words than the item has.
 
-    An item is found if a passage of ``WINDOW + STRIDE - 1`` words or more of it
-    stands in the document. Items shorter than ``WINDOW`` words, null texts and
+    Items shorter than WINDOW words are one window of their own length. Items with
+    fewer than LITERALS ordinary words in every window are found only with their own
+    values; one of a word or two is found wherever these stand. Items without words, null texts and
     null ids match nothing. Rows that share an id count as one. Empty tables
     give no rows.
     """
     docs = docs.select(F.col("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
     items = benchmark.select("item_id", F.col("text").cast("string").alias("text")).where("item_id is not null").distinct()
-    literals = F.size(F.filter("words", lambda w: ~w.startswith("<")))
-    known = _windows(items, "item_id").where(literals >= LITERALS)
-    n = known.count()
-    small = F.broadcast if n <= BROADCAST_WINDOWS else lambda table: table
+    known = _item_windows(items)
+    sizes = known.groupBy("width", "plain").count().collect()
+    small = F.broadcast if sum(r["count"] for r in sizes) <= BROADCAST_WINDOWS else lambda table: table
+    kinds = [(F.lit(r["width"]), r["plain"]) for r in sizes] or [(F.lit(WINDOW), False)]
 
-    words = docs.select("doc_id", raw_words(template(F.col("text"))).alias("words")).where(F.size("words") >= WINDOW)
-    sampled = F.transform(F.sequence(F.lit(0), F.size("words") - WINDOW, F.lit(STRIDE)), lambda i: _window_hash(F.col("words"), i))
-    hits = words.select("doc_id", F.explode(sampled).alias("hash")).join(small(known.select("hash").distinct()), "hash", "left_semi")
+    hashes = F.concat(*(_hashes(F.col("plain" if plain else "words"), width) for width, plain in kinds))
+    hits = _texts(docs, "doc_id").select("doc_id", F.explode(hashes).alias("hash")).join(small(known.select("hash").distinct()), "hash", "left_semi")
     suspects = hits.select("doc_id").distinct()
 
-    found = _windows(docs.join(suspects, "doc_id", "left_semi"), "doc_id").select("doc_id", "hash", F.col("at").alias("doc_at"), F.col("raw").alias("doc_raw"))
+    found = _windows(_texts(docs.join(suspects, "doc_id", "left_semi"), "doc_id"), "doc_id", kinds)
+    found = found.select("doc_id", "hash", F.col("at").alias("doc_at"), F.col("raw").alias("doc_raw"))
     place = F.col("doc_at") - F.col("at")
     matches = found.join(small(known), "hash").select("doc_id", "item_id", place.alias("place"), "at", "words", "raw", "doc_raw")
     slots = F.transform(

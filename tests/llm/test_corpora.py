@@ -142,6 +142,12 @@ def test_benchmark_items_are_found_with_added_words_and_in_part(spark):
     assert leaks(spark, docs, [item, long]) == [(0, 0), (2, 1), (3, 1)]
 
 
+def test_short_benchmark_items_are_found_at_every_place(spark):
+    items = ["nine plain words that stand here in a row", "only five words in all", "Who wrote Hamlet?"]
+    docs = [f"{'more ' * k}{item}" for item in items for k in range(4)]
+    assert leaks(spark, [*docs, "Who wrote Faust?"], items) == [(i, i // 4) for i in range(12)]
+
+
 def test_url_verdicts(spark):
     rules = [url_filter.Rule("block", "example.com", "/en/"), url_filter.Rule("allow", "www.example.com", "/en/"), url_filter.Rule("allow", "com", "/")]
     urls = {
