@@ -17,6 +17,7 @@ WINDOW = 8
 LONG_RUN = 13  # so many words of an item in a row are a leak, however long the item is
 LITERALS = 4  # ordinary words that a benchmark window needs to say anything
 BROADCAST_WINDOWS = 1_000_000  # 16 MB of hashes; more benchmark windows are joined by a shuffle
+MARKS = r"[^\p{L}\p{N}\s]*"  # punctuation and currency signs, which do not belong to a value
 UNITS = "mm cm m km mg g kg ml l s min h days weeks months years percent dollars euros miles feet inches pounds"
 
 
@@ -27,9 +28,9 @@ def raw_words(text: Column) -> Column:
 
 def template(text: Column) -> Column:
     """The text with a placeholder in place of each number, capitalised word and unit, word for word."""
-    text = F.regexp_replace(text, r"(?<!\S)[0-9]\S*", "<number>")
-    text = F.regexp_replace(text, r"(?<!\S)\p{Lu}\S*", "<name>")
-    return F.regexp_replace(text, rf"(?<!\S)(?:{UNITS.replace(' ', '|')})(?!\S)", "<unit>")
+    text = F.regexp_replace(text, rf"(?<!\S){MARKS}[0-9]\S*", "<number>")
+    text = F.regexp_replace(text, rf"(?<!\S){MARKS}\p{{Lu}}\S*", "<name>")
+    return F.regexp_replace(text, rf"(?<!\S){MARKS}(?:{UNITS.replace(' ', '|')}){MARKS}(?!\S)", "<unit>")
 
 
 def _hashes(words: Column, width: Column) -> Column:
@@ -84,7 +85,8 @@ def _texts(table: DataFrame, key: str) -> DataFrame:
 
 def _windows(texts: DataFrame, key: str, kinds: list[tuple[Column, bool]]) -> DataFrame:
     """Every window of each text with its place, its hash and its original words, for each width and for plain words or templates."""
-    texts = texts.select("*", _values(F.col("words"), F.col("plain")).alias("raw"))
+    bare = F.transform("plain", lambda w: F.regexp_replace(w, f"^{MARKS}|{MARKS}$", ""))
+    texts = texts.select("*", bare.alias("bare")).select("*", _values(F.col("words"), F.col("bare")).alias("raw"))
 
     def windows(width: Column, plain: bool) -> Column:
         words = F.col("plain" if plain else "words")

@@ -148,6 +148,12 @@ def test_short_benchmark_items_are_found_at_every_place(spark):
     assert leaks(spark, [*docs, "Who wrote Faust?"], items) == [(i, i // 4) for i in range(12)]
 
 
+def test_benchmark_values_may_stand_next_to_punctuation(spark):
+    item = 'a shop sells one bag for $40 and one hat for $15 (3 left) so what does "Anna" pay for both if she gives back $5 after 2 km. of walking'
+    changed = item.replace("$40", "$62").replace("$15", "€18,").replace("(3", "(7").replace('"Anna"', "Otto,").replace("$5", "$9").replace("km.", "miles")
+    assert leaks(spark, [changed], [item]) == [(0, 0)]
+
+
 def test_url_verdicts(spark):
     rules = [url_filter.Rule("block", "example.com", "/en/"), url_filter.Rule("allow", "www.example.com", "/en/"), url_filter.Rule("allow", "com", "/")]
     urls = {
