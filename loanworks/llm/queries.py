@@ -19,6 +19,8 @@ from loanworks.llm.secret_scan import labelled_strings, secrets
 from loanworks.llm.spans import of_kinds, written
 from loanworks.llm.substring_dedup import remove_repeated_passages
 from loanworks.llm.url_filter import Rule, judge_urls, page_outcomes
+from loanworks.llm.web_archive import read_archives, write_archives
+from loanworks.session import work_dir
 
 URL_RULES = (
     Rule("allow", "com", "/"),
@@ -89,3 +91,9 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens, with the tokenizer file in TOKENIZER_DIR."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack(spark, _table(spark, folder, "documents"), tokenizer)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as a web archive holds it: written to packages, and read back by place."""
+    packages = write_archives(spark, _table(spark, folder, "pages"), work_dir(spark, "archives"))
+    return read_archives(spark, packages, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
