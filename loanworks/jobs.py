@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanworks.operators import history, quality, validation, versions
 from loanworks.plans import (
+    applicant_history,
     approx,
     collateral,
     decisions,
@@ -399,6 +400,10 @@ def connected_borrower_exposure(spark: SparkSession, root: str) -> DataFrame:
     return collateral.connected_borrower_exposure(spark, load_tables(spark, root), _pledges(spark, root))
 
 
+def application_history_features(spark: SparkSession, root: str) -> DataFrame:
+    return applicant_history.application_history_features(load_tables(spark, root), _ledger(spark, root))
+
+
 def default_probability_model(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Saves the fitted model in ``folder``; returns the scored later loans."""
     folder = folder or work_dir(spark, "default-model")

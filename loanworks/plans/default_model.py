@@ -1,8 +1,9 @@
 """An applicant's chance of default, learned from how booked loans were repaid.
 
 Loans submitted before a cut-off date train the model, later ones prove it. All
-features are known when an application is decided; the ledger gives nothing but
-the outcome.
+features are known when an application is decided: bureau pulls, past loans and
+applications count only if they are older than the application. The ledger gives
+nothing but the outcome.
 """
 
 from __future__ import annotations
@@ -13,9 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanworks.operators.history import customer_repayment_profile
-from loanworks.operators.skew import skew_join
-from loanworks.operators.versions import current_applications, latest_credit_pull
+from loanworks.operators.versions import current_applications
+from loanworks.plans.applicant_history import on_record
 from loanworks.plans.models import logistic_pipeline
 from loanworks.plans.servicing import SERIOUS_DAYS, settled_loans
 from loanworks.session import work_dir
@@ -24,7 +24,8 @@ from loanworks.sources.tables import LoanTables
 LEARN_BEFORE = dt.datetime(2025, 9, 1, tzinfo=dt.timezone.utc)
 STATUSES = ("fulltime", "parttime", "selfemployed", "unemployed", "retired", "contractor")
 AMOUNTS = ("loan_amount", "annual_income", "monthly_expenses", "savings_balance", "total_existing_debt")
-FIGURES = ("loan_term_months", "years_employed", "asset_risk_score", "score", "bankruptcies", "late_payments_count", "worst_days_late")
+FIGURES = ("loan_term_months", "years_employed", "asset_risk_score", "score", "bankruptcies", "late_payments_count")
+COUNTS = ("past_loans", "delinquent_loans", "earlier_applications")
 RATIOS = ("debt_to_income", "expenses_to_income", "loan_to_income")
 MAX_RATIO = 10.0
 
@@ -36,7 +37,7 @@ def _finite(column: str) -> Column:
 
 
 def application_figures(tables: LoanTables, applications: DataFrame) -> DataFrame:
-    """What is known about each application: its own figures, and those of its customer.
+    """What is known about each application when it is submitted: its own figures, and those of its customer.
 
     ``applications`` has one row per application, as ``current_applications``
     gives them. Restated details are averaged. Applications without details or
@@ -49,12 +50,7 @@ def application_figures(tables: LoanTables, applications: DataFrame) -> DataFram
     assets = tables.assets_liabilities.groupBy("application_id").agg(
         *[F.avg(_finite(c)).alias(c) for c in ("monthly_expenses", "savings_balance", "asset_risk_score")]
     )
-    own = applications.join(income, "application_id", "left").join(assets, "application_id", "left")
-    bureau = latest_credit_pull(tables).drop("reported_at", "pull_count")
-    history = customer_repayment_profile(tables).select("customer_id", F.col("worst_days_past_due").alias("worst_days_late"))
-    customers = own.where("customer_id is not null").select("customer_id").distinct()
-    customers = customers.join(bureau, "customer_id", "left").join(history, "customer_id", "left")
-    return skew_join(customers, own, "customer_id").unionByName(own.where("customer_id is null"), allowMissingColumns=True)
+    return on_record(tables, applications.join(income, "application_id", "left").join(assets, "application_id", "left"))
 
 
 def with_features(figures: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -71,6 +67,7 @@ def with_features(figures: DataFrame) -> tuple[DataFrame, list[str]]:
     usual = {"score": 650.0, "asset_risk_score": 50.0, "loan_term_months": 60.0, "years_employed": 5.0}
     features = {f"f_{c}": F.log1p(F.greatest(F.coalesce(c, F.lit(0.0)), F.lit(0.0))) for c in AMOUNTS}
     features |= {f"f_{c}": F.coalesce(F.col(c).cast("double"), F.lit(usual.get(c, 0.0))) for c in (*FIGURES, *RATIOS)}
+    features |= {f"f_{c}": F.log1p(F.col(c).cast("double")) for c in COUNTS}
     features |= {f"no_{c}": F.col(c).isNull().cast("double") for c in (*AMOUNTS, *FIGURES)}
     features |= {f"is_{s}": F.coalesce(F.col("status").startswith(s), F.lit(False)).cast("double") for s in STATUSES}
     return d.withColumns(features), list(features)

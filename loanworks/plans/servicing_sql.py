@@ -51,6 +51,11 @@ loans AS (
 
 LOAN_REPAYMENT_STATUS_SQL = f"WITH {REPAYMENT_CTES} SELECT * EXCLUDE (serious_since) FROM loans"
 
+DELINQUENCY_ALERTS_SQL = f"""
+WITH {REPAYMENT_CTES}
+SELECT application_id, serious_since, (due - paid)::BIGINT FROM loans JOIN lateness USING (application_id) WHERE day = serious_since
+"""
+
 VINTAGE_DELINQUENCY_SQL = f"""
 WITH {REPAYMENT_CTES}, {CURRENT_CTE},
 vintages AS (
@@ -131,3 +136,30 @@ secured AS (
 SELECT customer_id, group_id, customers, applications, amount, coalesce(value, 0)
 FROM members JOIN lent USING (group_id) LEFT JOIN secured USING (group_id)
 """
+
+APPLICATION_HISTORY_FEATURES_SQL = f"""
+WITH {REPAYMENT_CTES}, {CURRENT_CTE},
+pulls AS (SELECT DISTINCT ON (customer_id, reported_at) * FROM credit_history),
+past AS (SELECT DISTINCT ON (history_id) * FROM loan_history),
+past_counts AS (
+    SELECT application_id, count(*) AS past_loans, count_if(days_past_due_max > 60) AS delinquent_loans
+    FROM current_apps a JOIN past p ON p.customer_id = a.customer_id AND p.reported_at < a.submitted_at GROUP BY ALL
+),
+earlier AS (
+    SELECT DISTINCT a.application_id, a.submitted_at::DATE - 1 AS day, o.application_id AS other
+    FROM current_apps a JOIN loan_application o
+      ON o.customer_id = a.customer_id AND o.received_at < a.submitted_at AND o.application_id != a.application_id
+),
+first_due AS (SELECT application_id, min(day) AS first_due FROM entries WHERE entry_type = 'DUE' GROUP BY ALL),
+behind AS (
+    SELECT e.application_id, count(*) AS earlier_applications, coalesce(sum(greatest(t.due - t.paid, 0)) FILTER (WHERE first_due <= e.day), 0) AS arrears
+    FROM earlier e LEFT JOIN totals t ON t.application_id = e.other AND t.day = e.day LEFT JOIN first_due f ON f.application_id = e.other
+    GROUP BY ALL
+)
+SELECT a.application_id, a.customer_id, a.submitted_at, credit_score, total_existing_debt, bankruptcies, late_payments_count, reported_at,
+       coalesce(past_loans, 0), coalesce(delinquent_loans, 0), coalesce(earlier_applications, 0), coalesce(arrears, 0)::BIGINT
+FROM current_apps a
+ASOF LEFT JOIN pulls p ON p.customer_id = a.customer_id AND p.reported_at < a.submitted_at
+LEFT JOIN past_counts USING (application_id)
+LEFT JOIN behind USING (application_id)
+"""
