@@ -80,24 +80,32 @@ def chunks(texts: pa.Array) -> Iterator[tuple[int, int]]:
         at = to
 
 
-def hash_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Hash every word of ``texts`` (from ``text_array``); ``lower`` folds A-Z to a-z first."""
+def find_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of ``texts`` (from ``text_array``), where each word starts in them, and each document's first word."""
     data, offsets = _buffers(texts)
-    if not len(data):
-        return Words(np.zeros(0, dtype=np.uint64), np.zeros(len(texts) + 1, dtype=np.int64))
     inside = ~BREAKS[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     heads = offsets[:-1][offsets[:-1] < len(data)]
     first[heads] = inside[heads]
     starts = np.flatnonzero(first)
+    return data, starts, np.searchsorted(starts, offsets)
+
+
+def hash_found(data: np.ndarray, starts: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Hashes of the words that ``find_words`` found."""
     if not len(starts):
-        return Words(np.zeros(0, dtype=np.uint64), np.zeros(len(texts) + 1, dtype=np.int64))
+        return np.zeros(0, dtype=np.uint64)
     lengths = np.diff(np.append(starts, len(data)))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
     terms = (LOWER_KEYS if lower else BYTE_KEYS)[data[starts[0] :]] * _places(int(lengths.max()))[place]
-    hashes = mix(np.add.reduceat(terms, starts - starts[0]))
-    return Words(hashes, np.searchsorted(starts, offsets))
+    return mix(np.add.reduceat(terms, starts - starts[0]))
+
+
+def hash_words(texts: pa.Array, lower: bool = False) -> Words:
+    """Hash every word of ``texts`` (from ``text_array``); ``lower`` folds A-Z to a-z first."""
+    data, starts, bounds = find_words(texts)
+    return Words(hash_found(data, starts, lower), bounds)
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:

@@ -52,17 +52,14 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
 def _pieces(tokenizer: str, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
-        end = END.to_bytes(4, "little")
+        end = np.array([END], np.uint32)
         for batch in batches:
-            texts = text_array(batch.column("text"))
             rows = []
-            for at in range(0, len(texts), 200):
-                ids = batch.column("doc_id").slice(at, 200).to_pylist()
-                for doc, found in zip(ids, encoder.encode(texts.slice(at, 200).to_pylist()), strict=True):
-                    found += end
-                    for start in range(0, len(found), 4 * length):
-                        piece = found[start : start + 4 * length]
-                        rows.append((doc, start // 4, len(piece) // 4, zlib.crc32(piece), len(found) // 4))
+            for doc, found in zip(batch.column("doc_id").to_pylist(), encoder.encode(text_array(batch.column("text"))), strict=True):
+                found = np.append(found, end)
+                for start in range(0, len(found), length):
+                    piece = found[start : start + length]
+                    rows.append((doc, start, len(piece), zlib.crc32(piece.astype("<u4").tobytes()), len(found)))
             names = [c.split()[0] for c in PIECES.split(", ")]
             columns = list(zip(*rows, strict=True)) or [()] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)

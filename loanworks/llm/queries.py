@@ -18,6 +18,7 @@ from loanworks.llm.secret_scan import BASE_KINDS as SECRET_KINDS
 from loanworks.llm.secret_scan import labelled_strings, secrets
 from loanworks.llm.spans import of_kinds, written
 from loanworks.llm.substring_dedup import remove_repeated_passages
+from loanworks.llm.token_counts import END, document_token_counts, flat_token_files
 from loanworks.llm.url_filter import Rule, judge_urls, page_outcomes
 from loanworks.llm.web_archive import read_archives, write_archives
 from loanworks.session import work_dir
@@ -87,10 +88,20 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
+def _tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of tokens of each document, counted in flat token files, with the tokenizer file in TOKENIZER_DIR."""
+    files = flat_token_files(spark, _table(spark, folder, "documents"), _tokenizer())
+    order = files.where("doc_ids is not null").selectExpr("file", "posexplode(doc_ids) as (document, doc_id)")
+    return document_token_counts(spark, files.drop("doc_ids"), END).join(order, ["file", "document"]).select("doc_id", "n_tokens")
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens, with the tokenizer file in TOKENIZER_DIR."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack(spark, _table(spark, folder, "documents"), tokenizer)
+    return pack(spark, _table(spark, folder, "documents"), _tokenizer())
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

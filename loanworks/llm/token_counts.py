@@ -13,15 +13,57 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanworks.llm.hashing import text_array
+from loanworks.llm.tokens import word_encoder
 from loanworks.session import work_dir
 
 STRETCH = 1024  # consecutive blocks scanned together; their totals are scanned in turn
+END = 65_535  # closes a document in files of 16-bit ids; vocabularies are smaller than that
+BLOCK_BYTES = 1 << 17
+FILES = "file string, block long, content binary, doc_ids array<long>"
 BLOCKS = "file string, block long, n_tokens long, ends array<int>"
 
 
+def _flat(tokenizer: str, end_id: int, block_bytes: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One file for each task: blocks of 16-bit ids, and in its last row the order of the documents."""
+        encoder, file = word_encoder(tokenizer), f"tokens-{TaskContext.get().partitionId()}"
+        end = np.array([end_id], "<u2").tobytes()
+        kinds = [pa.string(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
+        names = [c.split()[0] for c in FILES.split(", ")]
+        row = lambda *values: pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds, strict=True)], names)
+        held, block, order = bytearray(), 0, []
+        for batch in batches:
+            for ids in encoder.encode(text_array(batch.column("text"))):
+                held += ids.astype("<u2").tobytes() + end
+                while len(held) >= block_bytes:
+                    yield row(file, block, bytes(held[:block_bytes]), None)
+                    del held[:block_bytes]
+                    block += 1
+            order += batch.column("doc_id").to_pylist()
+        if order:
+            yield row(file, block, bytes(held), order)
+
+    return run
+
+
+def flat_token_files(spark: SparkSession, docs: DataFrame, tokenizer: str, end_id: int = END, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Write documents as flat token files: runs of 16-bit ids, in which ``end_id`` closes each document.
+
+    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. ``tokenizer`` is the path of a
+    tokenizer file on every executor, with fewer than ``end_id`` ids. Returns ``file``, ``block``, ``content``
+    and ``doc_ids``: a file's last row lists its documents in order. A null text is an empty document.
+    """
+    path = f"{work_dir(spark, 'token-files')}/blocks"
+    given = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    given.mapInArrow(_flat(tokenizer, end_id, block_bytes), FILES).write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(FILES).parquet(path)
+
+
 def _searched(end_id: int, dtype: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -10,14 +10,16 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from loanworks.llm import jaccard_join, quality, secret_scan, substring_dedup, url_filter
+from loanworks.llm import jaccard_join, quality, secret_scan, substring_dedup, tokens, url_filter
 from loanworks.llm.decontamination import contaminated_documents
+from loanworks.llm.hashing import text_array
 from loanworks.llm.line_dedup import remove_boilerplate
 from loanworks.llm.packing import first_fit_decreasing, pack
 from loanworks.llm.personal_data import find_personal_data, personal_data
-from loanworks.llm.token_counts import document_token_counts
+from loanworks.llm.token_counts import END, document_token_counts, flat_token_files
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, source string, component string, hash string, group string"
@@ -253,6 +255,35 @@ def test_packing_is_complete_and_tight(spark):
     assert all(b[1] == (a[1] + a[2] if a[0] == b[0] else 0) for a, b in zip(used, used[1:], strict=False))
 
 
+def test_token_ids_are_those_of_the_tokenizer(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    r = random.Random(8)
+    letters = "aAzZİIıßéÉçÇñ×÷'’.,;-12٣ \t\n\u3000\u0307\u0301\u0958ﬁǅ😀tsrevmld"
+    texts = ["TÜRKİYE CUMHURİYETİ.", "<|endoftext|>. <|ENDOFTEXT|>, x<|endoftext|>y.", "", " ", ".,", ",. .,", None]
+    texts += ["".join(r.choices(letters, k=r.randint(1, 60))) for _ in range(3_000)]
+    texts += [chr(r.randrange(32, 0x3000)) * r.randint(1, 3) + r.choice(["a", "É", ""]) + r.choice(".,") for _ in range(3_000)]
+    monkeypatch.setattr(tokens, "REMEMBERED", 2_000)
+    monkeypatch.setattr(tokens, "CHUNK_BYTES", 700)
+    texts += [" ".join(t or "" for t in texts[k : k + 900]) for k in (0, 3_000)] + ["x" * 2_000]
+    found = list(tokens.WordEncoder(path).encode(text_array(pa.array(texts))))
+    plain = Tokenizer.from_file(path)
+    assert [f.tolist() for f in found] == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
+def test_documents_are_counted_in_flat_token_files(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = [(i, f"{'word ' * (i % 50)}<|endoftext|> {i}") for i in range(300)] + [(500, None), (501, ""), (None, "a b")]
+    files = flat_token_files(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(4), path, block_bytes=70)
+    order = files.where("doc_ids is not null").selectExpr("file", "posexplode(doc_ids) as (document, doc_id)")
+    found = document_token_counts(spark, files, END).join(order, ["file", "document"]).select("doc_id", "n_tokens").collect()
+    plain = Tokenizer.from_file(path)
+    assert Counter(map(tuple, found)) == Counter((i, len(plain.encode(t or "", add_special_tokens=False).ids) + 1) for i, t in rows)
+
+
 def test_token_counts_across_blocks(spark):
     r = random.Random(9)
     rows, want = [], []
