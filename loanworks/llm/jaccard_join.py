@@ -17,7 +17,8 @@ How it works:
    matches yet: what it still lacks has to fit in the rest of either set.
 3. Documents with very common shingles in their prefix are tied to the first
    document that has the same shingle, which takes one row each instead of one
-   per pair.
+   per pair. A common shingle that was not counted as one is noticed when its
+   documents are paired, and they are tied in chains instead.
 4. All links lie within the groups that candidates form. Exact copies are
    reduced to one document, and each group's sets are compared with a matrix
    product; a large group is cut into blocks, compared two at a time.
@@ -38,6 +39,7 @@ from loanworks.operators.components import connected_components
 from loanworks.session import work_dir
 
 COMMON = 32  # documents that make a shingle very common
+LONG_RUN = 64  # documents with a shingle that is very common, but was not known to be, before they are tied in chains
 FREQUENT = 4  # documents from which on a shingle's count is used
 MATCHES = (1, 2, 4, 8)
 FREQUENCIES = 1_000_000  # most frequent shingles whose counts steer the order; 16 MB to broadcast
@@ -192,8 +194,16 @@ def _pairs(threshold: float):
                 held = len(rest[0])
                 now = [np.concatenate(x) for x in zip(rest, now, strict=True)]
             shingle, doc, size, left = now
+            # Documents further apart than LONG_RUN in a long run of one shingle are tied to each other in chains.
+            far = np.arange(max(LONG_RUN, held), len(shingle))
+            far = far[shingle[far] == shingle[far - LONG_RUN]]
+            if len(far):
+                ties = np.concatenate([doc[far - LONG_RUN], doc[far - 1]])
+                both = np.concatenate([doc[far], doc[far]])
+                columns = (np.maximum(both, ties), np.minimum(both, ties), np.zeros(len(ties), np.int32))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "needed"])
             apart = 1
-            while apart < len(shingle):
+            while apart < min(len(shingle), LONG_RUN):
                 # Pairs whose later row is new; those within the rows held over were given before.
                 later = np.arange(max(apart, held), len(shingle))
                 later = later[shingle[later] == shingle[later - apart]]
@@ -207,7 +217,7 @@ def _pairs(threshold: float):
                 needed = np.ceil(threshold * both / (1 + threshold) - 1e-9).astype(np.int32) - np.maximum(left[first], left[later])
                 columns = (np.maximum(doc[first], doc[later]), np.minimum(doc[first], doc[later]), needed)
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "needed"])
-            keep = int(np.searchsorted(shingle, shingle[-1])) if len(shingle) else 0
+            keep = max(int(np.searchsorted(shingle, shingle[-1])), len(shingle) - LONG_RUN) if len(shingle) else 0
             rest = [x[keep:] for x in now]
 
     return run

@@ -11,8 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanworks.operators.skew import DEFAULT_FRACTION, skew_join
+from loanworks.session import work_dir
+
 SKETCH_BITS = 8  # 256 registers
 MARGIN = 0.25  # over three standard errors of such a sketch
+KNOWN = "hash long, first_id long, n long, sites long"
 
 
 def line_hash(line: Column) -> Column:
@@ -21,24 +25,33 @@ def line_hash(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    lines = docs.select("doc_id", "source", F.explode(F.split("text", "\n")).alias("line"))
-    return lines.where(F.trim("line") != "").select("doc_id", "source", line_hash(F.col("line")).alias("hash"))
+    """Every line that is not blank: its document, which of the document's texts it is in, its place there and its hash."""
+    lines = docs.where("doc_id is not null").select("doc_id", "source", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    return lines.where(F.trim("line") != "").select("doc_id", "source", "version", "place", line_hash(F.col("line")).alias("hash"))
 
 
 def boilerplate_lines(docs: DataFrame, min_sites: int = 10) -> DataFrame:
-    """Hashes of lines found on ``min_sites`` sites or more, each with the first document that has it."""
+    """Hashes of lines found on ``min_sites`` sites or more, each with the first document that has it and its number of lines ``n``."""
+    path = f"{work_dir(docs.sparkSession, 'lines')}/met"
     lines = _lines(docs)
     met = lines.groupBy("hash").agg(
-        F.hll_sketch_agg("source", F.lit(SKETCH_BITS)).alias("sites"), F.min("doc_id").alias("first_id"), F.count("*").alias("n")
-    )
-    estimated = met.where(F.col("n") >= min_sites).select("hash", "first_id", F.hll_sketch_estimate("sites").alias("sites"))
-    clear = estimated.where(F.col("sites") > min_sites * (1 + MARGIN)).select("hash", "first_id")
-    close = estimated.where(F.col("sites").between(min_sites * (1 - MARGIN), min_sites * (1 + MARGIN)))
-    exact = (
-        lines.join(close, "hash").groupBy("hash", "source").agg(F.min("doc_id").alias("first_id"))
-        .groupBy("hash").agg(F.count("source").alias("sites"), F.min("first_id").alias("first_id"))
+        F.min("doc_id").alias("first_id"), F.count("*").alias("n"), F.hll_sketch_agg("source", F.lit(SKETCH_BITS)).alias("sites")
     )
-    return clear.union(exact.where(F.col("sites") >= min_sites).select("hash", "first_id"))
+    estimated = met.where(F.col("n") >= min_sites).withColumn("sites", F.hll_sketch_estimate("sites"))
+    estimated.where(F.col("sites") >= min_sites * (1 - MARGIN)).write.parquet(path)
+    known = docs.sparkSession.read.schema(KNOWN).parquet(path)
+    clear = F.col("sites") > min_sites * (1 + MARGIN)
+    # Lines are reduced to one row per site before they meet the few hashes in question.
+    sites = lines.select("hash", "source").distinct().join(known.where(~clear).select("hash"), "hash").groupBy("hash").agg(F.count("source").alias("exact"))
+    close = known.where(~clear).join(sites.where(F.col("exact") >= min_sites).select("hash"), "hash")
+    return known.where(clear).unionByName(close).drop("sites")
+
+
+def _without(lines: Column, places: Column) -> Column:
+    """A text's lines but for those at some places, given in order: the stretches before, between and after them."""
+    ends = F.concat(F.array(F.lit(-1)), places, F.array(F.size(lines)))
+    stretch = lambda i: F.slice(lines, F.get(ends, i) + 2, F.get(ends, i + 1) - F.get(ends, i) - 1)
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.size(places)), stretch))
 
 
 def remove_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
@@ -54,18 +67,15 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     rows with a null ``doc_id`` keep their lines. Rows that share a ``doc_id``
     lose the same lines. Empty tables give no rows.
     """
-    lines = _lines(docs.where("doc_id is not null"))
-    known = boilerplate_lines(docs.where("doc_id is not null"), min_sites)
-    drop = (
-        lines.join(known, "hash").where("doc_id > first_id")
-        .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("hash").alias("_drop"))
-    )
-    split = F.split("text", "\n")
-    kept = F.filter(split, lambda line: ~F.array_contains("_drop", line_hash(line)))
+    path = f"{work_dir(docs.sparkSession, 'lines')}/known"
+    boilerplate_lines(docs, min_sites).write.parquet(path)
+    known = docs.sparkSession.read.schema("hash long, first_id long, n long").parquet(path)
+    hot = known.where(F.col("n") > known.agg(F.sum("n")).scalar() * DEFAULT_FRACTION).select("hash", F.col("n").alias("_n"))
+    found = skew_join(known.drop("n"), _lines(docs).drop("source"), "hash", hot=hot).where("doc_id > first_id")
+    drop = found.groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).agg(F.sort_array(F.collect_set("place")).alias("_drop"))
     columns = [c for c in docs.columns if c != "removed_lines"]
-    joined = docs.select(*columns).join(drop, F.col("doc_id") == F.col("_id"), "left")
-    joined = joined.withColumn("_kept", F.when(F.col("_drop").isNotNull(), kept))
-    text = F.when(F.col("_kept").isNull(), F.col("text")).otherwise(F.array_join("_kept", "\n"))
-    removed = F.coalesce(F.size(split) - F.size("_kept"), F.lit(0))
-    removed = F.when(F.col("_kept").isNull(), 0).otherwise(removed)
+    same = (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_version"))
+    joined = docs.select(*columns).join(drop, same, "left")
+    text = F.when(F.col("_drop").isNull(), F.col("text")).otherwise(F.array_join(_without(F.split("text", "\n"), F.col("_drop")), "\n"))
+    removed = F.when(F.col("_drop").isNull(), 0).otherwise(F.size("_drop"))
     return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in columns], removed.cast("long").alias("removed_lines"))

@@ -74,6 +74,20 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, common, block):
     assert Counter(map(tuple, found)) == Counter((d, len(sets[d]), group.get(d, d)) for d, *_ in rows)
 
 
+def test_common_shingles_are_found_even_if_they_were_not_counted(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "FREQUENCIES", 0)
+    r = random.Random(6)
+    passage = " ".join(r.choices("abcdefgh", k=60))
+    own = [" ".join(str(r.random()) for _ in range(8 + 4 * (i % 30))) for i in range(300)]
+    rows = [(i, f"{passage} {own[i - i % 2]}{' end' * (i % 2)}") for i in range(300)]
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for _, t in rows for w in [t.split()]]
+    links = [(a, b) for a, b in combinations(range(300), 2) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    group = components(links)
+    found = jaccard_join.jaccard_components(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(set(group.values())) > 1
+    assert {(d, c) for d, _, c in found} == {(d, group.get(d, d)) for d, _ in rows}
+
+
 @pytest.mark.parametrize("chars", [12_000_000, 2_000])
 def test_repeated_passages_match_a_dictionary_of_windows(spark, monkeypatch, chars):
     monkeypatch.setattr(substring_dedup, "BUCKET_CHARS", chars)
@@ -111,6 +125,15 @@ def test_boilerplate_lines_stay_in_their_first_document_only(spark):
     assert found[5].removed_lines == 2
 
 
+def test_repeated_ids_and_lines_lose_the_right_lines(spark):
+    shared = [f"line {i}" for i in range(40)]
+    rows = [(i, "\n".join(shared), f"site{i}") for i in range(12)]
+    rows += [(20, "own\nline 3\nline 3\n\n line 7 \nlast", "a"), (20, "line 7", "a"), (20, "line 7", "a"), (21, "line 1\nline 2", "a")]
+    found = remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert Counter((r.doc_id, r.text, r.removed_lines) for r in found if r.doc_id >= 20) == Counter([(20, "own\n\nlast", 3), (20, "", 1), (20, "", 1), (21, "", 2)])
+    assert {r.removed_lines for r in found if 0 < r.doc_id < 12} == {40}
+
+
 def test_benchmark_items_are_found_with_other_values(spark):
     item = "If Anna walks 12 km in 3 hours and then rests for a while how far does Anna walk in the end"
     changed = item.replace("Anna", "Otto").replace("12", "90")
