@@ -47,11 +47,14 @@ def boilerplate_lines(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     return known.where(clear).unionByName(close).drop("sites")
 
 
-def _without(lines: Column, places: Column) -> Column:
-    """A text's lines but for those at some places, given in order: the stretches before, between and after them."""
-    ends = F.concat(F.array(F.lit(-1)), places, F.array(F.size(lines)))
-    stretch = lambda i: F.slice(lines, F.get(ends, i) + 2, F.get(ends, i + 1) - F.get(ends, i) - 1)
-    return F.flatten(F.transform(F.sequence(F.lit(0), F.size(places)), stretch))
+def _without(lines: str, places: str) -> Column:
+    """The texts in column ``lines`` but for those at ``places``, given in order: the stretches before, between and after them.
+
+    Both must be columns and not expressions, which would be worked out again for every stretch.
+    """
+    start = lambda i: F.coalesce(F.get(places, i - 1) + 2, F.lit(1))
+    before = F.transform(places, lambda place, i: F.slice(lines, start(i), place + 1 - start(i)))
+    return F.concat(F.flatten(before), F.slice(lines, F.element_at(places, -1) + 2, F.size(lines)))
 
 
 def remove_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
@@ -75,7 +78,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     drop = found.groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).agg(F.sort_array(F.collect_set("place")).alias("_drop"))
     columns = [c for c in docs.columns if c != "removed_lines"]
     same = (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_version"))
-    joined = docs.select(*columns).join(drop, same, "left")
-    text = F.when(F.col("_drop").isNull(), F.col("text")).otherwise(F.array_join(_without(F.split("text", "\n"), F.col("_drop")), "\n"))
+    joined = docs.select(*columns).join(drop, same, "left").withColumn("_lines", F.when(F.col("_drop").isNotNull(), F.split("text", "\n")))
+    text = F.when(F.col("_drop").isNull(), F.col("text")).otherwise(F.array_join(_without("_lines", "_drop"), "\n"))
     removed = F.when(F.col("_drop").isNull(), 0).otherwise(F.size("_drop"))
     return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in columns], removed.cast("long").alias("removed_lines"))
