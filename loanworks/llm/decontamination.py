@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 WINDOW = 8
 LONG_RUN = 13  # so many words of an item in a row are a leak, however long the item is
+LEAST_WORDS = 3  # shorter items, such as "yes", stand in documents that have never seen the benchmark
 LITERALS = 4  # ordinary words that a benchmark window needs to say anything
 BROADCAST_WINDOWS = 1_000_000  # 16 MB of hashes; more benchmark windows are joined by a shuffle
 MARKS = r"[^\p{L}\p{N}\s]*"  # punctuation and currency signs, which do not belong to a value
@@ -115,6 +116,11 @@ def _item_windows(items: DataFrame) -> DataFrame:
     return windows.where("telling or (plain and not any_telling)").drop("telling", "any_telling")
 
 
+def short_items(benchmark: DataFrame) -> DataFrame:
+    """Benchmark items too short to tell a leak. They need context, such as question and answer in one text."""
+    return benchmark.where(F.size(raw_words(F.col("text").cast("string"))) < LEAST_WORDS)
+
+
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> DataFrame:
     """Documents that hold at least ``share`` of a benchmark item close together, or LONG_RUN of its words in a row.
 
@@ -127,12 +133,13 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, share: float =
 
     Items shorter than WINDOW words are one window of their own length. Items with
     fewer than LITERALS ordinary words in every window are found only with their own
-    values; one of a word or two is found wherever these stand. Items without words, null texts and
-    null ids match nothing. Rows that share an id count as one. Empty tables
+    values. Those with fewer than LEAST_WORDS words, null texts and null ids match nothing;
+    ``short_items`` lists them. Rows that share an id count as one. Empty tables
     give no rows.
     """
     docs = docs.select(F.col("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
     items = benchmark.select("item_id", F.col("text").cast("string").alias("text")).where("item_id is not null").distinct()
+    items = items.where(F.size(raw_words(F.col("text"))) >= LEAST_WORDS)
     known = _item_windows(items)
     sizes = known.groupBy("width", "plain").count().collect()
     small = F.broadcast if sum(r["count"] for r in sizes) <= BROADCAST_WINDOWS else lambda table: table

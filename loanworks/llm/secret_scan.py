@@ -3,12 +3,16 @@
 Two Markov models give the chance of each character after the one before it:
 one for random strings such as keys, one for ordinary identifiers. A long
 string that the first model explains much better than the second is reported
-even where no known form fits.
+even where no known form fits. Labelled secrets are few and often of one form, so
+the first model also learns from strings drawn at random over the usual alphabets
+of keys, and the second from names that are joined to paths and identifiers.
 """
 
 from __future__ import annotations
 
 import re
+import string
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -27,8 +31,13 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-.
 INDEX = np.full(128, len(ALPHABET), dtype=np.int64)
 INDEX[[ord(c) for c in ALPHABET]] = np.arange(len(ALPHABET))
 
+KEY_ALPHABETS = (string.ascii_letters + string.digits, string.ascii_uppercase + string.digits, string.ascii_lowercase + string.digits)
+KEYS = 300  # random strings drawn from each of these
+PRIOR = 5.0  # pairs that a character's neighbours must outnumber to be believed
+LEAST_VARIED = 8  # different characters that a random string of CANDIDATE's length has
 SAMPLE = 5_000  # labelled strings of each kind that the models are trained on
-MIN_RATIO = 0.0  # log-likelihood ratio per character from which a string counts as random
+SAMPLE_TEXTS = 1_000  # documents that ordinary words are taken from
+MIN_RATIO = 1.0  # log-likelihood ratio per character from which a string counts as random
 
 
 def _codes(value: str) -> np.ndarray:
@@ -38,21 +47,23 @@ def _codes(value: str) -> np.ndarray:
 def train(random: list[str], ordinary: list[str]) -> np.ndarray:
     """Log-likelihood ratio of each pair of neighbouring characters, random against ordinary.
 
-    Every pair starts with a small count, so few or no samples give a weak
-    model and not an error. Random strings also start with ordinary evidence for any
-    letter or digit after any other, because the samples may show one form of key only.
+    Where a character was hardly ever seen, what follows it is taken to be as
+    frequent as it is elsewhere. Few or no samples give a weak model and not an error.
     """
+    draw = np.random.default_rng(0)
+    keys = ["".join(draw.choice(list(alphabet), 32)) for alphabet in KEY_ALPHABETS for _ in range(KEYS)]
+    joined = [mark.join(pair) for mark in "/_-" for pair in pairwise(ordinary)]
     size = len(ALPHABET) + 1
 
-    def chances(values: list[str], start: float) -> np.ndarray:
-        counts = np.full((size, size), start)
+    def chances(values: list[str]) -> np.ndarray:
+        counts = np.zeros((size, size))
         for value in values:
             codes = _codes(value)
             np.add.at(counts, (codes[:-1], codes[1:]), 1)
-        return counts / counts.sum(axis=1, keepdims=True)
+        single = counts.sum(axis=0) + 1
+        return (counts + PRIOR * single / single.sum()) / (counts.sum(axis=1, keepdims=True) + PRIOR)
 
-    uniform = np.full((size, size), 1 / size)
-    return np.log((chances(random, 0.5) + uniform) / 2) - np.log(chances(ordinary, 0.05))
+    return np.log(chances(random + keys)) - np.log(chances(ordinary + joined))
 
 
 def randomness(model: np.ndarray, value: str) -> float:
@@ -66,12 +77,12 @@ def find_secrets(text: str, model: np.ndarray) -> list[Span]:
     spans: list[Span] = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[1]) >= 8]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    known = list(spans)
+    known, at, reach = sorted((a, b) for _, a, b in spans), 0, 0
     for m in CANDIDATE.finditer(text):
-        if any(a < m.end() and m.start() < b for _, a, b in known):
-            continue
-        mixed = any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])
-        if mixed and randomness(model, m[0]) >= MIN_RATIO:
+        while at < len(known) and known[at][0] < m.end():
+            reach = max(reach, known[at][1])
+            at += 1
+        if reach <= m.start() and len(set(m[0])) >= LEAST_VARIED and randomness(model, m[0]) >= MIN_RATIO:
             spans.append(("random", *m.span()))
     return spans
 
@@ -79,12 +90,12 @@ def find_secrets(text: str, model: np.ndarray) -> list[Span]:
 def labelled_strings(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """Strings labelled by their context: values of secret assignments (1) and ordinary long words (0).
 
-    At most ``sample`` of each, chosen by hash among all documents that assign
-    a secret.
+    At most ``sample`` of each, chosen by hash: secrets among all documents that
+    assign one, words among SAMPLE_TEXTS documents chosen by hash from all.
     """
     cue = r"""(?i)(?:secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_=-]{16,})"""
-    some = docs.where(F.col("text").rlike(cue)).select("text")
-    secret = some.select(F.explode(F.regexp_extract_all("text", F.lit(cue), F.lit(1))).alias("value"))
+    secret = docs.where(F.col("text").rlike(cue)).select(F.explode(F.regexp_extract_all("text", F.lit(cue), F.lit(1))).alias("value"))
+    some = docs.where("text is not null").select("text").orderBy(F.xxhash64("text")).limit(SAMPLE_TEXTS)
     word = some.select(F.explode(F.regexp_extract_all("text", F.lit(r"(?<!\S)([A-Za-z_-]{8,})(?!\S)"), F.lit(1))).alias("value"))
     pick = [
         table.distinct().orderBy(F.xxhash64("value"), "value").limit(sample).withColumn("secret", F.lit(label))

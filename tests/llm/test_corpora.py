@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 
 from loanworks.llm import jaccard_join, quality, secret_scan, substring_dedup, tokens, url_filter
-from loanworks.llm.decontamination import contaminated_documents
+from loanworks.llm.decontamination import contaminated_documents, short_items
 from loanworks.llm.hashing import text_array
 from loanworks.llm.line_dedup import remove_boilerplate
 from loanworks.llm.packing import first_fit_decreasing, pack
@@ -173,6 +173,15 @@ def test_short_benchmark_items_are_found_at_every_place(spark):
     assert leaks(spark, [*docs, "Who wrote Faust?"], items) == [(i, i // 4) for i in range(12)]
 
 
+def test_items_of_a_word_or_two_are_reported_and_accuse_no_document(spark):
+    items = spark.createDataFrame([(1, "yes"), (2, " Paris "), (3, "New York"), (4, None), (5, "Is Paris in France? yes")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "yes I like Paris and New York"), (2, "so is Paris in France? yes it is")], "doc_id long, text string")
+    assert sorted(r.item_id for r in short_items(items).collect()) == [1, 2, 3, 4]
+    assert [(r.doc_id, r.item_id) for r in contaminated_documents(docs, items).collect()] == []
+    docs = spark.createDataFrame([(1, "yes Paris New York"), (2, "so Is Paris in France? yes it is")], "doc_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in contaminated_documents(docs, items).collect()] == [(2, 5)]
+
+
 def test_benchmark_values_may_stand_next_to_punctuation(spark):
     item = 'a shop sells one bag for $40 and one hat for $15 (3 left) so what does "Anna" pay for both if she gives back $5 after 2 km. of walking'
     changed = item.replace("$40", "$62").replace("$15", "€18,").replace("(3", "(7").replace('"Anna"', "Otto,").replace("$5", "$9").replace("km.", "miles")
@@ -208,6 +217,78 @@ def test_personal_data_spans(spark):
     assert sorted(len(r.spans) for r in rows) == [0, 0, len(found), len(found)]
 
 
+def luhn(digits: str) -> bool:
+    doubled = [int(d) * (2 if i % 2 else 1) for i, d in enumerate(reversed(digits))]
+    return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+
+def test_personal_data_matches_its_plain_patterns():
+    digits = lambda m: re.sub("[^0-9]", "", m[0])
+    patterns = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(part) <= 255 for part in m[0].split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
+    }
+    r = random.Random(3)
+    parts = ["4111 1111 1111 1111", "1", "25", "300", ".", "-", " ", "@", "a", "b.c", "+", "(", ")", "é", "55", "0", "\n", "+1 212 555-0100", "me@x.org", "1.2.3.4"]
+    for _ in range(4_000):
+        text = "".join(r.choices(parts, k=r.randint(1, 25)))
+        want = {(kind, *m.span()) for kind, (pattern, good) in patterns.items() for m in re.finditer(pattern, text) if good(m)}
+        assert {s for s in find_personal_data(text) if s[0] in patterns} == want, text
+
+
+def test_secrets_match_their_plain_patterns():
+    # Passwords and keys are made up of a few parts each.
+    patterns = {
+        "assign": (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[2]) >= 8),
+        "access": (r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 16),
+        "hex": (r"[0-9a-f]+", lambda m: len(m[0]) >= 32),
+    }
+    r = random.Random(4)
+    parts = ["password", "Token", "apikey", "API_KEY", "secret", ":", "=", " ", '"', "'", "abcd", "12345678", "AKIA", "QWERTY12", "0123456789abcdef", "z", "é", "\n", "="]
+    model = secret_scan.train([], [])
+    for _ in range(4_000):
+        text = "".join(r.choices(parts, k=r.randint(1, 20)))
+        want = {(kind, *m.span()) for kind, (pattern, good) in patterns.items() for m in re.finditer(pattern, text) if good(m)}
+        assert {s for s in secret_scan.find_secrets(text, model) if s[0] in patterns} == want, text
+
+
+def test_random_strings_of_several_forms_are_found_in_documents(spark, small_dir):
+    """Keys drawn at random for the test, each put into a stored document; ordinary names and paths stay unmarked."""
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    rows = secret_scan.labelled_strings(docs).collect()
+    model = secret_scan.train([x.value for x in rows if x.secret], [x.value for x in rows if not x.secret])
+    texts = [x.text for x in docs.orderBy("doc_id").collect()]
+    marked = [{s for s in secret_scan.find_secrets(t, model) if s[0] == "random"} for t in texts]
+    r = random.Random(11)
+    upper, lower, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    for alphabet in (upper + lower + digits, upper + lower + digits + "+/", upper + digits, lower + digits, upper + lower):
+        found = 0
+        for text, before in zip(texts, marked, strict=True):
+            at = text.find(" ") + 1
+            key = "".join(r.choices(alphabet, k=r.choice([24, 32, 40])))
+            found += bool({s[1:] for s in secret_scan.find_secrets(f"{text[:at]}{key} {text[at:]}", model)} & {(at, at + len(key))})
+        assert found >= 0.97 * len(texts)
+    names = "src/main/java/org/example/service customer_order_total_index InternationalizationServiceFactoryBean 2024-01-02-backup-of-the-report"
+    assert not secret_scan.find_secrets(f"{names} {'-' * 40} {'=-' * 20}", model)
+    assert sum(map(bool, marked)) <= 0.02 * len(texts)
+
+
+def test_quality_counts_match_their_definitions():
+    r = random.Random(12)
+    parts = ["a", "bb", "é#", "$", " ", " ", "\n", "\n", "\t", "|<", "😀", "a b c", "\u3000", "line one\n"]
+    texts = ["".join(r.choices(parts, k=r.randint(0, 60))) for _ in range(3_000)] + [None]
+    found = quality.text_counts(text_array(pa.array(texts, pa.string())))
+    for text, row in zip(texts, found, strict=True):
+        words = WORD.findall(text or "")
+        windows = Counter(tuple(words[k : k + 3]) for k in range(len(words) - 2))
+        repeated = {k + i for k in range(len(words) - 2) if windows[tuple(words[k : k + 3])] > 1 for i in range(3)}
+        lines = [line for line in (text or "").split("\n") if WORD.search(line)]
+        want = [len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(repeated)]
+        assert list(row[:5]) == want, text
+
+
 def test_secrets_tell_random_strings_from_identifiers():
     # Keys are drawn at random for the test; identifiers are joined words.
     r = random.Random(5)
