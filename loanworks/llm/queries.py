@@ -60,7 +60,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page allowed or blocked by URL rules and host reputation."""
     pages = _table(spark, folder, "pages")
-    return judge_urls(pages, page_outcomes(pages), URL_RULES)
+    outcomes = page_outcomes(pages, _table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return judge_urls(pages, outcomes, URL_RULES)
 
 
 def _span_report(marked: DataFrame, kinds: tuple[str, ...]) -> DataFrame:

@@ -15,6 +15,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanworks.operators.skew import DEFAULT_FRACTION
+from loanworks.plans.models import logistic_pipeline
+from loanworks.session import work_dir
+
+LABELLED = 5_000  # labelled documents that page quality is learned from
+SHARES = {"symbols": "#*$%&|<>", "upper": "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "digits": "0123456789", "marks": "!?.,;:", "spaces": " \n\t"}
+HOSTS = "host string, good long, n long"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -62,36 +69,62 @@ def _shrunk(groups: DataFrame, good: str, n: str, prior: str) -> tuple[Column, C
     return (F.col(good) + weight * p) / (size + weight), size + weight
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def host_reputation(outcomes: DataFrame, suffixes: Sequence[str] = ()) -> DataFrame:
     """Posterior share of good pages for each host, from ``host`` and ``good`` (0 or 1).
 
-    Returns ``host``, ``mean`` and ``deviation``. Rows with an empty or null
+    A registered domain is one label and the public suffix, which is the last
+    label, or the last two if ``suffixes`` has them, as in ``co.uk``. Returns ``host``,
+    ``n`` (its outcomes), ``mean`` and ``deviation``. Rows with an empty or null
     host, or a null outcome, are ignored. No outcomes give no rows.
     """
-    parts = F.split("host", r"\.")
-    hosts = (
-        outcomes.where("host != '' and good is not null").groupBy("host").agg(F.sum("good").alias("good"), F.count("*").alias("n"))
-        .withColumn("suffix", F.element_at(parts, -1)).withColumn("domain", F.array_join(F.slice(parts, F.greatest(F.size(parts) - 1, F.lit(1)), 2), "."))
-    )
+    path = f"{work_dir(outcomes.sparkSession, 'hosts')}/counts"
+    counts = outcomes.where("host != '' and good is not null").groupBy("host").agg(F.sum("good").alias("good"), F.count("*").alias("n"))
+    counts.write.parquet(path)  # every level of the prior reads them
+    last = lambda n: F.substring_index("host", ".", -n)
+    two = last(2).isin(*suffixes) if suffixes else F.lit(False)
+    hosts = outcomes.sparkSession.read.schema(HOSTS).parquet(path)
+    hosts = hosts.withColumns({"suffix": F.when(two, last(2)).otherwise(last(1)), "domain": F.when(two, last(3)).otherwise(last(2))})
     total = hosts.agg(F.sum("good"), F.sum("n")).first()
     overall = (total[0] + 1) / (total[1] + 2) if total[1] else 0.5
-    suffixes = hosts.groupBy("suffix").agg(F.sum("good").alias("s_good"), F.sum("n").alias("s_n")).withColumn("prior", F.lit(overall))
-    suffixes = suffixes.select("suffix", _shrunk(suffixes, "s_good", "s_n", "prior")[0].alias("s_mean"))
-    domains = hosts.groupBy("suffix", "domain").agg(F.sum("good").alias("d_good"), F.sum("n").alias("d_n")).join(suffixes, "suffix")
+    tops = hosts.groupBy("suffix").agg(F.sum("good").alias("s_good"), F.sum("n").alias("s_n")).withColumn("prior", F.lit(overall))
+    tops = tops.select("suffix", _shrunk(tops, "s_good", "s_n", "prior")[0].alias("s_mean"))
+    domains = hosts.groupBy("suffix", "domain").agg(F.sum("good").alias("d_good"), F.sum("n").alias("d_n")).join(tops, "suffix")
     domains = domains.select("domain", _shrunk(domains, "d_good", "d_n", "s_mean")[0].alias("d_mean"))
     hosts = hosts.join(domains, "domain")
     mean, weight = _shrunk(hosts, "good", "n", "d_mean")
-    return hosts.select("host", mean.alias("mean"), F.sqrt(mean * (1 - mean) / (weight + 1)).alias("deviation"))
+    return hosts.select("host", "n", mean.alias("mean"), F.sqrt(mean * (1 - mean) / (weight + 1)).alias("deviation"))
+
+
+def visible_text(html: Column) -> Column:
+    """What a reader sees of a page: no scripts, styles, comments and tags."""
+    text = F.regexp_replace(html, r"(?s)<script\b.*?</script>|<style\b.*?</style>|<!--.*?-->|<[^>]*>", " ")
+    return F.replace(F.replace(F.replace(text, F.lit("&lt;"), F.lit("<")), F.lit("&gt;"), F.lit(">")), F.lit("&amp;"), F.lit("&"))
 
 
-def page_outcomes(pages: DataFrame, most: float = 0.03) -> DataFrame:
-    """Label pages for want of human labels: a page is good unless over ``most`` of its characters are ``#*$%|``."""
-    html = F.coalesce(F.col("html"), F.lit(""))
-    symbols = F.length(html) - F.length(F.translate(html, "#*$%|", ""))
-    return pages.select(url_host(F.col("url")).alias("host"), (symbols <= most * F.length(html)).cast("int").alias("good"))
+def _with_shares(table: DataFrame) -> DataFrame:
+    """Add the share of a text's characters that are of each kind."""
+    size = F.length("text")
+    return table.withColumns({name: F.coalesce((size - F.length(F.translate("text", chars, ""))) / F.nullif(size, F.lit(0)), F.lit(0.0)) for name, chars in SHARES.items()})
+
+
+def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Label each page good (1) or bad (0) as people labelled documents, by the kinds of characters in its visible text.
+
+    ``pages`` has ``url`` and ``html``, ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``quality`` (0 or 1).
+    Learns from at most LABELLED labelled documents, chosen by hash. Returns ``host`` and ``good``, which is
+    null if the labels do not have both kinds.
+    """
+    some = labels.where("quality in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED).select("doc_id", F.col("quality").cast("double").alias("label"))
+    known = _with_shares(docs.select("doc_id", "text").join(some, "doc_id")).select("label", *SHARES)
+    seen = pages.select(url_host(F.col("url")).alias("host"), F.coalesce(visible_text(F.col("html")), F.lit("")).alias("text"))
+    if known.select("label").distinct().count() < 2:
+        return seen.select("host", F.lit(None).cast("int").alias("good"))
+    return logistic_pipeline(list(SHARES), regParam=0.001).fit(known).transform(_with_shares(seen)).select("host", F.col("prediction").cast("int").alias("good"))
 
 
-def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule], min_good: float = 0.5, deviations: float = 2.0) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule], min_good: float = 0.5, deviations: float = 2.0, suffixes: Sequence[str] = ()
+) -> DataFrame:
     """Allow or block each page.
 
     ``pages`` has ``page_id`` and ``url``, ``outcomes`` has ``host`` and
@@ -106,9 +139,18 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule], min
     """
     judged = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     judged = judged.withColumn("fit", _fitting_rule(rules))
-    known = host_reputation(outcomes).withColumnRenamed("host", "_host")
+    path = f"{work_dir(pages.sparkSession, 'hosts')}/reputation"
+    host_reputation(outcomes, suffixes).write.parquet(path)
+    known = pages.sparkSession.read.schema("host string, n long, mean double, deviation double").parquet(path)
+    # Hosts with a large share of all outcomes are few and go to every task. Their pages, and those without a host, stay spread.
+    hot = F.col("n") > known.agg(F.sum("n")).scalar() * DEFAULT_FRACTION
+    named = lambda table, mark: table.select(*[F.col(c).alias(f"{mark}_{c}") for c in ("host", "mean", "deviation")])
+    judged = judged.join(F.broadcast(named(known.where(hot), "hot")), F.col("host") == F.col("hot_host"), "left")
+    key = F.when(F.col("hot_host").isNull() & (F.col("host") != ""), F.col("host")).otherwise(F.concat(F.lit("/"), F.col("page_id").cast("string")))
+    judged = judged.withColumn("key", key).join(named(known.where(~hot), "own"), F.col("key") == F.col("own_host"), "left")
+    judged = judged.withColumns({c: F.coalesce(f"hot_{c}", f"own_{c}") for c in ("mean", "deviation")})
     bad = F.coalesce(F.col("mean") + deviations * F.col("deviation") < min_good, F.lit(False))
-    return judged.join(known, F.col("host") == F.col("_host"), "left").select(
+    return judged.select(
         "page_id", "host", "path", F.col("fit.rule").alias("rule"),
         F.coalesce("fit.verdict", F.when(bad, "block").otherwise("allow")).alias("verdict"), "mean", "deviation",
     )

@@ -217,6 +217,23 @@ def test_personal_data_spans(spark):
     assert sorted(len(r.spans) for r in rows) == [0, 0, len(found), len(found)]
 
 
+def test_hosts_of_pages_like_bad_documents_are_blocked(spark):
+    # Readable and junk texts are made up for the test; bad.co.uk has only junk, mixed.co.uk some.
+    good = [f"The plain report number {i} tells what people did in the town and why." for i in range(60)]
+    junk = [f"BUY ##{i}## $$$ NOW *** || WIN %% {i * 7} !!!" for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(good + junk)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 60)) for i in range(0, 120, 2)] + [(1, None)], "doc_id long, quality int")
+    page = "<html><style>p{}</style><!-- # --><script>$$$###</script><p class='x'>{}</p></html>"
+    hosts = {"bad.co.uk": junk, "good.co.uk": good, "mixed.co.uk": good[:50] + junk[:10], "": junk[:5]}
+    rows = [(f"http://{host}/{i}" if host else None, page.replace("{}", "", 1).replace("{}", text)) for host, texts in hosts.items() for i, text in enumerate(texts)]
+    pages = spark.createDataFrame([(i, *row) for i, row in enumerate([*rows, ("http://good.co.uk/", None)])], "page_id long, url string, html string")
+    outcomes = url_filter.page_outcomes(pages, docs, labels)
+    found = url_filter.judge_urls(pages, outcomes, [], suffixes=["co.uk"]).collect()
+    assert len(found) == len(rows) + 1
+    assert {r.host for r in found if r.verdict == "block"} == {"bad.co.uk"}
+    assert url_filter.page_outcomes(pages, docs, labels.where("quality = 1")).where("good is not null").count() == 0
+
+
 def luhn(digits: str) -> bool:
     doubled = [int(d) * (2 if i % 2 else 1) for i, d in enumerate(reversed(digits))]
     return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
