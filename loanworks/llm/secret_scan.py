@@ -36,7 +36,7 @@ KEYS = 300  # random strings drawn from each of these
 PRIOR = 5.0  # pairs that a character's neighbours must outnumber to be believed
 LEAST_VARIED = 8  # different characters that a random string of CANDIDATE's length has
 SAMPLE = 5_000  # labelled strings of each kind that the models are trained on
-SAMPLE_TEXTS = 1_000  # documents that ordinary words are taken from
+SAMPLE_TEXTS = 1_000  # documents, or about so many, that ordinary words are taken from
 MIN_RATIO = 1.0  # log-likelihood ratio per character from which a string counts as random
 
 
@@ -91,11 +91,12 @@ def labelled_strings(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """Strings labelled by their context: values of secret assignments (1) and ordinary long words (0).
 
     At most ``sample`` of each, chosen by hash: secrets among all documents that
-    assign one, words among SAMPLE_TEXTS documents chosen by hash from all.
+    assign one, words among about SAMPLE_TEXTS documents chosen by hash from all.
     """
     cue = r"""(?i)(?:secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_=-]{16,})"""
     secret = docs.where(F.col("text").rlike(cue)).select(F.explode(F.regexp_extract_all("text", F.lit(cue), F.lit(1))).alias("value"))
-    some = docs.where("text is not null").select("text").orderBy(F.xxhash64("text")).limit(SAMPLE_TEXTS)
+    share = min(1.0, SAMPLE_TEXTS / max(docs.count(), 1))
+    some = docs.where(F.xxhash64("doc_id", "text") <= int((share - 0.5) * 2**64) - 1).select("text")  # every task picks its own
     word = some.select(F.explode(F.regexp_extract_all("text", F.lit(r"(?<!\S)([A-Za-z_-]{8,})(?!\S)"), F.lit(1))).alias("value"))
     pick = [
         table.distinct().orderBy(F.xxhash64("value"), "value").limit(sample).withColumn("secret", F.lit(label))
