@@ -16,12 +16,15 @@ from loanworks.operators import history, quality, validation, versions
 from loanworks.plans import (
     applicant_history,
     approx,
+    audit,
     collateral,
     decisions,
     default_model,
     incremental,
     lifecycle,
     models,
+    provisions,
+    repayment,
     reports,
     servicing,
     underwrite,
@@ -408,3 +411,17 @@ def default_probability_model(spark: SparkSession, root: str, folder: str | None
     """Saves the fitted model in ``folder``; returns the scored later loans."""
     folder = folder or work_dir(spark, "default-model")
     return default_model.default_probability_model(load_tables(spark, root), _ledger(spark, root), folder)
+
+
+def decision_history(spark: SparkSession, root: str) -> DataFrame:
+    return audit.decision_history(load_tables(spark, root))
+
+
+def repayment_plans(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Writes the plans, every instalment and the unusable applications to ``folder``; returns the plans."""
+    return repayment.repayment_plans(spark, load_tables(spark, root), folder or work_dir(spark, "repayment"))
+
+
+def loan_loss_provisions(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Writes the rates between stages of arrears to ``folder``; returns each loan's provision."""
+    return provisions.loan_loss_provisions(spark, load_tables(spark, root), _ledger(spark, root), folder or work_dir(spark, "provisions"))

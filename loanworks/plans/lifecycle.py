@@ -44,8 +44,8 @@ def approved_totals_by_multiplicity(tables: LoanTables) -> DataFrame:
     )
 
 
-def clean_application_decisions(tables: LoanTables) -> DataFrame:
-    """Worst-history decisions on current data only.
+def clean_decisions(tables: LoanTables) -> DataFrame:
+    """Worst-history decisions on current data only, with all their columns.
 
     The latest version of each application, the latest bureau pull of each
     customer, and income and asset rows with exact copies removed. A current
@@ -68,7 +68,12 @@ def clean_application_decisions(tables: LoanTables) -> DataFrame:
             ("credit_history", "customer_id"): applicants.where("false"),
         }
     )
-    return decisions(cleaned, WORST_HISTORY_POLICY).select(
+    return decisions(cleaned, WORST_HISTORY_POLICY)
+
+
+def clean_application_decisions(tables: LoanTables) -> DataFrame:
+    """What the policy says about the current version of each application."""
+    return clean_decisions(tables).select(
         "application_id",
         "customer_id",
         "received_at",

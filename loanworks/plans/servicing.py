@@ -41,7 +41,10 @@ def daily_balances(ledger: DataFrame, closing: dt.date = CLOSING_DAY) -> DataFra
         return F.sum(F.when(F.col("entry_type") == kind, F.col("amount_cents")).otherwise(0))
 
     days = entries.groupBy("application_id", "day").agg(
-        total("DUE").alias("due"), total("PAID").alias("paid"), F.count_if(F.col("entry_type") == "DUE").alias("instalments")
+        total("DUE").alias("due"),
+        total("PAID").alias("paid"),
+        F.count_if(F.col("entry_type") == "DUE").alias("instalments"),
+        F.max(F.when(F.col("entry_type") == "DUE", F.col("amount_cents"))).alias("instalment"),
     )
     by_day = Window.partitionBy("application_id").orderBy("day")
     return days.select(
@@ -51,16 +54,22 @@ def daily_balances(ledger: DataFrame, closing: dt.date = CLOSING_DAY) -> DataFra
         F.sum("due").over(by_day).alias("due"),
         F.sum("paid").over(by_day).alias("paid"),
         "instalments",
+        "instalment",
     )
 
 
-def settled_loans(ledger: DataFrame, closing: dt.date = CLOSING_DAY) -> DataFrame:
-    """One row per loan: its totals, how late it is and was at worst, and when it became seriously late.
+def days_late(period: Column) -> Column:
+    """How many days past due a loan is at the end of a period."""
+    return F.coalesce(F.datediff(period["until"], period["since"]), F.lit(0))
+
+
+def loan_periods(ledger: DataFrame, closing: dt.date = CLOSING_DAY) -> DataFrame:
+    """One row per loan with its daily totals (``steps``) and the ``periods`` between its entries, in order.
 
-    A loan is late since the first day by which more was due than has been paid
-    by now. Accounts without an instalment are no loans.
+    ``since`` is the first day by which more was due than has been paid in that
+    period; it is null while the loan is not late. Accounts without an instalment are no loans.
     """
-    steps = F.sort_array(F.collect_list(F.struct("day", "until", "due", "paid"))).alias("steps")
+    steps = F.sort_array(F.collect_list(F.struct("day", "until", "due", "paid", "instalment"))).alias("steps")
     loans = (
         daily_balances(ledger, closing).groupBy("application_id")
         .agg(steps, F.sum("instalments").alias("instalments")).where("instalments > 0")
@@ -70,12 +79,14 @@ def settled_loans(ledger: DataFrame, closing: dt.date = CLOSING_DAY) -> DataFram
         unpaid = F.filter("steps", lambda s: (s["day"] <= step["day"]) & (s["due"] > step["paid"]))
         return F.struct(step["day"].alias("day"), step["until"].alias("until"), F.try_element_at(unpaid, F.lit(1))["day"].alias("since"))
 
-    def days_late(p: Column) -> Column:
-        return F.coalesce(F.datediff(p["until"], p["since"]), F.lit(0))
+    return loans.withColumn("periods", F.transform("steps", period))
 
+
+def settled_loans(ledger: DataFrame, closing: dt.date = CLOSING_DAY) -> DataFrame:
+    """One row per loan: its totals, how late it is and was at worst, and when it became seriously late."""
     serious = F.filter("periods", lambda p: days_late(p) > SERIOUS_DAYS)
     last = F.element_at("steps", -1)
-    return loans.withColumn("periods", F.transform("steps", period)).select(
+    return loan_periods(ledger, closing).select(
         "application_id",
         last["due"].alias("due_cents"),
         last["paid"].alias("paid_cents"),

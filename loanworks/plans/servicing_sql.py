@@ -10,7 +10,7 @@ from loanworks.plans.reference_sql import CLEAN_APPLICATION_DECISIONS_SQL
 
 CURRENT_CTE = """
 current_apps AS (
-    SELECT DISTINCT ON (application_id) application_id, customer_id, loan_amount, submitted_at
+    SELECT DISTINCT ON (application_id) application_id, customer_id, loan_amount, loan_term_months, submitted_at
     FROM loan_application ORDER BY application_id, received_at DESC
 )"""
 
@@ -163,3 +163,38 @@ ASOF LEFT JOIN pulls p ON p.customer_id = a.customer_id AND p.reported_at < a.su
 LEFT JOIN past_counts USING (application_id)
 LEFT JOIN behind USING (application_id)
 """
+
+# The chance to be in default k months ahead, for k = 0 to 12, each from the one before.
+DEFAULT_CHANCE_CTES = "".join(
+    f""",
+chance_{k} AS (
+    SELECT i.stage, CASE WHEN i.stage = 3 THEN 1 WHEN count(r.rate) = 0 THEN 0 ELSE sum(r.rate * c.chance) END AS chance
+    FROM range(4) i(stage) LEFT JOIN rates r ON r.stage = i.stage LEFT JOIN chance_{k - 1} c ON c.stage = r.next GROUP BY i.stage
+)"""
+    for k in range(1, 13)
+)
+
+LOAN_LOSS_PROVISIONS_SQL = f"""
+WITH {REPAYMENT_CTES}, {CURRENT_CTE},
+first_due AS (
+    SELECT application_id, min(day) AS first_day, count(*) AS instalments, max(day) AS last_day FROM entries WHERE entry_type = 'DUE' GROUP BY ALL
+),
+latest_due AS (
+    SELECT application_id, max(amount_cents) AS instalment FROM entries JOIN first_due USING (application_id)
+    WHERE entry_type = 'DUE' AND day = last_day GROUP BY ALL
+),
+month_ends AS (
+    SELECT application_id, day, CASE WHEN late <= 0 THEN 0 WHEN late <= 30 THEN 1 WHEN late <= 60 THEN 2 ELSE 3 END AS stage
+    FROM lateness JOIN first_due USING (application_id) WHERE day = last_day(day) AND day >= first_day
+),
+moves AS (SELECT stage, lead(stage) OVER (PARTITION BY application_id ORDER BY day) AS next FROM month_ends),
+rates AS (
+    SELECT stage, next, count(*) / sum(count(*)) OVER (PARTITION BY stage) AS rate FROM moves WHERE next IS NOT NULL GROUP BY stage, next
+),
+chance_0 AS (SELECT stage, CASE WHEN stage = 3 THEN 1 ELSE 0 END AS chance FROM range(4) i(stage)){DEFAULT_CHANCE_CTES}
+SELECT application_id, stage::INT,
+       (arrears_cents + coalesce(greatest(loan_term_months - instalments, 0) * instalment, 0))::BIGINT AS exposure, chance, exposure * chance
+FROM loans JOIN first_due USING (application_id) JOIN latest_due USING (application_id)
+JOIN month_ends USING (application_id) JOIN chance_12 USING (stage) LEFT JOIN current_apps USING (application_id)
+WHERE day = DATE '2026-12-31'
+"""

@@ -75,6 +75,7 @@ CASES = [
     (jobs.vintage_delinquency, servicing_sql.VINTAGE_DELINQUENCY_SQL),
     (jobs.policy_backtest, servicing_sql.POLICY_BACKTEST_SQL),
     (jobs.loan_to_value_check, servicing_sql.LOAN_TO_VALUE_CHECK_SQL),
+    (jobs.loan_loss_provisions, servicing_sql.LOAN_LOSS_PROVISIONS_SQL),
     (jobs.connected_borrower_exposure, servicing_sql.CONNECTED_BORROWER_EXPOSURE_SQL),
 ]
 
