@@ -23,6 +23,7 @@ from loanworks.plans import (
     incremental,
     lifecycle,
     models,
+    payment_matching,
     provisions,
     repayment,
     reports,
@@ -425,3 +426,8 @@ def repayment_plans(spark: SparkSession, root: str, folder: str | None = None) -
 def loan_loss_provisions(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Writes the rates between stages of arrears to ``folder``; returns each loan's provision."""
     return provisions.loan_loss_provisions(spark, load_tables(spark, root), _ledger(spark, root), folder or work_dir(spark, "provisions"))
+
+
+def unassigned_payment_matching(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Writes the payments that stay unmatched to ``folder``; returns the matches."""
+    return payment_matching.match_payments(spark, _ledger(spark, root), folder or work_dir(spark, "payment-matching"))
