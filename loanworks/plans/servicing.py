@@ -12,9 +12,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanworks.functions import rules
 from loanworks.functions.timeparts import utc_date
 from loanworks.operators.versions import current_applications
-from loanworks.plans.decisions import loan_decisions_scaled_credit, loan_decisions_worst_history
+from loanworks.plans.decisions import decisions
+from loanworks.policy import WORST_HISTORY_POLICY
 from loanworks.sources.tables import LoanTables
 
 CLOSING_DAY = dt.date(2026, 12, 31)
@@ -128,6 +130,28 @@ def vintage_delinquency(tables: LoanTables, ledger: DataFrame, closing: dt.date
     )
 
 
+def outcomes_by_policy(tables: LoanTables, lo: float = 300.0, hi: float = 850.0) -> DataFrame:
+    """Per application, the distinct ``outcomes`` (policy, decision, risk category) under the default policy and with rescaled bureau scores.
+
+    Both policies decide the same rows, so one frame gives both.
+    """
+    policy = WORST_HISTORY_POLICY
+    score = rules.weighted_risk_score(
+        rules.scaled_credit_score("credit_score", lo, hi), "income_risk_score", "employment_risk_score", "asset_risk_score", policy
+    )
+    decided = decisions(tables, policy).withColumn("scaled_category", rules.risk_category(score, policy))
+    both = F.array(
+        _outcome("default", F.col("decision"), F.col("risk_category")),
+        _outcome("scaled", rules.loan_decision("scaled_category", "dti_ratio", policy), F.col("scaled_category")),
+    )
+    each = decided.select("application_id", F.explode(both).alias("outcome"))
+    return each.groupBy("application_id").agg(F.collect_set("outcome").alias("outcomes"))
+
+
+def _outcome(policy: str, decision: Column, category: Column) -> Column:
+    return F.struct(F.lit(policy).alias("policy"), decision.alias("decision"), category.alias("risk_category"))
+
+
 def policy_backtest(tables: LoanTables, ledger: DataFrame) -> DataFrame:
     """How loans were repaid, by what the policy says about their applications.
 
@@ -135,19 +159,10 @@ def policy_backtest(tables: LoanTables, ledger: DataFrame) -> DataFrame:
     were booked without regard to either. A loan whose application has several
     outcomes counts under each; one without any counts under ``NONE``.
     """
-    loans = settled_loans(ledger)
-    policies = {"default": loan_decisions_worst_history(tables), "scaled": loan_decisions_scaled_credit(tables)}
-    outcomes = None
-    for name, decided in policies.items():
-        pairs = decided.select("application_id", "decision", "risk_category").distinct().withColumn("decided", F.lit(True))
-        judged = loans.join(pairs, "application_id", "left").withColumn("policy", F.lit(name))
-        outcomes = judged if outcomes is None else outcomes.unionByName(judged)
-
-    def known(column: str) -> Column:
-        return F.when(F.col("decided"), F.col(column)).otherwise(NO_DECISION).alias(column)
-
+    none = F.array(*[_outcome(policy, F.lit(NO_DECISION), F.lit(NO_DECISION)) for policy in ("default", "scaled")])
+    judged = settled_loans(ledger).join(outcomes_by_policy(tables), "application_id", "left")
     serious = F.count_if(F.col("days_past_due_max") > SERIOUS_DAYS)
-    return outcomes.groupBy("policy", known("decision"), known("risk_category")).agg(
+    return judged.select("*", F.inline(F.coalesce("outcomes", none))).groupBy("policy", "decision", "risk_category").agg(
         F.count("*").alias("loans"),
         serious.alias("delinquent_loans"),
         (serious / F.count("*")).alias("delinquency_rate"),

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from comparison import multiset
 from loanworks.operators import skew
 from loanworks.plans import decisions as D
-from loanworks.plans import lifecycle, models, reports, underwrite
-from loanworks.sources.tables import load_tables
+from loanworks.plans import lifecycle, models, reports, servicing, underwrite
+from loanworks.sources.tables import load_tables, read_table, table_path
 
 
 def plan_text(df) -> str:
@@ -54,3 +54,11 @@ def test_a_customer_with_a_third_of_the_applications_is_split_without_changing_r
     monkeypatch.setattr(skew, "ROWS_PER_BUCKET", 50)
     split = [multiset(query(tables).collect()) for query in queries]
     assert split == whole and all(whole)
+
+
+def test_a_back_test_decides_every_application_once(spark, small_dir):
+    tables = load_tables(spark, small_dir)
+    ledger = read_table(spark, table_path(small_dir, "loan_ledger"), "loan_ledger")
+    scans = plan_text(servicing.policy_backtest(tables, ledger)).count("FileScan")
+    once = plan_text(D.loan_decisions_worst_history(tables)).count("FileScan")
+    assert scans == once + 1  # and the ledger
