@@ -57,6 +57,27 @@ def test_random_ledgers(spark, tmp_path, seed):
     assert unmatched and unmatched.isdisjoint(w[0] for w in want)
 
 
+def test_many_payments_of_one_amount_need_few_rounds(spark, tmp_path):
+    """All payments of a day want the same instalments; deciding only the best fit of each at a time would take 60 rounds."""
+    day = dt.datetime(2026, 3, 1)
+    ledger = spark.createDataFrame([(n, n, "DUE", 100, day) for n in range(60)] + [(100 + n, None, "PAID", 100, day) for n in range(60)], LEDGER)
+    assert sorted(map(tuple, match_payments(spark, ledger, str(tmp_path)).collect())) == [(100 + n, n, n, 100, 0) for n in range(60)]
+    assert len(list(tmp_path.glob("round=*"))) <= 2
+
+
+@pytest.mark.parametrize("rows_together", [0, 1000])
+def test_loans_with_instalments_in_several_stretches(spark, tmp_path, rows_together):
+    r = random.Random(rows_together)
+    rows = []
+    for entry in range(500):
+        loan = None if r.random() < 0.4 else r.randrange(30)
+        kind = "PAID" if loan is None or r.random() < 0.3 else "DUE"
+        rows.append((entry, loan, kind, r.choice((100, 100, 150)), dt.datetime(2026, r.randrange(1, 13), r.choice((1, 2, 3, 5)))))
+    ledger = spark.createDataFrame(rows, LEDGER)
+    found = match_payments(spark, ledger, str(tmp_path), rows_together=rows_together)
+    assert sorted(map(tuple, found.collect())) == sorted(one_by_one(ledger))
+
+
 def test_odd_tables(spark, odd_dir, tmp_path):
     found = jobs.unassigned_payment_matching(spark, odd_dir, str(tmp_path)).collect()
     assert sorted(map(tuple, found)) == sorted(one_by_one(read_table(spark, table_path(odd_dir, "loan_ledger"), "loan_ledger")))
