@@ -6,11 +6,15 @@ timer for the day on which it will have been late for too long unless it pays;
 so an alert also comes on a day without entries. The watermark only moves with
 arriving entries. ``end_day`` tells the stream that a day is over when nothing
 else does.
+
+Loans are looked after in groups: calling Python once for each of very many
+loans would take far longer than the work itself.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -24,7 +28,10 @@ from loanworks.plans.servicing import CLOSING_DAY, SERIOUS_DAYS
 from loanworks.schemas import LOAN_LEDGER
 
 ALERTS = "application_id long, alert_date date, overdue_cents long"
-LOAN_STATE = "due long, paid long, days array<int>, dues array<long>, waiting array<long>, alerted boolean"  # waiting: day, due, paid of open days
+LOAN_GROUPS = 512
+# By application: what is due and paid, the days on which the total due changed and those totals, (day, due, paid) of open
+# days, and the day of the next alert if nothing more is paid. A loan that has had its alert keeps null.
+GROUP_STATE = "loans string"
 Entry = tuple[int, int, int]  # day, due, paid
 LATENESS = "1 day"  # entries of a day may arrive in several files, but none after those of the day after the next
 EPOCH = dt.date(1970, 1, 1)
@@ -65,33 +72,52 @@ class LoanAccount:
         return None if serious is None else (serious, ahead.due - ahead.paid)
 
 
+def _look_at(known: list, new: list[Entry], settled: int, closing: int) -> tuple[list | None, tuple[int, int] | None]:
+    """What is kept of a loan after its ``new`` entries and the ``settled`` days, and its alert if it is due."""
+    due, paid, days, dues, waiting, _ = known
+    account = LoanAccount(due, paid, days, dues)
+    totals: dict[int, tuple[int, int]] = {}
+    for day, owed, got in [*waiting, *new]:
+        before = totals.get(day, (0, 0))
+        totals[day] = (before[0] + owed, before[1] + got)
+    entries = [(day, *totals[day]) for day in sorted(totals)]
+    alert = account.first_alert(entries)
+    if alert and alert[0] <= min(settled, closing):
+        return None, alert
+    for entry in entries:
+        if entry[0] <= settled:
+            account.book(*entry)
+    coming = alert[0] if alert and alert[0] <= closing else None
+    return [account.due, account.paid, account.days, account.dues, [e for e in entries if e[0] > settled], coming], None
+
+
 def _watch(closing: int):
     def run(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Add a loan's new entries, or look at it again because its timer has run out."""
-        by_day = pd.concat([frame.groupby("day")[["due", "paid"]].sum() for frame in frames] or [pd.DataFrame()])
-        due, paid, days, dues, waiting, alerted = state.getOption or (0, 0, [], [], [], False)
-        if pd.isna(key[0]) or alerted:
+        """Add the new entries of a group of loans, and look again at those whose time has run out."""
+        new: dict[int, list[Entry]] = {}
+        for frame in frames:
+            if pd.isna(key[0]):
+                continue
+            by_day = frame[frame["day"] <= closing].groupby(["application_id", "day"], as_index=False)[["due", "paid"]].sum()
+            for loan, *entry in zip(*[by_day[c].tolist() for c in ("application_id", "day", "due", "paid")], strict=True):
+                new.setdefault(loan, []).append(tuple(entry))
+        if pd.isna(key[0]):
             return
-        account = LoanAccount(due, paid, days, dues)
-        totals: dict[int, list[int]] = {}
-        for day, *amounts in [*zip(*[iter(waiting)] * 3, strict=True), *by_day.itertuples(name=None)]:
-            if day <= closing:
-                totals[int(day)] = [a + int(b) for a, b in zip(totals.get(day, (0, 0)), amounts, strict=True)]
-        entries = [(day, *totals[day]) for day in sorted(totals)]
-
+        loans = {int(loan): known for loan, known in json.loads(state.get[0]).items()} if state.exists else {}
         settled = state.getCurrentWatermarkMs() // MILLIS_PER_DAY - 1
-        alert = account.first_alert(entries)
-        if alert and alert[0] <= min(settled, closing):
-            state.update((0, 0, [], [], [], True))
-            yield pd.DataFrame({"application_id": [key[0]], "alert_date": [EPOCH + dt.timedelta(days=alert[0])], "overdue_cents": [alert[1]]})
-            return
-        for entry in entries:
-            if entry[0] <= settled:
-                account.book(*entry)
-        waiting = [value for entry in entries if entry[0] > settled for value in entry]
-        state.update((account.due, account.paid, account.days, account.dues, waiting, False))
-        if alert and alert[0] <= closing:
-            state.setTimeoutTimestamp((alert[0] + 1) * MILLIS_PER_DAY)
+        alerts = []
+        for loan in [*new, *(x for x, known in loans.items() if x not in new and known and (known[4] or (known[5] is not None and known[5] <= settled)))]:
+            known = loans.get(loan, [0, 0, [], [], [], None])
+            if known is not None:
+                loans[loan], alert = _look_at(known, new.get(loan, []), settled, closing)
+                if alert:
+                    alerts.append((loan, EPOCH + dt.timedelta(days=alert[0]), alert[1]))
+        state.update((json.dumps(loans, separators=(",", ":")),))
+        coming = min((known[5] for known in loans.values() if known and known[5] is not None), default=None)
+        if coming is not None:
+            state.setTimeoutTimestamp((coming + 1) * MILLIS_PER_DAY)
+        if alerts:
+            yield pd.DataFrame(alerts, columns=["application_id", "alert_date", "overdue_cents"])
 
     return run
 
@@ -122,8 +148,12 @@ def delinquency_alerts(ledger: DataFrame, closing: dt.date = CLOSING_DAY) -> Dat
     amount = lambda kind: F.coalesce(F.when(F.col("entry_type") == kind, F.col("amount_cents").cast("long")), F.lit(0)).alias(kind.lower())
     day = F.floor(F.unix_micros("booked_at") / MICROS_PER_DAY).alias("day")
     entries = ledger.withWatermark("booked_at", LATENESS).dropDuplicates(["entry_id", "booked_at"])
-    return entries.select("application_id", "booked_at", day, amount("DUE"), amount("PAID")).groupBy("application_id").applyInPandasWithState(
-        _watch((closing - EPOCH).days), ALERTS, LOAN_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    loan = F.col("application_id")
+    group = F.when(loan.isNotNull(), F.pmod(F.xxhash64(loan), F.lit(LOAN_GROUPS))).alias("loans")
+    # Missing applications get a number, so that the others stay whole numbers in pandas; their group is left out.
+    numbered = F.coalesce(loan, F.lit(0)).alias("application_id")
+    return entries.select(group, numbered, "booked_at", day, amount("DUE"), amount("PAID")).groupBy("loans").applyInPandasWithState(
+        _watch((closing - EPOCH).days), ALERTS, GROUP_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
 
 

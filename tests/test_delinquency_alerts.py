@@ -75,3 +75,15 @@ def test_alerts_match_the_reference_on_the_stored_ledger(spark, tmp_path, small_
     delinquency.end_day(spark, landing)
     delinquency.watch_ledger(delinquency.ledger_entries(spark, landing, 3), out, str(tmp_path / "checkpoint")).awaitTermination()
     assert_same_rows(spark.read.parquet(out).collect(), duck_for(small_dir).execute(DELINQUENCY_ALERTS_SQL).fetchall())
+
+
+def test_very_many_loans_share_few_state_rows(spark, tmp_path):
+    """One Python call for each loan and micro-batch took too long on a large ledger."""
+    landing, at = str(tmp_path / "in"), F.lit(dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc))
+    spark.range(3000).select(F.col("id").alias("entry_id"), F.col("id").alias("application_id"), F.lit("DUE").alias("entry_type"), F.lit(100).alias("amount_cents"), at.alias("booked_at")).coalesce(1).write.parquet(landing)
+    delinquency.end_day(spark, landing, CLOSING)
+    query = delinquency.watch_ledger(delinquency.ledger_entries(spark, landing), str(tmp_path / "out"), str(tmp_path / "checkpoint"), CLOSING)
+    query.awaitTermination()
+    states = [o["numRowsTotal"] for p in query.recentProgress for o in p["stateOperators"] if "dedupe" not in o["operatorName"].lower()]
+    assert 0 < max(states) <= delinquency.LOAN_GROUPS
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 3000
