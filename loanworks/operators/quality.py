@@ -87,18 +87,17 @@ def duplicate_key_report(tables: LoanTables) -> DataFrame:
 def orphan_detail_rows(tables: LoanTables) -> DataFrame:
     """Income and asset rows whose application_id is NULL or names no application.
 
-    Rows are counted per id before the join, so many rows with one id, or with
-    none, reach it as one.
+    The rows of all three tables are counted per id in one go. That takes much
+    less memory than joining the counts, and many rows with one id, or with
+    none, reach its task as few.
     """
-    known = tables.loan_application.select("application_id").where(
-        F.col("application_id").isNotNull()
-    ).distinct()
-    parts = []
-    for table in ("income_employment", "assets_liabilities"):
-        counts = dict(tables.items())[table].groupBy("application_id").agg(F.count(F.lit(1)).alias("row_count"))
-        orphans = counts.join(known, "application_id", "left_anti")
-        parts.append(orphans.select(F.lit(table).alias("table_name"), "application_id", "row_count"))
-    return reduce(DataFrame.unionByName, parts)
+    frames, details = dict(tables.items()), ("income_employment", "assets_liabilities")
+    ids = reduce(DataFrame.unionByName, [frames[t].select("application_id", F.lit(t).alias("t")) for t in ("loan_application", *details)])
+    counts = ids.groupBy("application_id").agg(
+        F.max(F.col("t") == "loan_application").alias("known"), *[F.count_if(F.col("t") == t).alias(t) for t in details]
+    )
+    per_table = F.array(*[F.struct(F.lit(t).alias("table_name"), "application_id", F.col(t).alias("row_count")) for t in details])
+    return counts.where("application_id is null or not known").select(F.inline(per_table)).where("row_count > 0")
 
 
 def employment_status_values(tables: LoanTables) -> DataFrame:

@@ -7,15 +7,18 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from comparison import multiset
 from loanworks.functions.fold import fold_status_text
+from loanworks.operators import quality
 from loanworks.operators.quality import employment_status_values
 from loanworks.operators.ranking import with_positions
 from loanworks.operators.skew import hot_keys, skew_join
 from loanworks.plans import approx
 from loanworks.plans.decisions import loan_decisions_worst_history
-from loanworks.sources.tables import load_tables
+from loanworks.schemas import TABLE_SCHEMAS
+from loanworks.sources.tables import LoanTables, load_tables
 
 
 def skewed_frames(spark):
@@ -221,3 +224,14 @@ def test_frozen_hot_keys_are_reused_and_dropped_with_their_table(spark, small_di
     assert "FileScan" not in plan and "HashAggregate" not in plan
     assert frozen.replace(loan_history=tables.loan_history).hot_sets == {}
     assert ("loan_history", "customer_id") in frozen.replace(credit_history=tables.credit_history).hot_sets
+
+
+def test_orphan_rows_are_counted_without_a_join(spark):
+    """Joining the counts of all ids took several times the memory in one task."""
+    ids = {"loan_application": [1, 1, 2], "income_employment": [1, 3, 3, None], "assets_liabilities": [2, 3, None, None]}
+    frames = {n: spark.createDataFrame([(i, *[None] * (len(s) - 1)) for i in ids.get(n, [])], T.StructType([T.StructField(f.name, f.dataType) for f in s])) for n, s in TABLE_SCHEMAS.items()}
+    orphans = quality.orphan_detail_rows(LoanTables(**frames))
+    assert {tuple(r) for r in orphans.collect()} == {
+        ("income_employment", 3, 2), ("income_employment", None, 1), ("assets_liabilities", 3, 1), ("assets_liabilities", None, 2)
+    }
+    assert "Join" not in orphans._jdf.queryExecution().optimizedPlan().toString()
