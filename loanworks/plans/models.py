@@ -25,6 +25,7 @@ from loanworks.operators.versions import latest_credit_pull
 from loanworks.operators.skew import skew_join
 from loanworks.plans.decisions import applicant_hot_customers, decisions
 from loanworks.policy import WORST_HISTORY_POLICY, Policy
+from loanworks.session import work_dir
 from loanworks.sources.tables import LoanTables
 
 HOLDOUT_BUCKETS = 5
@@ -120,6 +121,9 @@ def holdout_auc(predictions: DataFrame) -> float:
 
 
 RISK_FACTORS = ("credit", "income", "employment", "assets")
+CALIBRATION_ROWS = (
+    "application_id long, customer_id long, credit double, income double, employment double, assets double, label double, holdout boolean"
+)
 
 
 def calibration_set(tables: LoanTables, policy: Policy = WORST_HISTORY_POLICY) -> DataFrame:
@@ -158,7 +162,9 @@ def risk_weight_calibration(spark: SparkSession, tables: LoanTables) -> DataFram
     are the fitted weights. One row per factor with the current weight, the
     fitted weight, the raw coefficient and the held-out area under the curve.
     """
-    data = calibration_set(tables).withColumn("holdout", holdout_flag("customer_id"))
+    path = work_dir(spark, "calibration-rows")
+    calibration_set(tables).withColumn("holdout", holdout_flag("customer_id")).write.parquet(path)
+    data = spark.read.schema(CALIBRATION_ROWS).parquet(path)  # fitting and judging read them several times
     assembler = VectorAssembler(inputCols=list(RISK_FACTORS), outputCol="features")
     lr = LogisticRegression(
         featuresCol="features",

@@ -93,3 +93,19 @@ def test_default_chances_rank_later_loans(spark, data_dir, tmp_path):
     bad, good = ([r.default_probability for r in scored if r.defaulted is outcome] for outcome in (True, False))
     assert sum((b > g) + (b == g) / 2 for b in bad for g in good) / (len(bad) * len(good)) >= 0.6
     assert PipelineModel.load(str(tmp_path / "model")).stages
+
+
+def test_calibration_builds_its_rows_once(spark, monkeypatch):
+    """Fitting and judging read the rows many times, which must not repeat the joins behind them."""
+    built = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            built.add(len(batch))
+            yield batch
+
+    score = lambda seed: (F.rand(seed) * 100).alias(models.RISK_FACTORS[seed])
+    rows = spark.range(500).select(F.col("id").alias("application_id"), F.col("id").alias("customer_id"), *map(score, range(4)), (F.col("id") % 2).cast("double").alias("label"))
+    monkeypatch.setattr(models, "calibration_set", lambda tables: rows.mapInPandas(counted, rows.schema))
+    assert len(models.risk_weight_calibration(spark, None).collect()) == 4
+    assert built.value == 500
