@@ -27,6 +27,8 @@ from pyspark.sql.types import LongType
 DEFAULT_FRACTION = 1.0 / 2000.0
 # A hot key is split into about one bucket per this many rows; a key with fewer stays whole.
 ROWS_PER_BUCKET = 200_000
+# Tasks that hold their rows in memory get about this many.
+ROWS_PER_TASK = 500_000
 _HOT = "_hot_key"
 _BUCKETS = "_buckets"
 _SMALL_BUCKETS = "_small_buckets"
@@ -146,6 +148,15 @@ def skew_join(
     return joined.drop(_SALT, _SMALL_SALT, _HOT, _PRESENT)
 
 
+def spread(rows: DataFrame, *keys: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The rows hashed by ``keys`` over tasks of about ``rows_per_task`` rows.
+
+    Adaptive execution sizes tasks by compressed bytes. Rows of a few regular
+    columns compress so well that such a task would hold many millions of them.
+    """
+    return rows.repartition(max(1, -(-rows.count() // rows_per_task)), *keys)
+
+
 def table_hot_keys(tables, table: str, column: str) -> DataFrame:
     """Hot keys of one input table's column, precomputed on ``tables`` when available."""
     frozen = tables.hot_sets.get((table, column))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loanworks.functions.timeparts import MICROS_PER_DAY
 from loanworks.operators.asof import known_at
+from loanworks.operators.skew import spread
 from loanworks.operators.versions import current_applications
 from loanworks.plans.servicing import SERIOUS_DAYS, daily_balances
 from loanworks.sources.tables import LoanTables
@@ -28,10 +29,14 @@ def credit_facts(tables: LoanTables) -> DataFrame:
 
 
 def past_loan_facts(tables: LoanTables) -> DataFrame:
-    """Past loans per customer and report, so an account with very many loans has few rows."""
-    loans = tables.loan_history.where("customer_id is not null").dropDuplicates(["history_id"])
-    late = F.count_if(F.col("days_past_due_max") > SERIOUS_DAYS)
-    return loans.groupBy("customer_id", _after("reported_at").alias("at")).agg(F.count("*").alias("past_loans"), late.alias("delinquent_loans"))
+    """Past loans per customer and report, so an account with very many loans has few rows.
+
+    Copies of a loan share its customer and report, so they meet where the loans are counted.
+    """
+    late = (F.col("days_past_due_max") > SERIOUS_DAYS).alias("late")
+    loans = tables.loan_history.select("customer_id", _after("reported_at").alias("at"), "history_id", late)
+    known = spread(loans, "customer_id", "at").where("customer_id is not null").dropDuplicates(["customer_id", "at", "history_id"])
+    return known.groupBy("customer_id", "at").agg(F.count("*").alias("past_loans"), F.count_if("late").alias("delinquent_loans"))
 
 
 def first_receipts(tables: LoanTables) -> DataFrame:
@@ -48,7 +53,7 @@ def arrears_facts(tables: LoanTables, ledger: DataFrame) -> DataFrame:
     """
     by_day = Window.partitionBy("application_id").orderBy("day")
     behind = F.when(F.sum("instalments").over(by_day) > 0, F.greatest(F.col("due") - F.col("paid"), F.lit(0))).otherwise(0)
-    days = daily_balances(ledger).withColumn("behind", behind)
+    days = daily_balances(spread(ledger, "entry_id")).withColumn("behind", behind)
     change = F.col("behind") - F.coalesce(F.lag("behind").over(by_day), F.lit(0))
     changes = days.select("application_id", ((F.unix_date("day") + 1) * F.lit(MICROS_PER_DAY)).alias("known"), change.alias("arrears_cents"))
     loans = changes.where("arrears_cents != 0").join(first_receipts(tables), "application_id")
@@ -73,4 +78,5 @@ def on_record(tables: LoanTables, applications: DataFrame, ledger: DataFrame | N
 
 def application_history_features(tables: LoanTables, ledger: DataFrame) -> DataFrame:
     """One row per application: its customer's bureau record, past loans, earlier applications and arrears when it was submitted."""
+    tables = tables.replace(loan_application=spread(tables.loan_application, "application_id"))
     return on_record(tables, current_applications(tables).select("application_id", "customer_id", "submitted_at"), ledger)

@@ -5,12 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from comparison import assert_same_rows, duck_for
 from loanworks.operators.asof import known_at
+from loanworks.operators.skew import spread
 from loanworks.plans.applicant_history import application_history_features, on_record
 from loanworks.plans.default_model import application_figures
 from loanworks.operators.versions import current_applications
 from loanworks.plans.servicing_sql import APPLICATION_HISTORY_FEATURES_SQL
+from loanworks.schemas import TABLE_SCHEMAS
 from loanworks.sources.tables import load_tables, read_table, table_path
 
 DAY = 86_400_000_000
@@ -50,3 +54,12 @@ def test_later_reports_change_no_feature(spark, small_dir):
     later = tables.replace(credit_history=tables.credit_history.union(pulls), loan_history=tables.loan_history.union(loans))
     assert_same_rows(application_figures(later, apps).collect(), application_figures(tables, apps).collect())
     assert on_record(tables, apps).count() == apps.count()
+
+
+def test_each_task_drops_copies_of_a_bounded_number_of_past_loans(spark):
+    at = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    loans = spark.createDataFrame([(i // 2, i // 2 % 7, 0, at) for i in range(4000)], TABLE_SCHEMAS["loan_history"])
+    spread_out = spread(loans, "history_id", rows_per_task=500)
+    sizes = [r[0] for r in spread_out.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert len(sizes) == 8 and max(sizes) < 1000
+    assert spread_out.dropDuplicates(["history_id"]).count() == 2000
