@@ -50,7 +50,25 @@ def application_figures(tables: LoanTables, applications: DataFrame) -> DataFram
     assets = tables.assets_liabilities.groupBy("application_id").agg(
         *[F.avg(_finite(c)).alias(c) for c in ("monthly_expenses", "savings_balance", "asset_risk_score")]
     )
-    return on_record(tables, applications.join(income, "application_id", "left").join(assets, "application_id", "left"))
+    return on_record(tables, applications).join(income, "application_id", "left").join(assets, "application_id", "left")
+
+
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows written once and read back, for tables that are read many times."""
+    spark, path = rows.sparkSession, work_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def booked_loans(tables: LoanTables, outcomes: DataFrame) -> tuple[DataFrame, LoanTables]:
+    """The applications with an outcome, and the tables without rows of other applicants.
+
+    Few applications are booked, so everything after this works on a small part of the tables.
+    """
+    booked = tables.loan_application.join(outcomes, "application_id", "left_semi")
+    loans = _stored(current_applications(tables.replace(loan_application=booked)).join(outcomes, "application_id"), "booked-loans")
+    keys = {"income_employment": "application_id", "assets_liabilities": "application_id"}
+    return loans, tables.replace(**{name: rows.join(loans, keys.get(name, "customer_id"), "left_semi") for name, rows in tables.items()})
 
 
 def with_features(figures: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -84,12 +102,11 @@ def default_probability_model(
     nothing to learn from, no model is saved, and every chance is one half.
     """
     defaulted = (F.col("days_past_due_max") > SERIOUS_DAYS).alias("defaulted")
-    loans = current_applications(tables).join(settled_loans(ledger).select("application_id", defaulted), "application_id")
-    rows, features = with_features(application_figures(tables, loans))
+    outcomes = _stored(settled_loans(ledger).select("application_id", defaulted), "loan-outcomes")
+    loans, theirs = booked_loans(tables, outcomes)
+    rows, features = with_features(application_figures(theirs, loans))
     rows = rows.select("application_id", "submitted_at", "defaulted", F.col("defaulted").cast("double").alias("label"), *features)
-    spark, path = ledger.sparkSession, work_dir(ledger.sparkSession, "default-rows")
-    rows.write.parquet(path)  # training reads them many times
-    rows = spark.read.schema(rows.schema).parquet(path)
+    rows = _stored(rows, "default-rows")
     known, later = rows.where(F.col("submitted_at") < F.lit(learn_before)), rows.where(F.col("submitted_at") >= F.lit(learn_before))
     if known.isEmpty():
         return later.select("application_id", F.lit(0.5).alias("default_probability"), "defaulted")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loanworks import jobs
 from loanworks.plans import models
+from loanworks.plans.default_model import booked_loans
 from loanworks.schemas import TABLE_SCHEMAS
 from loanworks.sources.tables import LoanTables, load_tables
 
@@ -109,3 +110,15 @@ def test_calibration_builds_its_rows_once(spark, monkeypatch):
     monkeypatch.setattr(models, "calibration_set", lambda tables: rows.mapInPandas(counted, rows.schema))
     assert len(models.risk_weight_calibration(spark, None).collect()) == 4
     assert built.value == 500
+
+
+def test_default_model_works_on_rows_of_booked_applicants_only(spark, small_dir):
+    tables = load_tables(spark, small_dir)
+    ids = [r[0] for r in tables.loan_application.where("customer_id is not null").select("application_id").distinct().limit(5).collect()]
+    loans, theirs = booked_loans(tables, spark.createDataFrame([(i, False) for i in ids], "application_id long, defaulted boolean"))
+    assert sorted(r.application_id for r in loans.collect()) == sorted(ids)
+    customers = {r.customer_id for r in loans.collect()}
+    for name in ("loan_application", "credit_history", "loan_history"):
+        assert {r.customer_id for r in getattr(theirs, name).collect()} <= customers
+    for name in ("income_employment", "assets_liabilities"):
+        assert {r.application_id for r in getattr(theirs, name).collect()} <= set(ids)
