@@ -195,11 +195,18 @@ def attach_history(scored: DataFrame, tables: LoanTables, policy: Policy) -> Dat
     return _history_columns(out, "past_performance_score", policy)
 
 
+def worst_history_customers(tables: LoanTables, policy: Policy) -> DataFrame:
+    """Validated bureau rows with the worst past loan of their customer."""
+    credit = validation.valid_credit_history(tables).drop("reported_at")
+    return credit.join(worst_history(tables), "customer_id", "left" if policy.keep_first_time else "inner")
+
+
 def decisions(
     tables: LoanTables,
     policy: Policy = DEFAULT_POLICY,
     profile: DataFrame | None = None,
     status_column: str = "employment_status",
+    customers: DataFrame | None = None,
 ) -> DataFrame:
     """Every decision row with all derived columns, under ``policy``.
 
@@ -208,14 +215,12 @@ def decisions(
     applications in a single join. ``profile`` replaces the applicant profile
     (it must then not carry history), for runs over prepared inputs.
     ``status_column`` is the column scored as the employment status.
+    ``customers`` are the stored rows of ``worst_history_customers``, for runs that need them many times.
     """
     if profile is not None:
         return attach_history(decide(score_profile(profile, policy, status_column), policy), tables, policy)
     if policy.history == "worst":
-        how = "left" if policy.keep_first_time else "inner"
-        credit = validation.valid_credit_history(tables).drop("reported_at")
-        customers = credit.join(worst_history(tables), "customer_id", how)
-        base = applicant_profile(tables, customers)
+        base = applicant_profile(tables, worst_history_customers(tables, policy) if customers is None else customers)
         scored = decide(score_profile(base, policy, status_column), policy)
         return _history_columns(scored, "worst_past_performance_score", policy)
     base = applicant_profile(tables)

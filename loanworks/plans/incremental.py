@@ -32,11 +32,13 @@ STATIC_HOT_KEYS = (("credit_history", "customer_id"), ("loan_history", "customer
 UPSERT_CUTOFF = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 
 
-def latest_version_decisions(tables: LoanTables, applications: DataFrame, policy: Policy) -> DataFrame:
+def latest_version_decisions(
+    tables: LoanTables, applications: DataFrame, policy: Policy, customers: DataFrame | None = None
+) -> DataFrame:
     """Decides the latest version of each application among ``applications``."""
     subset = tables.replace(loan_application=applications)
     latest = current_applications(subset).drop("version_count")
-    return decisions(tables.replace(loan_application=latest), policy)
+    return decisions(tables.replace(loan_application=latest), policy, customers=customers)
 
 
 def one_approved_row_per_application(d: DataFrame) -> DataFrame:
@@ -50,11 +52,14 @@ def one_approved_row_per_application(d: DataFrame) -> DataFrame:
 
 
 def upsert_approved_run(
-    spark: SparkSession, tables: LoanTables, applications: DataFrame, path: str, run: int
+    spark: SparkSession, tables: LoanTables, applications: DataFrame, path: str, customers: DataFrame | None = None, *, run: int
 ) -> None:
-    """Decides one run's application rows and merges its approvals into the keyed table."""
+    """Decides one run's application rows and merges its approvals into the keyed table.
+
+    ``customers`` are stored rows of ``worst_history_customers``, if there are any.
+    """
     approved = one_approved_row_per_application(
-        latest_version_decisions(tables, applications, WORST_HISTORY_POLICY)
+        latest_version_decisions(tables, applications, WORST_HISTORY_POLICY, customers)
     )
     merge_run(spark, path, run, approved.select(*APPROVED_COLUMNS), "application_id", touched=applications)
 

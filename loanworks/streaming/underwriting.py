@@ -26,10 +26,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanworks.functions.timeparts import utc_date, utc_day_start
 from loanworks.operators.skew import freeze_hot_keys
-from loanworks.plans.decisions import decisions
+from loanworks.plans.decisions import decisions, worst_history_customers
 from loanworks.plans.incremental import STATIC_HOT_KEYS, upsert_approved_run
-from loanworks.policy import DEFAULT_POLICY
+from loanworks.policy import DEFAULT_POLICY, WORST_HISTORY_POLICY
 from loanworks.schemas import LOAN_APPLICATION
+from loanworks.session import work_dir
 from loanworks.sources.keyed import merge_run, read_keyed
 from loanworks.sources.tables import LoanTables
 
@@ -143,11 +144,15 @@ def approved_upsert_query(
     """
     spark = arrivals.sparkSession
     static = freeze_hot_keys(tables, STATIC_HOT_KEYS)
+    # Written once, so that no micro-batch goes through all past loans again.
+    rows, path = worst_history_customers(tables, WORST_HISTORY_POLICY), work_dir(spark, "stream-customers")
+    rows.write.parquet(path)
+    customers = spark.read.schema(rows.schema).parquet(path)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         batch.persist()  # read for its decisions and for the applications it touches
         try:
-            upsert_approved_run(spark, static, batch, table, run=epoch_id)
+            upsert_approved_run(spark, static, batch, table, customers, run=epoch_id)
         finally:
             batch.unpersist()
 

@@ -69,3 +69,21 @@ def test_approved_upsert_stream_resumes_after_a_stop_before_the_commit(spark, tm
     approved = latest.where(F.col("decision") == "APPROVED").select(*APPROVED_COLUMNS).distinct().collect()
     assert sorted(r["application_id"] for r in got) == sorted({r["application_id"] for r in approved})
     assert set(got) <= set(approved)
+
+
+def test_approved_upsert_stream_goes_through_past_loans_once(spark, tmp_path, small_dir):
+    """Past loans are read to count frequent customers and to find each customer's worst loan, not for every micro-batch."""
+    tables = load_tables(spark, small_dir)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    past = tables.loan_history
+    watched = tables.replace(loan_history=past.mapInPandas(counted, past.schema))
+    land(tables.loan_application, str(tmp_path / "in"), [1, 2, 3, 4])
+    arrivals = stream.application_arrivals(spark, str(tmp_path / "in"))
+    stream.approved_upsert_query(arrivals, watched, str(tmp_path / "table"), str(tmp_path / "cp")).awaitTermination()
+    assert 0 < read.value <= 3 * past.count()
