@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from loanworks.functions.timeparts import MICROS_PER_DAY
 
+UNDATED = -(2**63)  # the day of facts without a moment, which are known from the start
+
 
 def known_at(questions: DataFrame, facts: Sequence[DataFrame], key: str, sums: Sequence[str], latest: str) -> DataFrame:
     """Add to each question the sums, and the latest value, of its key's facts up to its moment.
@@ -23,28 +25,28 @@ def known_at(questions: DataFrame, facts: Sequence[DataFrame], key: str, sums: S
     numeric columns ``sums``, or the column ``latest``, of which the last one that is not null
     counts. Facts of one moment that differ in ``latest`` are ordered by it.
     Without any fact, sums are 0 and ``latest`` is null. Questions with a null ``key`` know nothing.
+    Facts without a moment are known from the start; questions without one are left out.
     """
     own = [c for c in questions.columns if c not in (key, "at")]
-    rows = questions.where(F.col(key).isNotNull()).select(key, "at", F.struct(*own).alias("_asked"))
+    rows = questions.where(F.col(key).isNotNull() & F.col("at").isNotNull()).select(key, "at", F.struct(*own).alias("_asked"))
     for fact in facts:
         rows = rows.unionByName(fact.where(F.col(key).isNotNull()), allowMissingColumns=True)
-    rows = rows.withColumn("_day", F.floor(F.col("at") / MICROS_PER_DAY))
+    # Placed by day once, for the totals within each day and for those of whole days.
+    rows = rows.withColumn("_day", F.coalesce(F.floor(F.col("at") / MICROS_PER_DAY), F.lit(UNDATED))).repartition(key, "_day")
 
     in_day = Window.partitionBy(key, "_day").orderBy("at", F.col("_asked").isNotNull(), latest).rowsBetween(Window.unboundedPreceding, 0)
     within = [F.sum(c).over(in_day).alias(c) for c in sums]
     asked = rows.select(key, "_day", "_asked", "at", *within, F.last(latest, ignorenulls=True).over(in_day).alias(latest)).where("_asked is not null")
 
-    per_day = rows.where("_asked is null").groupBy(key, "_day").agg(
-        *[F.sum(c).alias(c) for c in sums], F.max(F.when(F.col(latest).isNotNull(), F.struct("at", latest))).alias("_last")
-    )
-    # Days of questions without facts are needed too: the totals before them are looked up by day.
-    days = per_day.unionByName(asked.select(key, "_day").distinct(), allowMissingColumns=True).groupBy(key, "_day").agg(
-        *[F.max(c).alias(c) for c in sums], F.max("_last").alias("_last")
+    days = rows.groupBy(key, "_day").agg(
+        *[F.sum(c).alias(c) for c in sums],
+        F.max(F.when(F.col(latest).isNotNull(), F.struct("at", latest)))[latest].alias(latest),
+        F.count("_asked").alias("_questions"),
     )
     earlier = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     carried = days.select(
-        key, "_day", *[F.sum(c).over(earlier).alias(f"_{c}") for c in sums], F.last("_last", ignorenulls=True).over(earlier)[latest].alias("_latest")
-    )
+        key, "_day", "_questions", *[F.sum(c).over(earlier).alias(f"_{c}") for c in sums], F.last(latest, ignorenulls=True).over(earlier).alias("_latest")
+    ).where("_questions > 0").drop("_questions")
     both = asked.join(carried, [key, "_day"])
     total = [(F.coalesce(F.col(c), F.lit(0)) + F.coalesce(F.col(f"_{c}"), F.lit(0))).alias(c) for c in sums]
     found = both.select(key, "at", "_asked.*", *total, F.coalesce(latest, "_latest").alias(latest))

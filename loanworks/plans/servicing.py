@@ -31,22 +31,20 @@ def daily_balances(ledger: DataFrame, closing: dt.date = CLOSING_DAY) -> DataFra
     count once; entries without a loan or an amount, and those after
     ``closing``, do not count.
     """
-    day = utc_date("booked_at")
+    def amount(kind: str) -> Column:
+        return F.when(F.col("entry_type") == kind, F.col("amount_cents"))
+
     entries = (
         ledger.where("application_id is not null and amount_cents is not null")
+        .select("entry_id", "application_id", amount("DUE").alias("due"), amount("PAID").alias("paid"), utc_date("booked_at").alias("day"))
         .dropDuplicates(["entry_id"])
-        .select("application_id", "entry_type", "amount_cents", day.alias("day"))
         .where(F.col("day") <= F.lit(closing))
     )
-
-    def total(kind: str) -> Column:
-        return F.sum(F.when(F.col("entry_type") == kind, F.col("amount_cents")).otherwise(0))
-
     days = entries.groupBy("application_id", "day").agg(
-        total("DUE").alias("due"),
-        total("PAID").alias("paid"),
-        F.count_if(F.col("entry_type") == "DUE").alias("instalments"),
-        F.max(F.when(F.col("entry_type") == "DUE", F.col("amount_cents"))).alias("instalment"),
+        F.sum(F.coalesce("due", F.lit(0))).alias("due"),
+        F.sum(F.coalesce("paid", F.lit(0))).alias("paid"),
+        F.count("due").alias("instalments"),
+        F.max("due").alias("instalment"),
     )
     by_day = Window.partitionBy("application_id").orderBy("day")
     return days.select(

@@ -38,6 +38,31 @@ def test_totals_and_latest_values_match_a_scan_of_all_facts(spark):
     assert_same_rows(found.select("k", "at", "id", "n", "v").collect(), want)
 
 
+def test_facts_without_a_moment_are_known_from_the_start(spark):
+    questions = spark.createDataFrame([(1, 0, 10), (1, 2 * DAY, 11), (1, None, 12), (None, None, 13)], "k long, at long, id int")
+    counts = spark.createDataFrame([(1, None, 5), (1, DAY, 2), (None, None, 9)], "k long, at long, n long")
+    values = spark.createDataFrame([(1, None, 7), (1, DAY, 3), (1, DAY, None)], "k long, at long, v int")
+    found = known_at(questions, [counts, values], "k", ["n"], "v").select("k", "at", "id", "n", "v")
+    assert_same_rows(found.collect(), [(1, 0, 10, 5, 7), (1, 2 * DAY, 11, 7, 3), (None, None, 13, 0, None)])
+
+
+def test_each_record_is_looked_up_in_one_pass(spark, small_dir):
+    """Totals within a day and of whole days come from the same shuffled rows, so no record is read for each."""
+    tables = load_tables(spark, small_dir)
+    ledger = read_table(spark, table_path(small_dir, "loan_ledger"), "loan_ledger")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    pulls = tables.credit_history
+    watched = tables.replace(credit_history=pulls.mapInPandas(counted, pulls.schema))
+    assert len(application_history_features(watched, ledger).collect()) == current_applications(tables).count()
+    assert read.value == pulls.count()
+
+
 def test_applicant_records_match_the_reference(spark, odd_dir):
     ledger = read_table(spark, table_path(odd_dir, "loan_ledger"), "loan_ledger")
     found = application_history_features(load_tables(spark, odd_dir), ledger).collect()
