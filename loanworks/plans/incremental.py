@@ -35,10 +35,13 @@ UPSERT_CUTOFF = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 def latest_version_decisions(
     tables: LoanTables, applications: DataFrame, policy: Policy, customers: DataFrame | None = None
 ) -> DataFrame:
-    """Decides the latest version of each application among ``applications``."""
-    subset = tables.replace(loan_application=applications)
-    latest = current_applications(subset).drop("version_count")
-    return decisions(tables.replace(loan_application=latest), policy, customers=customers)
+    """Decides the latest version of each application among ``applications``.
+
+    Frequent customers are counted on ``applications``, so the latest versions are found only once.
+    """
+    counted = freeze_hot_keys(tables.replace(loan_application=applications), [("loan_application", "customer_id")])
+    latest = current_applications(counted).drop("version_count")
+    return decisions(counted.replace(loan_application=latest).with_hot_sets(counted.hot_sets), policy, customers=customers)
 
 
 def one_approved_row_per_application(d: DataFrame) -> DataFrame:

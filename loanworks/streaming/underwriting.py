@@ -143,14 +143,14 @@ def approved_upsert_query(
     that starts afresh needs a new table too.
     """
     spark = arrivals.sparkSession
-    static = freeze_hot_keys(tables, STATIC_HOT_KEYS)
+    static = freeze_hot_keys(tables, [("credit_history", "customer_id")])
     # Written once, so that no micro-batch goes through all past loans again.
     rows, path = worst_history_customers(tables, WORST_HISTORY_POLICY), work_dir(spark, "stream-customers")
     rows.write.parquet(path)
     customers = spark.read.schema(rows.schema).parquet(path)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()  # read for its decisions and for the applications it touches
+        batch.persist()  # read for its frequent customers, for its decisions and for the applications it touches
         try:
             upsert_approved_run(spark, static, batch, table, customers, run=epoch_id)
         finally:

@@ -72,7 +72,7 @@ def test_approved_upsert_stream_resumes_after_a_stop_before_the_commit(spark, tm
 
 
 def test_approved_upsert_stream_goes_through_past_loans_once(spark, tmp_path, small_dir):
-    """Past loans are read to count frequent customers and to find each customer's worst loan, not for every micro-batch."""
+    """Past loans are read to find each customer's worst loan, not for every micro-batch."""
     tables = load_tables(spark, small_dir)
     read = spark.sparkContext.accumulator(0)
 
@@ -86,4 +86,24 @@ def test_approved_upsert_stream_goes_through_past_loans_once(spark, tmp_path, sm
     land(tables.loan_application, str(tmp_path / "in"), [1, 2, 3, 4])
     arrivals = stream.application_arrivals(spark, str(tmp_path / "in"))
     stream.approved_upsert_query(arrivals, watched, str(tmp_path / "table"), str(tmp_path / "cp")).awaitTermination()
-    assert 0 < read.value <= 3 * past.count()
+    assert read.value == past.count()
+
+
+def test_latest_versions_of_a_micro_batch_are_found_once(spark, small_dir):
+    """Frequent customers are counted on the rows as they arrived, not on the latest versions again."""
+    tables = load_tables(spark, small_dir)
+    latest = incremental.latest_version_decisions(tables, tables.loan_application, WORST_HISTORY_POLICY)
+    assert latest._jdf.queryExecution().optimizedPlan().toString().count("max_by(") == 1
+
+
+def test_latest_version_counts_for_a_customer_frequent_only_in_older_versions(spark, small_dir):
+    """An application moved from a frequent customer to another is decided for the other one."""
+    tables = load_tables(spark, small_dir)
+    decided = incremental.latest_version_decisions(tables, tables.loan_application, WORST_HISTORY_POLICY)
+    one = decided.select("application_id", "customer_id").first()
+    other = decided.where(F.col("customer_id") != one["customer_id"]).first()["customer_id"]
+    last = tables.loan_application.where(F.col("application_id") == one["application_id"]).orderBy(F.desc("received_at")).limit(1)
+    moved = last.withColumn("received_at", F.expr("received_at + interval 1 day")).withColumn("customer_id", F.lit(other))
+    older = last.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(50)))).drop("copy")
+    got = incremental.latest_version_decisions(tables, older.union(moved), WORST_HISTORY_POLICY)
+    assert {tuple(r) for r in got.select("application_id", "customer_id").collect()} == {(one["application_id"], other)}
